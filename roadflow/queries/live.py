@@ -1,5 +1,6 @@
 """The streaming jobs, replayed over the archived tables with a stop and a restart halfway."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +21,21 @@ from roadflow.queries.inputs import (
     slot_sql,
 )
 from roadflow.runtime import checkpoint, scratch_folder
+from roadflow.sources.tables import read_table
 from roadflow.streaming import feed, incidents, regimes
-from roadflow.streaming.landing import replay, replay_daily_files
+from roadflow.streaming.landing import replay
+
+
+def _replayed(spark: SparkSession, data_dir: str, job: Callable, *sources: str) -> str:
+    """Replay the named tables through ``job`` and return the folder that it published to."""
+    output = scratch_folder(spark, "stream")
+    replay({name: read_table(spark, data_dir, name) for name in sources}, job, output)
+    return output
 
 
 def stream_ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land live readings in the interval store exactly once, however late they come."""
-    output = scratch_folder(spark, "live-store")
-    replay(spark, data_dir, ["sensor_feed"], feed.ingest_feed, output)
+    output = _replayed(spark, data_dir, feed.ingest_feed, "sensor_feed")
     return feed.read_ingested(spark, output).drop("day")
 
 
@@ -40,8 +48,7 @@ FROM feed WHERE valid"""
 
 def stream_interval_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each road's live quarter-hour counts and mean speed."""
-    output = scratch_folder(spark, "live-intervals")
-    replay(spark, data_dir, ["sensor_feed"], feed.track_interval_stats, output)
+    output = _replayed(spark, data_dir, feed.track_interval_stats, "sensor_feed")
     return feed.read_interval_stats(spark, output)
 
 
@@ -54,8 +61,7 @@ FROM live GROUP BY ALL"""
 
 def stream_accident_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each road's expected accidents over a moving hour, under the preset risk model."""
-    output = scratch_folder(spark, "live-risk")
-    replay(spark, data_dir, ["sensor_feed"], feed.track_accident_risk, output)
+    output = _replayed(spark, data_dir, feed.track_accident_risk, "sensor_feed")
     return feed.read_accident_risk(spark, output)
 
 
@@ -71,10 +77,9 @@ GROUP BY ALL"""
 
 def stream_volume_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live interval's volume against the road's history for that time of day."""
-    output = scratch_folder(spark, "live-volume")
     profile = checkpoint(volume_profile(inputs.history(spark, data_dir)))
     job = partial(feed.track_volume_deviation, profile=profile)
-    replay(spark, data_dir, ["sensor_feed"], job, output)
+    output = _replayed(spark, data_dir, job, "sensor_feed")
     return feed.read_volume_deviation(spark, output)
 
 
@@ -88,8 +93,7 @@ GROUP BY sensor_id, datetime, mean_volume"""
 
 def stream_incident_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live vehicles matched to the live incident reports that cover them."""
-    output = scratch_folder(spark, "live-impact")
-    replay(spark, data_dir, ["sensor_feed", "incidents"], incidents.match_incident_impact, output)
+    output = _replayed(spark, data_dir, incidents.match_incident_impact, "sensor_feed", "incidents")
     return incidents.read_incident_impact(spark, output)
 
 
@@ -102,8 +106,7 @@ FROM live v JOIN closures c ON {COVERS_SQL} AND c.on_time"""
 
 def stream_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network's regime profile by time of day, kept current as daily CSV files land."""
-    output = scratch_folder(spark, "live-profile")
-    replay_daily_files(spark, data_dir, regimes.track_daily_files, output)
+    output = _replayed(spark, data_dir, regimes.track_daily_files, "observation_lines")
     return regimes.read_daily_profile(spark, output)
 
 
@@ -117,6 +120,5 @@ FROM lines WHERE {USABLE_SQL} GROUP BY ALL"""
 
 def stream_regime_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live vehicles labelled with regimes whose centres keep adapting to the traffic."""
-    output = scratch_folder(spark, "live-regimes")
-    replay(spark, data_dir, ["sensor_feed"], regimes.track_regimes, output)
+    output = _replayed(spark, data_dir, regimes.track_regimes, "sensor_feed")
     return regimes.read_tracked_regimes(spark, output)

@@ -4,7 +4,7 @@ A streaming job here is a function from streams to a ``DataStreamWriter``. The c
 trigger: ``.start()`` runs it continuously, and ``catch_up`` runs it until it has nothing to do.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,25 +13,32 @@ from pyspark.sql.streaming import DataStreamWriter
 from roadflow.operators.deliveries import in_arrival_order
 from roadflow.schemas import TABLES, ddl
 from roadflow.sources.daily_csv import restore_daily_files
-from roadflow.sources.tables import read_table
 
-# The column that holds the arrival time of each table that can be streamed.
+# The feeds that land as Parquet files, each with the column that holds its arrival time.
 ARRIVAL = {"sensor_feed": "received_at", "incidents": "reported_at"}
 
-# Streams come in order of arrival, give or take this many minutes between the gateway's files.
+# The source whose daily CSV files land as they are, in no particular order.
+DAILY_FILES = "observation_lines"
+
+# Feeds come in order of arrival, give or take this many minutes between the gateway's files.
 DISORDER_MINUTES = 10
 
 
-def read_landing(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The Parquet files that land in ``folder``, as a stream with the schema of ``table``."""
-    return spark.readStream.schema(ddl(TABLES[table])).parquet(folder)
+def read_landing(spark: SparkSession, landing: str, source: str) -> DataFrame:
+    """The files that land in ``<landing>/<source>``, as a stream with a declared schema."""
+    # By default Spark ignores a file whose timestamp is a week older than the newest one's.
+    files = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    if source == DAILY_FILES:
+        return files.schema("line_text string").text(f"{landing}/{source}")
+    return files.schema(ddl(TABLES[source])).parquet(f"{landing}/{source}")
 
 
-def read_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the text files that land anywhere under ``folder``, as a stream."""
-    # By default the source ignores a file whose timestamp is a week older than the newest one's.
-    files = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
-    return files.schema("line_text string").text(folder)
+def deliver(rows: DataFrame, landing: str, source: str) -> None:
+    """Add rows to a landing folder in the form in which the gateway delivers them."""
+    if source == DAILY_FILES:
+        restore_daily_files(rows, f"{landing}/{source}")
+    else:
+        rows.write.parquet(f"{landing}/{source}", mode="append")
 
 
 def catch_up(writer: DataStreamWriter) -> None:
@@ -40,40 +47,27 @@ def catch_up(writer: DataStreamWriter) -> None:
 
 
 def replay(
-    spark: SparkSession,
-    data_dir: str,
-    tables: Sequence[str],
+    archives: Mapping[str, DataFrame],
     job: Callable[..., DataStreamWriter],
     output: str,
     deliveries: int = 2,
 ) -> None:
-    """Run ``job(*streams, output)`` over archived tables, as a backfill or a rehearsal.
+    """Run ``job(*streams, output)`` over the archives of its sources, as a backfill or a rehearsal.
 
-    The rows land under ``<output>/landing`` in order of arrival, in ``deliveries`` parts. The job
-    stops after each part and resumes from its checkpoint for the next.
+    The rows land under ``<output>/landing`` in ``deliveries`` parts. The job stops after each part
+    and resumes from its checkpoint for the next.
     """
-    folders = {name: f"{output}/landing/{name}" for name in tables}
-    parts = {
-        name: in_arrival_order(read_table(spark, data_dir, name), ARRIVAL[name], deliveries)
-        for name in tables
-    }
-    for delivery in range(deliveries):
-        for name in tables:
-            parts[name][delivery].write.parquet(folders[name], mode="append")
-        catch_up(job(*[read_landing(spark, folders[name], name) for name in tables], output))
-
-
-def replay_daily_files(
-    spark: SparkSession,
-    data_dir: str,
-    job: Callable[[DataFrame, str], DataStreamWriter],
-    output: str,
-    deliveries: int = 2,
-) -> None:
-    """Like ``replay``, for the archived daily CSV files, which land in no particular order."""
-    lines = read_table(spark, data_dir, "observation_lines")
-    folder = f"{output}/landing/daily_files"
+    landing = f"{output}/landing"
+    for parts in zip(*[_cut(rows, source, deliveries) for source, rows in archives.items()]):
+        streams = []
+        for source, rows in zip(archives, parts):
+            deliver(rows, landing, source)
+            streams.append(read_landing(rows.sparkSession, landing, source))
+        catch_up(job(*streams, output))
+
+
+def _cut(rows: DataFrame, source: str, deliveries: int) -> list[DataFrame]:
+    if source in ARRIVAL:
+        return in_arrival_order(rows, ARRIVAL[source], deliveries)
     turn = F.pmod(F.hash("sensor_id", "file_name"), F.lit(deliveries))
-    for delivery in range(deliveries):
-        restore_daily_files(lines.where(turn == delivery), folder)
-        catch_up(job(read_landing_lines(spark, folder), output))
+    return [rows.where(turn == delivery) for delivery in range(deliveries)]
