@@ -67,7 +67,8 @@ def parse_interval_name(name: ColumnOrName) -> Column:
     """The start time in an interval table's name; null unless the name is well-formed."""
     name = column(name)
     places = [(4, 4), (9, 2), (12, 2), (15, 2), (18, 2)]
-    fields = [name.substr(start, length).try_cast("int") for start, length in places]
+    # Slicing bytes saves walking the characters from the start for every field.
+    fields = [name.cast("binary").substr(*place).cast("string").try_cast("int") for place in places]
     return F.when(name.rlike(INTERVAL_NAME), F.try_make_timestamp_ntz(*fields, F.lit(0)))
 
 

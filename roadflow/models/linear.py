@@ -2,9 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.functions.columns import literal_rows
@@ -32,42 +33,34 @@ def coefficient_table(spark: SparkSession, model: LinearModel | None) -> DataFra
 
 
 def varies(mean: float, deviation: float) -> bool:
-    """Whether a feature with these moments varies by more than floating-point noise."""
-    return deviation > 1e-12 * max(1.0, abs(mean))
+    """Whether a feature with these moments varies by more than the noise of summing its squares."""
+    return deviation > 1e-6 * max(1.0, abs(mean))
 
 
-def moments(names: Sequence[str]) -> list[Column]:
-    """Aggregates that hold all that least squares needs: the count, means and covariances."""
-    value = {name: F.col(name).cast("double") for name in names}
-    return [
-        F.count("*").alias("rows"),
-        *[F.avg(value[name]).alias(name) for name in names],
-        *[
-            F.covar_pop(value[first], value[second]).alias(_pair(first, second))
-            for place, first in enumerate(names)
-            for second in names[place:]
-        ],
-    ]
-
-
-def _pair(first: str, second: str) -> str:
-    return "_with_".join(sorted([first, second]))
-
-
-def least_squares(row: Row, target: str, features: Sequence[str]) -> LinearModel:
-    """Solve the normal equations from one row of ``moments``.
+def fit_least_squares(rows: DataFrame, target: str, features: Sequence[str]) -> LinearModel | None:
+    """Ordinary least squares with an intercept, from one aggregate over ``rows``; None without rows.
 
     Constant features get 0 and collinear ones share their effect, so the model stays sane on rows
     unlike its training data, such as weekends after a history of weekdays.
     """
-    deviations = {name: max(row[_pair(name, name)], 0.0) ** 0.5 for name in features}
-    used = [name for name in features if varies(row[name], deviations[name])]
-    coefficients = dict.fromkeys(features, 0.0)
-    if used:
-        scale = np.array([deviations[name] for name in used])
-        among = np.array([[row[_pair(first, second)] for second in used] for first in used])
-        with_target = np.array([row[_pair(name, target)] for name in used])
-        solution = np.linalg.lstsq(among / np.outer(scale, scale), with_target / scale, 1e-12)[0]
-        coefficients.update(zip(used, (solution / scale).tolist()))
-    intercept = row[target] - sum(coefficients[name] * row[name] for name in features)
-    return LinearModel(intercept, coefficients, row["rows"])
+    values = [F.col(name).cast("double") for name in (*features, target)]
+    pairs = list(combinations_with_replacement(range(len(values)), 2))
+    count, means, products = rows.agg(
+        F.count("*"),
+        F.array(*[F.sum(value) / F.count("*") for value in values]),
+        F.array(*[F.sum(values[i] * values[j]) / F.count("*") for i, j in pairs]),
+    ).first()
+    if not count:
+        return None
+    covariance = np.zeros((len(values), len(values)))
+    for (i, j), product in zip(pairs, products):
+        covariance[i, j] = covariance[j, i] = product - means[i] * means[j]
+
+    deviations = np.sqrt(covariance.diagonal().clip(min=0))
+    used = [place for place in range(len(features)) if varies(means[place], deviations[place])]
+    scale = deviations[used]
+    correlation = covariance[np.ix_(used, used)] / np.outer(scale, scale)
+    weights = np.zeros(len(features))
+    weights[used] = np.linalg.lstsq(correlation, covariance[used, -1] / scale, 1e-10)[0] / scale
+    intercept = means[-1] - float(weights @ means[:-1])
+    return LinearModel(intercept, dict(zip(features, weights.tolist())), count)

@@ -3,17 +3,15 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.columns import constant, weighted_mean
 from roadflow.models.linear import LinearModel, varies
 from roadflow.operators.features import with_time_features
-from roadflow.runtime import cached, concurrently
+from roadflow.runtime import cached
 
 FEATURES = ("velocity", "interval_cos", "interval_sin")
 PENALTY = 0.01
@@ -69,11 +67,11 @@ def fit_accident_model(
     vehicles: DataFrame, penalty: float = PENALTY, max_iterations: int = MAX_ITERATIONS
 ) -> RiskModel:
     """Fit logistic regression with an L2 penalty on standardized coefficients."""
-    with cached(_tally(vehicles)) as tally:
+    with cached(tally_outcomes(vehicles)) as tally:
         return _fit(tally, penalty, max_iterations)
 
 
-def _tally(vehicles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def tally_outcomes(vehicles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Equal training rows as one row with a ``weight``, which every iteration then reads once."""
     return (
         with_time_features(with_known_outcome(vehicles))
@@ -110,51 +108,3 @@ def _fit(tally: DataFrame, penalty: float, max_iterations: int) -> RiskModel:
     ).fit(VectorAssembler(inputCols=used, outputCol="features").transform(tally))
     coefficients.update(zip(used, fitted.coefficients.toArray().tolist()))
     return RiskModel(LinearModel(fitted.intercept, coefficients, rows))
-
-
-def cross_validate(
-    vehicles: DataFrame,
-    penalties: Sequence[float] = (0.001, 0.01, 0.1),
-    folds: int = 5,
-    max_iterations: int = 100,
-) -> DataFrame:
-    """Log loss of each penalty on each fold of days, when fitted on the other folds.
-
-    Whole days are held out because vehicles of one day share their conditions. A fold whose
-    training days lack an outcome has no row.
-    """
-    fold = F.col("fold")
-    by_fold = _tally(vehicles.withColumn("fold", F.dayofmonth("datetime") % folds), ["fold"])
-    trials = [(penalty, held_out) for penalty in penalties for held_out in range(folds)]
-    with cached(by_fold) as tally:
-        fits = [
-            partial(_fit, tally.where(fold != held_out), penalty, max_iterations)
-            for penalty, held_out in trials
-        ]
-        models = concurrently(vehicles.sparkSession, *fits)
-
-    fitted = [[] for _ in range(folds)]
-    for (penalty, held_out), model in zip(trials, models):
-        if model.saw_both_outcomes:
-            terms = {"intercept": model.logit.intercept, **model.logit.coefficients}
-            fitted[held_out].append({"penalty": penalty, **terms})
-    fields = ", ".join(f"{name} double" for name in ("penalty", "intercept", *FEATURES))
-    fold_models = F.get(constant(fitted, f"array<array<struct<{fields}>>>"), fold)
-
-    model = F.col("model")
-    logit = sum((model[name] * F.col(name) for name in FEATURES), model.intercept)
-    return (
-        by_fold.withColumn("model", F.explode(fold_models))
-        .groupBy(model.penalty.alias("penalty"), fold)
-        .agg(
-            F.sum("weight").alias("test_rows"),
-            F.sum(F.col("weight") * F.col("accident")).alias("test_accidents"),
-            weighted_mean(_log_loss(logit), "weight").alias("log_loss"),
-        )
-    )
-
-
-def _log_loss(logit: Column) -> Column:
-    """The loss of one row, in a form that cannot overflow."""
-    softplus = F.greatest(logit, F.lit(0.0)) + F.log1p(F.exp(-F.abs(logit)))
-    return softplus - F.col("accident") * logit

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadflow.models import risk, scores
+from roadflow.models import risk, scores, validation
 from roadflow.models.linear import coefficient_table
 from roadflow.operators import forecasting
 from roadflow.plans import scoring
@@ -33,7 +33,7 @@ def fit_accident_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate_accident_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loss of three penalties on days that the risk model has not seen."""
-    return risk.cross_validate(inputs.history(spark, data_dir))
+    return validation.cross_validate(inputs.history(spark, data_dir))
 
 
 def score_accident_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadflow.functions.columns import literal_rows
 from roadflow.models import scores, speed
 from roadflow.models.linear import coefficient_table
 from roadflow.operators import ranking
-from roadflow.operators.features import observation_features, with_roots
+from roadflow.operators.features import observation_features
 from roadflow.queries import inputs
 from roadflow.queries.inputs import HISTORY_SQL
 
@@ -70,13 +69,7 @@ def fit_primary_speed_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_secondary_speed_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line from travel time to speed for the fastest fifth of vehicles."""
     history = inputs.history(spark, data_dir)
-    threshold = speed.speed_threshold(history)
-    model = speed.fit_secondary_model(with_roots(history), threshold)
-    fields = {"threshold": "double", "train_rows": "bigint", "intercept": "double", "slope": "double"}
-    if model is None:
-        return literal_rows(spark, fields, [])
-    line = (threshold, model.train_rows, model.intercept, *model.coefficients.values())
-    return literal_rows(spark, fields, [line])
+    return speed.secondary_line(history, speed.speed_threshold(history))
 
 
 FIT_SECONDARY_SPEED_MODEL_SQL = f"""
