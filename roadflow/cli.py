@@ -12,6 +12,7 @@ from roadflow.operators.features import usable_rows
 from roadflow.operators.forecasting import ForecastSettings
 from roadflow.plans import evaluate, explore, ingest, modelling, prepare, rolling, scoring, study
 from roadflow.session import build_session
+from roadflow.sources.database import configured_database
 from roadflow.sources.files import write_report
 from roadflow.sources.result_sets import read_result_lines
 from roadflow.sources.tables import read_table
@@ -36,6 +37,7 @@ _OPTIONS = {
     "--days": {"type": int, "default": _DEFAULTS.days, "help": "number of days to forecast"},
     "--as-of": {"type": dt.date.fromisoformat, "required": True, "help": "last day of history"},
     "--through": {"type": dt.date.fromisoformat, "default": dt.date.max, "help": "last day"},
+    "--sensor": {"type": int, "required": True, "help": "id of the sensor"},
     "--models": {"required": True, "help": "folder of the saved models"},
     "--load-no": {"type": int, "required": True, "help": "number that identifies this load"},
     "--once": {"action": "store_true", "help": "process what has landed, then stop"},
@@ -68,6 +70,12 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     print(f"Exported {len(days)} days.")
 
 
+def _extract(spark: SparkSession, args: Namespace) -> None:
+    """Export one sensor's database, whose JDBC URL is the input, as daily CSV files."""
+    source = configured_database(spark, url=args.input)
+    prepare.prepare_sensor_database(spark, source, args.sensor, args.output)
+
+
 def _model(spark: SparkSession, args: Namespace) -> None:
     """Learn from a folder of daily CSV files, forecast, and write all result sets."""
     modelling.model_and_forecast(spark, args.input, args.output, _settings(args))
@@ -116,6 +124,7 @@ _COMMANDS = {
     "study": (_study, _FORECAST_OPTIONS),
     "explore": (_explore, []),
     "export": (_export, ["--through"]),
+    "extract": (_extract, ["--sensor"]),
     "model": (_model, _FORECAST_OPTIONS),
     "reforecast": (_reforecast, ["--as-of", "--days", "--seed"]),
     "score": (_score, ["--models"]),

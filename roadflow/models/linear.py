@@ -38,7 +38,7 @@ def varies(mean: float, deviation: float) -> bool:
 
 
 def fit_least_squares(rows: DataFrame, target: str, features: Sequence[str]) -> LinearModel | None:
-    """Ordinary least squares with an intercept, from one aggregate over ``rows``; None without rows.
+    """Least squares with an intercept, from one aggregate over ``rows``; None without rows.
 
     Constant features get 0 and collinear ones share their effect, so the model stays sane on rows
     unlike its training data, such as weekends after a history of weekdays.

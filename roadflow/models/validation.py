@@ -94,7 +94,8 @@ def cross_validate(
                     moving.append(fit)
                 else:
                     fold, rows, accidents = fit.test[:3]
-                    report.append((fit.penalty, fold, rows, accidents, sums[number, True].loss / rows))
+                    test_loss = sums[number, True].loss / rows
+                    report.append((fit.penalty, fold, rows, accidents, test_loss))
             fits = moving
     raise ArithmeticError(f"Cross-validation did not converge in {MAX_PASSES} passes.")
 
@@ -120,7 +121,7 @@ def _start(tally: DataFrame, penalties: Sequence[float], folds: int) -> list[_Fi
 
 
 def _evaluate(tally: DataFrame, fits: Sequence[_Fit]) -> dict[tuple[int, bool], Row]:
-    """The summed log loss and its derivatives, by the fit's number and whether rows are held out."""
+    """Summed log loss and its derivatives, by the fit's number and whether rows are held out."""
     trials = constant(
         [{"test_fold": fit.test.fold, "weights": fit.weights.tolist()} for fit in fits],
         "array<struct<test_fold int, weights array<double>>>",

@@ -105,9 +105,10 @@ def backtest_volume_profile(history: DataFrame) -> DataFrame:
         *SLOT, F.col("mean_volume").alias("vehicle"), F.col("interval_mean").alias("interval")
     )
     predictions = lookup(with_slot(dated.where(F.col("day") == F.col("last_day"))), profile, SLOT)
+    weightings = ["vehicle", "interval"]
     error = F.col("predicted") - F.col("volume")
     return (
-        predictions.unpivot(["sensor_id", "volume"], ["vehicle", "interval"], "weighting", "predicted")
+        predictions.unpivot(["sensor_id", "volume"], weightings, "weighting", "predicted")
         .groupBy("sensor_id", "weighting")
         .agg(
             F.count("*").alias("intervals"),

@@ -38,7 +38,8 @@ def _replace_units(rows: DataFrame, folder: str) -> None:
     if exists(spark, folder):
         days = [day.isoformat() for day in distinct_days(units)]
         stored = read_forecasts(spark, folder, _FIELDS).where(F.col("day").isin(days))
-        in_rewritten_folder = lookup(stored, units.select(*FOLDERS).distinct(), FOLDERS, "left_semi")
+        rewritten = units.select(*FOLDERS).distinct()
+        in_rewritten_folder = lookup(stored, rewritten, FOLDERS, "left_semi")
         published = published.unionByName(lookup(in_rewritten_folder, units, UNIT, "left_anti"))
     write_forecasts(gather_by_folder(published), folder, _FIELDS)
 

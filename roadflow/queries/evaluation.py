@@ -31,7 +31,8 @@ def summarize_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     vehicles = gather_by_folder(inputs.forecast(spark, data_dir))
     write_forecasts(vehicles, modelling.forecast_folder(output))
     modelling.summarize_forecasts(spark, output)
-    return read_results(spark, modelling.forecast_results(output), "cluster_summary").drop("study_id")
+    summary = read_results(spark, modelling.forecast_results(output), "cluster_summary")
+    return summary.drop("study_id")
 
 
 SUMMARIZE_SCENARIOS_SQL = f"""
@@ -84,7 +85,8 @@ def scenario_kpi_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scenario_time_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each regime's frequency, speed and travel time by time of day under each policy."""
-    return summaries.time_of_day_summary(inputs.forecast(spark, data_dir), "cluster_num", BY_SCENARIO)
+    forecast = inputs.forecast(spark, data_dir)
+    return summaries.time_of_day_summary(forecast, "cluster_num", BY_SCENARIO)
 
 
 SCENARIO_TIME_DISTRIBUTION_SQL = f"""
@@ -125,7 +127,7 @@ gaps AS (
               - count(*) FILTER (NOT seen) OVER so_far
                 / nullif(count(*) FILTER (NOT seen) OVER road, 0) AS gap
     FROM sides
-    WINDOW road AS (PARTITION BY sensor_id), so_far AS (PARTITION BY sensor_id ORDER BY travel_time))
+    WINDOW road AS (PARTITION BY sensor_id), so_far AS (road ORDER BY travel_time))
 SELECT sensor_id,
        count(*) FILTER (seen) AS history_vehicles, count(*) FILTER (NOT seen) AS control_vehicles,
        avg(travel_time) FILTER (seen) AS history_mean_time,
@@ -164,7 +166,8 @@ FROM totals LEFT JOIN crashes USING (study_id, scenario)"""
 
 def read_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model scores of all past studies, each ranked among its like."""
-    records = result_records(read_table(spark, data_dir, "result_lines"), "model_evaluation_metrics")
+    lines = read_table(spark, data_dir, "result_lines")
+    records = result_records(lines, "model_evaluation_metrics")
     models = records.where((F.col("scenario") == HISTORY) & F.col("model").isNotNull())
     return comparison.rank_scores(comparison.flatten_scores(models.drop("scenario")))
 

@@ -191,7 +191,8 @@ WITH {HISTORY_SQL}, {FORECAST_SQL}
 SELECT 'original' AS scenario, sensor_id, datetime, velocity, vehicle_encoding, NULL AS cluster_num
 FROM history WHERE accident = 1
 UNION ALL
-SELECT scenario, sensor_id, datetime, velocity, NULL, cluster_num FROM forecast WHERE accident = 1"""
+SELECT scenario, sensor_id, datetime, velocity, NULL, cluster_num
+FROM forecast WHERE accident = 1"""
 
 
 def volume_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,7 +125,8 @@ _CSV_FIELD = '("(?:[^"]|"")*"|[^,"]*)'
 
 def _integer_sql(place: int, data_type: str) -> str:
     field = f"f[{place}]"
-    return rf"CASE WHEN regexp_full_match({field}, '-?\d+') THEN TRY_CAST({field} AS {data_type}) END"
+    well_formed = rf"regexp_full_match({field}, '-?\d+')"
+    return f"CASE WHEN {well_formed} THEN TRY_CAST({field} AS {data_type}) END"
 
 
 def _number_sql(place: int) -> str:

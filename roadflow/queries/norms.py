@@ -59,7 +59,8 @@ def speed_band_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SPEED_BAND_RISK_SQL = f"""
 WITH {VEHICLES_SQL}
-SELECT *, [1, 1.25, 1.75, 2.75, 5.25, 15][band] / 200000 AS risk, vehicles * risk AS expected_accidents
+SELECT *, [1, 1.25, 1.75, 2.75, 5.25, 15][band] / 200000 AS risk,
+       vehicles * risk AS expected_accidents
 FROM (
     SELECT sensor_id,
            CASE WHEN velocity <= 30 THEN 1 WHEN velocity <= 45 THEN 2 WHEN velocity <= 55 THEN 3
@@ -85,7 +86,8 @@ chain AS (
     UNION ALL
     SELECT i.*, CASE WHEN i.started_at > c.clear_at THEN i.incident_id ELSE c.primary_id END,
            CASE WHEN i.started_at > c.clear_at THEN i.ends_at ELSE c.clear_at END
-    FROM chain c JOIN numbered i ON i.sensor_id = c.sensor_id AND i.day = c.day AND i.n = c.n + 1)"""
+    FROM chain c
+    JOIN numbered i ON i.sensor_id = c.sensor_id AND i.day = c.day AND i.n = c.n + 1)"""
 
 
 PRIMARY_INCIDENTS_SQL = f"""
@@ -96,7 +98,8 @@ FROM chain"""
 
 def tag_incident_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle with the share of the road that incidents left open when it passed."""
-    tagged = incidents.tag_incident_impact(inputs.vehicles(spark, data_dir), _closures(spark, data_dir))
+    vehicles = inputs.vehicles(spark, data_dir)
+    tagged = incidents.tag_incident_impact(vehicles, _closures(spark, data_dir))
     return tagged.select("passage_id", "sensor_id", "datetime", "active_incidents", "lane_factor")
 
 

@@ -5,7 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from roadflow.models import regimes
 from roadflow.operators import profiles, summaries
 from roadflow.queries import inputs
-from roadflow.queries.inputs import FORECAST_SQL, HISTORY_SQL, SPEEDERS_SQL, STATISTICS_SQL, slot_sql
+from roadflow.queries.inputs import (
+    FORECAST_SQL,
+    HISTORY_SQL,
+    SPEEDERS_SQL,
+    STATISTICS_SQL,
+    slot_sql,
+)
 from roadflow.sources.tables import read_table
 
 _FORECAST_VEHICLE = ["sensor_id", "scenario", "id", "datetime"]
@@ -120,7 +126,8 @@ FROM history GROUP BY ALL"""
 
 def attach_slot_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored forecast vehicle beside history's profile for its road, slot and regime."""
-    vehicles = read_table(spark, data_dir, "forecast_rows").select(*_FORECAST_VEHICLE, "cluster_num")
+    stored = read_table(spark, data_dir, "forecast_rows")
+    vehicles = stored.select(*_FORECAST_VEHICLE, "cluster_num")
     return profiles.attach_slot_profiles(vehicles, inputs.history(spark, data_dir))
 
 

@@ -63,7 +63,8 @@ def fit_primary_speed_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms of the speed model for all but the fastest fifth of vehicles."""
     history = inputs.history(spark, data_dir)
     threshold = speed.speed_threshold(history)
-    return coefficient_table(spark, speed.fit_primary_model(observation_features(history), threshold))
+    model = speed.fit_primary_model(observation_features(history), threshold)
+    return coefficient_table(spark, model)
 
 
 def fit_secondary_speed_model(spark: SparkSession, data_dir: str) -> DataFrame:

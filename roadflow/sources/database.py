@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.functions.clock import INTERVAL_NAME, SLOTS_PER_DAY, parse_interval_name
+from roadflow.functions.clock import SLOTS_PER_DAY, parse_interval_name
 from roadflow.operators.catalog import list_interval_tables, listed_tables
 from roadflow.operators.intervals import TABLE
 from roadflow.operators.joins import lookup
@@ -55,8 +55,8 @@ class Database:
         )
 
 
-def configured_database(spark: SparkSession) -> Database:
-    """The database named by ``spark.roadflow.jdbc.url``; settings beside it become its options.
+def configured_database(spark: SparkSession, url: str | None = None) -> Database:
+    """The database at ``url`` or ``spark.roadflow.jdbc.url``; settings beside that are its options.
 
     A local session may name none and gets a new embedded one, which only its own process sees.
     """
@@ -65,6 +65,8 @@ def configured_database(spark: SparkSession) -> Database:
         for name, value in spark.conf.getAll.items()
         if name.startswith(SETTINGS_PREFIX)
     }
+    if url:
+        options["url"] = url
     if "url" in options:
         connections = int(options.pop("connections", Database.connections))
         return Database(options.pop("url"), options, connections)
@@ -110,7 +112,10 @@ def _write_stacked(rows: DataFrame, name: str, database: Database) -> None:
 
 def _read_stacked(spark: SparkSession, name: str, database: Database) -> DataFrame:
     reader = database.reader(spark, name, TABLES[name]).options(
-        partitionColumn="shard", lowerBound=0, upperBound=_SHARDS, numPartitions=database.connections
+        partitionColumn="shard",
+        lowerBound=0,
+        upperBound=_SHARDS,
+        numPartitions=database.connections,
     )
     # Both tables hold no row twice, unless a task was retried after its transaction committed.
     return reader.load().select(*TABLES[name]).distinct()

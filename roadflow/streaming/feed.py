@@ -61,7 +61,8 @@ def ingest_feed(feed: DataFrame, output: str) -> DataStreamWriter:
 
         def append_missing(table: DayTable, offered: DataFrame, days: list) -> None:
             # Files written before this batch's first arrival are skipped by their statistics.
-            recent = table.read_days(batch.sparkSession, days).where(F.col("received_at") >= earliest)
+            stored = table.read_days(batch.sparkSession, days)
+            recent = stored.where(F.col("received_at") >= earliest)
             table.append(offered.join(recent, list(_VERSION), "left_anti"))
 
         concurrently(

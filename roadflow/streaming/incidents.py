@@ -141,7 +141,8 @@ def match_incident_impact(
         .withColumnsRenamed({key: f"covered_{key}" for key in keys})
     )
     # The keys imply this range. Stating it tells Spark when each side's state can be dropped.
-    same_day = F.expr("passed_instant BETWEEN started_instant AND started_instant + INTERVAL 25 HOURS")
+    started = F.col("started_instant")
+    same_day = F.col("passed_instant").between(started, started + F.expr("INTERVAL 25 HOURS"))
     matches = vehicles.join(
         covered, [*[F.col(key) == F.col(f"covered_{key}") for key in keys], same_day]
     )

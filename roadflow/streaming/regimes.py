@@ -94,7 +94,7 @@ class MovingRegimes:
         )
         now_us = max(current.as_of_us, *(row.latest_us for row in members))
         fade = 0.5 ** ((now_us - current.as_of_us) / _HOUR_US / half_life_hours)
-        regimes = [[velocity, minutes, weight * fade] for velocity, minutes, weight in current.regimes]
+        regimes = [[*centre, weight * fade] for *centre, weight in current.regimes]
         for row in members:
             velocity, minutes, weight = regimes[row.cluster_num]
             pull = row.vehicles / (weight + row.vehicles)

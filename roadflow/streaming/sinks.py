@@ -4,6 +4,7 @@ Both kinds keep their rows in ``<output>/rows`` and their progress in ``<output>
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ def write_batch(rows: DataFrame, batch_id: int, output: str) -> None:
 
 def publish_updates(aggregates: DataFrame, output: str) -> DataStreamWriter:
     """Publish each key's new value whenever it changes, so that open windows are visible too."""
-    return for_each_batch(aggregates, output, lambda rows, number: write_batch(rows, number, output))
+    return for_each_batch(aggregates, output, partial(write_batch, output=output))
 
 
 def read_latest(spark: SparkSession, output: str, fields: Fields, key: Sequence[str]) -> DataFrame:

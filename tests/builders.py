@@ -41,7 +41,8 @@ def reading(reading_id: int, passed: str = "08:00", delay_min: float = 1, **fiel
 
 
 def incident(incident_id: int, started: str, duration: int = 30, delay_min: float = 1, **fields):
-    times = {"started_at": at(started), "reported_at": at(started) + dt.timedelta(minutes=delay_min)}
+    start = at(started)
+    times = {"started_at": start, "reported_at": start + dt.timedelta(minutes=delay_min)}
     usual = {"sensor_id": 1, "lanes_open": 1, "duration_min": duration}
     return {"incident_id": incident_id, **times, **usual, **fields}
 

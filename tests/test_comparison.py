@@ -21,7 +21,8 @@ def plain_bootstrap(rows) -> dict[str, tuple]:
     }
     results = {}
     for kpi, value in values.items():
-        units = value.groupby([rows.sensor_id, rows.datetime.dt.date]).agg(["sum", "size"]).to_numpy()
+        sensor_days = value.groupby([rows.sensor_id, rows.datetime.dt.date])
+        units = sensor_days.agg(["sum", "size"]).to_numpy()
         picks = np.random.default_rng(0).integers(len(units), size=(10_000, len(units)))
         totals = units[picks].sum(axis=1)
         results[kpi] = len(units), value.mean(), (totals[:, 0] / totals[:, 1]).std()
@@ -72,7 +73,10 @@ def test_each_scenario_is_judged_by_all_of_its_own_files(spark, tmp_path):
         path.write_text(text)
 
     lines = read_result_lines(spark, str(tmp_path / "delivered"))
-    expected = [(0, "original", 400, 40, 2, 1000.0, 10.0, 10.0), (7, "limit +5%", 100, 40, 0, 0.0, 40.0, 4.0)]
+    expected = [
+        (0, "original", 400, 40, 2, 1000.0, 10.0, 10.0),
+        (7, "limit +5%", 100, 40, 0, 0.0, 40.0, 4.0),
+    ]
     assert_same_rows(rows_of(evaluate_studies(lines, str(tmp_path / "report"))), expected)
     reasons = spark.read.parquet(str(tmp_path / "report" / "bad_lines")).select("reason")
     assert sorted(rows_of(reasons)) == [("not_a_json_object",), ("not_a_result_file",)]

@@ -1,8 +1,6 @@
 """Reading the raw store over JDBC, against the embedded database that comes with Spark."""
 
-from roadflow.operators.catalog import list_interval_tables
-from roadflow.operators.preparation import prepare_observations
-from roadflow.runtime import checkpoint
+from roadflow.plans import prepare
 from roadflow.sources import database
 from tests.builders import at, listing, passage, table
 from tests.compare import rows_of
@@ -40,7 +38,7 @@ def test_a_load_replaces_the_last_and_a_repeated_insert_is_read_once(spark):
     assert rows_of(database.read_listed_passages(spark, target).select("passage_id")) == [(3,)]
 
 
-def test_a_database_with_one_table_per_interval_becomes_observations(spark):
+def test_a_database_with_one_table_per_interval_becomes_daily_files(spark, tmp_path):
     target = database.configured_database(spark)
     columns = "(vehicle_type VARCHAR(20), velocity DOUBLE, accident INT)"
     execute(
@@ -54,9 +52,8 @@ def test_a_database_with_one_table_per_interval_becomes_observations(spark):
         "INSERT INTO dt_2024_06_03_08_30_00 VALUES ('suv', 75, 1)",
         "INSERT INTO dt_2024_06_03_08_00_00 VALUES ('truck', 50, 0), ('car', 60, 0)",
     )
-    catalog = database.read_sensor_catalog(spark, target, sensor_id=9, listing=EMBEDDED_LISTING)
-    passages = checkpoint(database.read_interval_tables(catalog, target, sensor_id=9))
-    observations = prepare_observations(passages, list_interval_tables(catalog)).drop("day")
+    prepare.prepare_sensor_database(spark, target, 9, str(tmp_path), EMBEDDED_LISTING)
+    observations = prepare.read_prepared(spark, str(tmp_path)).drop("day")
     assert sorted(rows_of(observations)) == [
         (9, 1, at("08:00"), "truck", 1, 50.0, 6.0, 0),
         (9, 2, at("08:00"), "car", 0, 60.0, 5.0, 0),

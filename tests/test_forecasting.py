@@ -78,7 +78,8 @@ def test_ids_count_from_one_each_day_in_time_order(july):
 @pytest.mark.parametrize("policy", STANDARD_POLICIES[1:], ids=lambda policy: policy.name)
 def test_a_policy_moves_what_it_covers_and_nothing_else(july, policy):
     control, changed = (july[name].drop(columns="scenario") for name in (CONTROL, policy.name))
-    covered = control.cluster_num.isin(policy.clusters) & (slot_of(control.datetime) >= policy.slot_lo)
+    in_hours = slot_of(control.datetime) >= policy.slot_lo
+    covered = in_hours & control.cluster_num.isin(policy.clusters)
     assert changed[~covered].equals(control[~covered])
     flowing = covered & (control.cluster_num > 0)
     ratio = changed.travel_time[flowing].mean() / control.travel_time[flowing].mean()
@@ -91,7 +92,8 @@ def test_speed_and_accidents_come_from_the_models(july):
     time_of_day = np.cos(angle) + np.sin(angle) + (rows.datetime.dt.weekday < 5)
     volume = rows.groupby("datetime").id.transform("size")
     slower = 4.6 + 0.05 * rows.cluster_num - 1.25 * root - 0.001 * volume + 0.01 * time_of_day
-    assert np.allclose(rows.velocity, np.where(rows.travel_time > 4.5, slower, 5.9 - 2.1 * root) ** 4)
+    faster = 5.9 - 2.1 * root
+    assert np.allclose(rows.velocity, np.where(rows.travel_time > 4.5, slower, faster) ** 4)
     chance = 1 / (1 + np.exp(4 - 0.05 * rows.velocity - 0.1 * np.cos(angle) + 0.1 * np.sin(angle)))
     assert abs(rows.accident.sum() - chance.sum()) < 5 * np.sqrt((chance * (1 - chance)).sum())
 

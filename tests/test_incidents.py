@@ -28,10 +28,11 @@ def test_only_primary_incidents_extend_and_none_past_midnight(spark):
 
 
 @pytest.mark.parametrize("starts_per_step", [1, 3])
-def test_days_with_more_starts_than_one_step_holds_are_still_exact(spark, awkward_dir, starts_per_step):
+def test_days_that_need_several_steps_are_still_exact(spark, awkward_dir, starts_per_step):
     reports = incidents.counted_incidents(read_table(spark, awkward_dir, "incidents"))
     marked = incidents.primary_incidents(reports, starts_per_step)
-    assert_matches_sql(marked.drop("lanes_open", "duration_min"), PRIMARY_INCIDENTS_SQL, awkward_dir)
+    verdicts = marked.drop("lanes_open", "duration_min")
+    assert_matches_sql(verdicts, PRIMARY_INCIDENTS_SQL, awkward_dir)
 
 
 def test_a_closure_covers_from_after_its_start_to_its_end(spark):
@@ -44,6 +45,7 @@ def test_a_closure_covers_from_after_its_start_to_its_end(spark):
         at("2024-06-04 00:00"): 1.0,
     }
     intervals = frame(spark, "sensor_id bigint, datetime timestamp_ntz", [(1, t) for t in factors])
-    reports = closures(spark, incident(1, "10:00", lanes_open=0), incident(2, "10:20", 9000, lanes_open=2))
+    full, lasting = incident(1, "10:00", lanes_open=0), incident(2, "10:20", 9_000, lanes_open=2)
+    reports = closures(spark, full, lasting)
     tagged = incidents.tag_incident_impact(intervals, reports).select("datetime", "lane_factor")
     assert dict(rows_of(tagged)) == pytest.approx(factors)

@@ -26,7 +26,8 @@ def test_running_totals_carry_over_from_piece_to_piece(spark):
     sizes = {"hot": 400, "small": 7, "single": 1}
     rows = [(g, f"{key:03}", pick.randrange(9)) for g, size in sizes.items() for key in range(size)]
     pick.shuffle(rows)
-    totals = running_totals(frame(spark, "g string, key string, n bigint", rows), ["n"], "key", ["g"])
+    counts = frame(spark, "g string, key string, n bigint", rows)
+    totals = running_totals(counts, ["n"], "key", ["g"])
     expected = [
         (
             group,
@@ -95,7 +96,7 @@ def test_the_archive_reads_in_time_order(spark, awkward_dir, tmp_path):
     positions = archive_in_time_order(read_table(spark, awkward_dir, "observations"), str(tmp_path))
     files = sorted((tmp_path / "archive").glob("part-*"))
     stored = [row for file in files for row in pq.read_table(file).to_pylist()]
-    order = [(row["datetime"] or dt.datetime.min, row["sensor_id"], row["obs_id"]) for row in stored]
+    order = [(r["datetime"] or dt.datetime.min, r["sensor_id"], r["obs_id"]) for r in stored]
     assert len(files) > 1 and order == sorted(order)
     expected = [(place, row["obs_id"]) for place, row in enumerate(stored, 1)]
     assert sorted(rows_of(positions.select("position", "obs_id"))) == expected

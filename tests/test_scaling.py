@@ -12,7 +12,15 @@ from roadflow.operators import policies
 from roadflow.operators.features import attach_interval_volume
 from roadflow.operators.forecasting import expand_vehicles
 from roadflow.operators.ordering import with_key_block
-from roadflow.queries import evaluation, exploration, forecasting, norms, preparation, regimes, speed
+from roadflow.queries import (
+    evaluation,
+    exploration,
+    forecasting,
+    norms,
+    preparation,
+    regimes,
+    speed,
+)
 from roadflow.sources.database import configured_database
 from roadflow.sources.tables import read_table
 from tests.builders import at, frame
@@ -55,7 +63,8 @@ def test_key_blocks_are_balanced_however_keys_are_spread(spark, key):
 
 def test_a_crowded_interval_expands_in_many_tasks(spark):
     schema = "sensor_id bigint, day date, datetime timestamp_ntz, volume bigint"
-    vehicles = expand_vehicles(frame(spark, schema, [(1, at("08:00").date(), at("08:00"), 100_001)]))
+    crowded = frame(spark, schema, [(1, at("08:00").date(), at("08:00"), 100_001)])
+    vehicles = expand_vehicles(crowded)
     ids = vehicles.agg(F.count("*"), F.count_distinct("id"), F.min("id"), F.max("id"))
     assert rows_of(ids) == [(100_001, 100_001, 1, 100_001)]
     assert max(rows_per_task(vehicles)) < 33_000

@@ -74,7 +74,8 @@ def test_saved_models_and_the_split_reproduce_the_published_scores(spark, tiny_d
     assert published["linear_regression"]["r2"] > 0.9
 
     vectors = VectorAssembler(inputCols=["velocity", "travel_time"], outputCol="features")
-    separation = ClusteringEvaluator(predictionCol="cluster_num").evaluate(vectors.transform(labelled))
+    evaluator = ClusteringEvaluator(predictionCol="cluster_num")
+    separation = evaluator.evaluate(vectors.transform(labelled))
     assert published["kmeans"] == {"silhouette": pytest.approx(separation)}
     assert set(published["logistic_regression"]) == {"f1", "precision", "recall"}
     fitted_rows = models.speed.primary.train_rows + models.speed.secondary.train_rows

@@ -1,6 +1,5 @@
 """The stores keep their promises across loads, retries and reruns."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from roadflow.plans import ingest, reruns
@@ -93,5 +92,6 @@ def test_a_rerun_replaces_its_own_units_only(spark, tmp_path):
     other_folder = data_files(tmp_path / "forecasts" / "scenario=extra_lane")
     rerun = [forecast_row(5, run_no=2), forecast_row(6, run_no=2, sensor_id=2, datetime=None)]
     assert publish(*rerun) == publish(*rerun) == [(3, 1), (4, 1), (5, 2)]
-    assert other_folder and data_files(tmp_path / "forecasts" / "scenario=extra_lane") == other_folder
+    assert other_folder
+    assert data_files(tmp_path / "forecasts" / "scenario=extra_lane") == other_folder
     assert rows_of(spark.read.parquet(str(tmp_path / "quarantine")).select("id")) == [(6,)]

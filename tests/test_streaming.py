@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from roadflow.queries.live import stream_regime_tracking
 from roadflow.queries.inputs import FEED_SQL
+from roadflow.queries.live import stream_regime_tracking
 from roadflow.streaming import feed, incidents, regimes, sinks
 from roadflow.streaming.landing import catch_up, deliver, read_landing
 from tests.builders import at, incident, reading, table
@@ -46,7 +46,9 @@ def crash_after_writing(monkeypatch):
     return lambda: monkeypatch.setattr(sinks, "for_each_batch", sabotaged)
 
 
-def test_ingest_takes_rows_once_however_late_and_through_a_crash(spark, run, output, crash_after_writing):
+def test_ingest_takes_rows_once_however_late_and_through_a_crash(
+    spark, run, output, crash_after_writing
+):
     run(feed.ingest_feed, sensor_feed=[reading(1, "2024-06-30 08:00"), reading(2, velocity=0.0)])
     crash_after_writing()
     with pytest.raises(StreamingQueryException):
@@ -64,11 +66,12 @@ def test_an_open_interval_is_published_and_then_corrected(spark, run, output, cr
         return dict(rows_of(feed.read_interval_stats(spark, output).select("datetime", "volume")))
 
     clock_runs_ahead = reading(9, "2024-06-04 08:00", delay_min=-1440)
-    run(feed.track_interval_stats, sensor_feed=[reading(1), clock_runs_ahead, reading(2, "08:44", 0)])
+    newest = reading(2, "08:44", delay_min=0)
+    run(feed.track_interval_stats, sensor_feed=[reading(1), clock_runs_ahead, newest])
     assert volumes() == {at("08:00"): 1, at("08:30"): 1}
     crash_after_writing()
     with pytest.raises(StreamingQueryException):
-        run(feed.track_interval_stats, sensor_feed=[reading(2, "08:44", 0), reading(3, "08:14", 30)])
+        run(feed.track_interval_stats, sensor_feed=[newest, reading(3, "08:14", delay_min=30)])
     run(feed.track_interval_stats, sensor_feed=[])
     assert volumes() == {at("08:00"): 2, at("08:30"): 1}
 

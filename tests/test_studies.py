@@ -7,7 +7,7 @@ import pytest
 from roadflow import cli
 from roadflow.operators.features import train_test_split
 from roadflow.operators.forecasting import ForecastSettings
-from roadflow.operators.policies import CONTROL, STANDARD_POLICIES
+from roadflow.operators.policies import STANDARD_POLICIES
 from roadflow.plans import modelling, rolling, study
 from roadflow.plans.history import history_results
 from roadflow.queries import inputs
@@ -78,9 +78,14 @@ def test_modelling_writes_result_sets_that_add_up(spark, tiny_dir, tmp_path):
     assert not stale.exists()
 
     def totals(folder: str, dataset: str, count: str) -> list[tuple]:
-        return rows_of(read_results(spark, folder, dataset).groupBy("sensor_id", "scenario").sum(count))
-
-    counts = {"cluster_summary": "count", "time_distribution": "count", "cluster_frequencies": "frequency"}
+        records = read_results(spark, folder, dataset)
+        return rows_of(records.groupBy("sensor_id", "scenario").sum(count))
+
+    counts = {
+        "cluster_summary": "count",
+        "time_distribution": "count",
+        "cluster_frequencies": "frequency",
+    }
     kept = f"SELECT sensor_id, 'original', count(*) FROM lines WHERE {USABLE_SQL} GROUP BY ALL"
     observed = connect(tiny_dir).sql(f"WITH {CSV_LINES_SQL} {kept}").fetchall()
     for dataset, count in counts.items():
