@@ -25,7 +25,7 @@ def constant(value: Any, data_type: str) -> Column:
 def literal_rows(spark: SparkSession, fields: Fields, rows: Sequence[Sequence[Any]]) -> DataFrame:
     """A few given rows as a DataFrame. Unlike ``createDataFrame``, it needs no Python worker."""
     table = constant([dict(zip(fields, row)) for row in rows], f"array<struct<{ddl(fields)}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(table)).limit(len(rows))
+    return spark.range(1, numPartitions=1).select(F.inline(table)).where(F.lit(bool(rows)))
 
 
 def sum_or_zero(value: ColumnOrName) -> Column:

@@ -1,5 +1,6 @@
 """Linear functions of feature columns, and their least-squares fit."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
@@ -37,30 +38,33 @@ def varies(mean: float, deviation: float) -> bool:
     return deviation > 1e-6 * max(1.0, abs(mean))
 
 
-def fit_least_squares(rows: DataFrame, target: str, features: Sequence[str]) -> LinearModel | None:
-    """Least squares with an intercept, from one aggregate over ``rows``; None without rows.
+def least_squares(products: np.ndarray, features: Sequence[str]) -> LinearModel:
+    """The least-squares fit, from the summed products of the terms (1, *features, target).
 
     Constant features get 0 and collinear ones share their effect, so the model stays sane on rows
     unlike its training data, such as weekends after a history of weekdays.
     """
-    values = [F.col(name).cast("double") for name in (*features, target)]
-    pairs = list(combinations_with_replacement(range(len(values)), 2))
-    count, means, products = rows.agg(
-        F.count("*"),
-        F.array(*[F.sum(value) / F.count("*") for value in values]),
-        F.array(*[F.sum(values[i] * values[j]) / F.count("*") for i, j in pairs]),
-    ).first()
-    if not count:
-        return None
-    covariance = np.zeros((len(values), len(values)))
-    for (i, j), product in zip(pairs, products):
-        covariance[i, j] = covariance[j, i] = product - means[i] * means[j]
-
+    rows = products[0, 0]
+    means = products[0, 1:] / rows
+    covariance = products[1:, 1:] / rows - np.outer(means, means)
     deviations = np.sqrt(covariance.diagonal().clip(min=0))
     used = [place for place in range(len(features)) if varies(means[place], deviations[place])]
     scale = deviations[used]
     correlation = covariance[np.ix_(used, used)] / np.outer(scale, scale)
     weights = np.zeros(len(features))
     weights[used] = np.linalg.lstsq(correlation, covariance[used, -1] / scale, 1e-10)[0] / scale
-    intercept = means[-1] - float(weights @ means[:-1])
-    return LinearModel(intercept, dict(zip(features, weights.tolist())), count)
+    intercept = float(means[-1] - weights @ means[:-1])
+    return LinearModel(intercept, dict(zip(features, weights.tolist())), int(rows))
+
+
+def pairs(terms: Sequence) -> list[tuple]:
+    """Each term with itself and with every later one: the upper half of a symmetric matrix."""
+    return list(combinations_with_replacement(terms, 2))
+
+
+def symmetric(upper_half: Sequence[float]) -> np.ndarray:
+    """The matrix whose entries are given in the order of ``pairs``."""
+    size = math.isqrt(2 * len(upper_half))
+    matrix = np.zeros((size, size))
+    matrix[np.triu_indices(size)] = upper_half
+    return matrix + np.triu(matrix, 1).T

@@ -7,14 +7,13 @@ half a dozen such passes bring them all to their optimum.
 
 import math
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from roadflow.functions.columns import constant, literal_rows
-from roadflow.models.linear import varies
+from roadflow.models.linear import pairs, symmetric, varies
 from roadflow.models.risk import FEATURES, tally_outcomes
 from roadflow.runtime import cached
 
@@ -23,7 +22,6 @@ FOLDS = 5
 MAX_PASSES = 100
 
 _TERMS = 1 + len(FEATURES)
-_PAIRS = list(combinations_with_replacement(range(_TERMS), 2))
 
 # A fit is at its optimum when the next step would move no standardized coefficient by more.
 _SETTLED = 1e-10
@@ -62,10 +60,7 @@ class _Fit:
             return True
         self.best_weights, self.best_objective = self.weights, objective
 
-        curvature = np.zeros((_TERMS, _TERMS))
-        for (i, j), value in zip(_PAIRS, sums.curvature):
-            curvature[i, j] = curvature[j, i] = value / self.rows
-        curvature += np.diag(self.ridge)
+        curvature = symmetric(sums.curvature) / self.rows + np.diag(self.ridge)
         gradient = np.array(sums.gradient) / self.rows + self.ridge * self.weights
         move = np.zeros(_TERMS)
         move[self.free] = np.linalg.solve(curvature[self.free][:, self.free], gradient[self.free])
@@ -131,7 +126,7 @@ def _evaluate(tally: DataFrame, fits: Sequence[_Fit]) -> dict[tuple[int, bool],
     # This form of log(1 + exp(logit)) cannot overflow.
     loss = F.greatest(logit, F.lit(0.0)) + F.log1p(F.exp(-F.abs(logit))) - accident * logit
     slopes = [(chance - accident) * term for term in terms]
-    bends = [chance * (1 - chance) * terms[i] * terms[j] for i, j in _PAIRS]
+    bends = [chance * (1 - chance) * first * second for first, second in pairs(terms)]
     sums = (
         tally.select("*", F.posexplode(trials).alias("number", "trial"))
         .withColumn("logit", sum(F.col("trial.weights")[i] * term for i, term in enumerate(terms)))

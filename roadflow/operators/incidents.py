@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from roadflow import road
 from roadflow.functions import clock
-from roadflow.operators.intervals import INTERVAL, SLOT, with_slot
+from roadflow.operators.intervals import INTERVAL, SENSOR_DAY, SLOT, with_slot
 from roadflow.operators.joins import lookup
 from roadflow.runtime import checkpoint
 
 INCIDENT = ["incident_id", "sensor_id", "started_at", "lanes_open", "duration_min"]
-SENSOR_DAY = ["sensor_id", "day"]
 
 # Up to this many rows per group, Spark applies a window's rank limit before the shuffle.
 STARTS_PER_STEP = 1_000

@@ -10,9 +10,11 @@ from roadflow.functions import clock
 from roadflow.functions.measures import fixed_regime, is_measure, traffic_counts, travel_time
 from roadflow.operators.projection import with_column_once
 
+# The keys that operators group and join on.
 TABLE = ["sensor_id", "table_name"]
 INTERVAL = ["sensor_id", "datetime"]
 SLOT = ["sensor_id", "interval_index"]
+SENSOR_DAY = ["sensor_id", "day"]
 
 COUNTS = ["volume", "speeders", "accidents"]
 
@@ -80,7 +82,7 @@ def fill_empty_intervals(readings: DataFrame) -> DataFrame:
         clock.day_of("passed_at").alias("day"),
         clock.interval_index("passed_at").alias("interval_index"),
     ).agg(F.count("*").alias("volume"), F.avg("velocity").alias("avg_velocity"))
-    return fill_slots(counted, ["sensor_id", "day"]).select(
+    return fill_slots(counted, SENSOR_DAY).select(
         "sensor_id",
         clock.slot_start("day", "interval_index").alias("datetime"),
         F.coalesce("volume", F.lit(0)).alias("volume"),

@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.runtime import checkpoint
+
+MAX_BROADCAST_BYTES = 128 * 1024**2
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``table`` to ``rows`` on ``keys`` in a way that survives a hot key.
@@ -17,3 +21,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     aliases = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Compute ``table`` now, measure it, and mark it for broadcast only if it is small.
+
+    For aggregates that are usually tiny but have no bound, such as one row per sensor. Spark
+    estimates those from the size of their input, and would shuffle all the vehicle rows before
+    finding out that it had no need to.
+    """
+    computed = checkpoint(table)
+    size = computed.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(computed) if size <= MAX_BROADCAST_BYTES else computed

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.clock import LAST_SLOT
-from roadflow.functions.columns import constant, sum_or_zero
+from roadflow.functions.columns import constant, sum_or_zero, weighted_mean
 from roadflow.functions.measures import is_speeder
 from roadflow.operators.intervals import SLOT, with_slot
 
@@ -27,9 +27,11 @@ class Policy:
     slot_hi: int = LAST_SLOT
 
 
+DO_NOTHING = Policy(CONTROL, 1.0, clusters=(0, 1, 2))
+
 # The five policies that a study compares.
 STANDARD_POLICIES = (
-    Policy(CONTROL, 1.0, clusters=(0, 1, 2)),
+    DO_NOTHING,
     Policy("increase_police_presence", 1.15, clusters=(2,), slot_lo=79),
     Policy("plus_5_speed_limit", 0.91, clusters=(1, 2)),
     Policy("minus_5_speed_limit", 1.09, clusters=(1, 2)),
@@ -98,3 +100,15 @@ def policy_sweep(labelled: DataFrame, policies: Sequence[Policy]) -> DataFrame:
             sum_or_zero(F.when(multiplier <= F.col("speeds_up_to"), rows)).alias("speeders"),
         )
     )
+
+
+def fastest_policies(labelled: DataFrame, policies: Sequence[Policy], count: int) -> list[Policy]:
+    """The ``count`` policies with the lowest network-wide travel time in the sweep, best first."""
+    ranking = (
+        policy_sweep(labelled, policies)
+        .groupBy("policy_name")
+        .agg(F.round(weighted_mean("average_time", "vehicles"), 9).alias("average_time"))
+        .orderBy("average_time", "policy_name")
+    )
+    by_name = {policy.name: policy for policy in policies}
+    return [by_name[row.policy_name] for row in ranking.take(count)]

@@ -6,8 +6,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadflow.operators.joins import lookup
+from roadflow.operators.joins import broadcast_if_small, lookup
 from roadflow.operators.ordering import running_totals, sum_before
+from roadflow.runtime import task_count
 
 FASTEST_SHARE = Fraction(1, 5)
 
@@ -46,7 +47,7 @@ def rank_threshold(
     binned = df.select(*by, value, F.floor(F.log(value) * _BINS_PER_LOG_UNIT).alias("bin"))
     bins = _bins_around_threshold(binned, share, by)
     # Without groups there are at most two such bins.
-    candidates = lookup(binned, bins if by else F.broadcast(bins), [*by, "bin"])
+    candidates = lookup(binned, broadcast_if_small(bins) if by else F.broadcast(bins), [*by, "bin"])
     counts = candidates.groupBy(*by, value, "rows_skipped", "rows_total").agg(
         F.count("*").alias("ties")
     )
@@ -86,7 +87,9 @@ def approx_rank_thresholds(
     df: DataFrame, value: str, share: Fraction = FASTEST_SHARE, accuracy: int = 5_000
 ) -> DataFrame:
     """The threshold within ``1 / accuracy`` of its rank, per sensor and (null) for all of them."""
-    return df.rollup("sensor_id").agg(
+    # A group's sketches, one per task, are merged in one place, so their number is kept bounded.
+    sketched = df.coalesce(task_count(df.sparkSession))
+    return sketched.rollup("sensor_id").agg(
         F.count("*").alias("vehicles"),
         F.percentile_approx(value, float(share), accuracy).alias("threshold"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.measures import is_accident, is_speeder, speed_and_time_statistics
 from roadflow.operators.intervals import with_slot
-from roadflow.operators.joins import lookup
+from roadflow.operators.joins import broadcast_if_small, lookup
 
 BY_SENSOR = ("sensor_id",)
 BY_SCENARIO = ("sensor_id", "scenario")
@@ -99,4 +99,4 @@ def order_clusters(df: DataFrame, by: Sequence[str] = BY_SENSOR) -> DataFrame:
         .agg(F.round(F.avg("velocity"), 6).alias("mean_speed"))
         .select(*by, "old_cluster_num", (F.row_number().over(by_speed) - 1).alias("cluster_num"))
     )
-    return lookup(rows, numbers, [*by, "old_cluster_num"], "left")
+    return lookup(rows, broadcast_if_small(numbers), [*by, "old_cluster_num"], "left")

@@ -6,9 +6,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadflow.functions.columns import literal_rows
 from roadflow.operators.forecasting import ForecastSettings
 from roadflow.plans import modelling
 from roadflow.schemas import FORECAST
+from roadflow.sources.files import exists
 from roadflow.sources.forecast_csv import read_forecasts, write_forecasts
 from roadflow.sources.tables import StoredTable
 
@@ -38,14 +40,17 @@ def reforecast(
     tomorrow = as_of + dt.timedelta(days=1)
     known = history.where(F.col("datetime") < F.lit(tomorrow).cast("timestamp_ntz"))
     learned = f"{output}/learned/{as_of}"
-    modelling.learn(known, ["obs_id"], learned, with_results=False)
+    modelling.learn(known, ["obs_id"], learned)
     vehicles = modelling.draw_forecast(spark, learned, replace(settings, start=tomorrow))
     stamped = vehicles.withColumn("as_of", F.lit(as_of))
     write_forecasts(stamped, modelling.forecast_folder(output), _FIELDS)
-    done.append(spark.range(1, numPartitions=1).select(F.lit(as_of).alias("as_of")))
+    done.append(literal_rows(spark, done.fields, [(as_of.isoformat(),)]))
     return True
 
 
 def read_rolling_forecast(spark: SparkSession, output: str) -> DataFrame:
     """The forecast as it stands; ``as_of`` is the last day of history that each row rests on."""
-    return read_forecasts(spark, modelling.forecast_folder(output), _FIELDS)
+    folder = modelling.forecast_folder(output)
+    if not exists(spark, folder):
+        return literal_rows(spark, {**_FIELDS, "day": "date"}, [])
+    return read_forecasts(spark, folder, _FIELDS)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadflow.models import risk, scores, validation
 from roadflow.models.linear import coefficient_table
 from roadflow.operators import forecasting
+from roadflow.operators.features import is_held_out
 from roadflow.plans import scoring
 from roadflow.queries import inputs
 from roadflow.queries.inputs import HISTORY_SQL, PRESET_LOGIT_SQL
@@ -36,6 +37,17 @@ def cross_validate_accident_model(spark: SparkSession, data_dir: str) -> DataFra
     return validation.cross_validate(inputs.history(spark, data_dir))
 
 
+def accident_risk_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a fitted risk model expects the right number of held-out accidents at each speed.
+
+    Forecasts draw accidents from these probabilities, which precision and recall say nothing about.
+    """
+    history = risk.with_known_outcome(inputs.history(spark, data_dir))
+    held_out = is_held_out(inputs.OBSERVATION_KEY)
+    model = risk.fit_accident_model(history.where(~held_out))
+    return scores.calibration_by_speed(risk.score_accident_risk(history.where(held_out), model))
+
+
 def score_accident_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vehicle's accident risk under the preset model."""
     return _scored_history(spark, data_dir).select("obs_id", "accident_probability", "prediction")

@@ -62,8 +62,7 @@ def approx_rank_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_primary_speed_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms of the speed model for all but the fastest fifth of vehicles."""
     history = inputs.history(spark, data_dir)
-    threshold = speed.speed_threshold(history)
-    model = speed.fit_primary_model(observation_features(history), threshold)
+    model = speed.fit_primary_model(history, speed.speed_threshold(history))
     return coefficient_table(spark, model)
 
 

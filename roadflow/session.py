@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Lets adaptive execution size the partitions of cached tables too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Has Spark drop a checkpoint once nothing uses it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A study compiles several hundred classes, many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression costs milliseconds each.

@@ -10,6 +10,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from roadflow.functions import clock
 from roadflow.operators import incidents
+from roadflow.operators.intervals import SENSOR_DAY
 from roadflow.operators.projection import with_column_once
 from roadflow.operators.readings import ON_TIME_MINUTES, arrived_on_time
 from roadflow.runtime import runs_in_tasks
@@ -62,8 +63,8 @@ def alert_primary_incidents(reports: DataFrame, output: str) -> DataStreamWriter
     primaries = (
         incidents.with_span(closures)
         .withColumn("start_us", clock.to_micros("started_at"))
-        .select(*incidents.SENSOR_DAY, *_REPORT, "reported_instant")
-        .groupBy(*incidents.SENSOR_DAY)
+        .select(*SENSOR_DAY, *_REPORT, "reported_instant")
+        .groupBy(*SENSOR_DAY)
         .applyInPandasWithState(
             _settle_reports,
             outputStructType=f"sensor_id bigint, {report_type}",

@@ -7,6 +7,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClass
 from pyspark.sql import functions as F
 
 from roadflow.models import risk, scores
+from roadflow.operators.features import is_held_out
 from roadflow.plans import scoring
 from roadflow.queries import inputs
 from roadflow.queries import risk as queries
@@ -114,6 +115,15 @@ def test_scores_equal_mllibs_evaluators(spark, tiny_dir):
     assert auc == pytest.approx(BinaryClassificationEvaluator(numBins=0).evaluate(plain))
 
 
+def test_the_fitted_model_is_calibrated_on_held_out_rows(spark, small_dir):
+    bands = queries.accident_risk_calibration(spark, small_dir).toPandas().sort_values("band")
+    test = risk.with_known_outcome(inputs.history(spark, small_dir)).where(is_held_out(["obs_id"]))
+    assert bands.vehicles.sum() == test.count()
+    assert bands.accidents.sum() == test.where("accident = 1").count()
+    assert (bands.expected_accidents / bands.vehicles).is_monotonic_increasing
+    assert bands.z_score.abs().max() < 4
+
+
 def test_drawn_accidents_follow_their_probabilities(spark, small_dir):
     drawn = queries.draw_accidents(spark, small_dir).toPandas()
     for key in (drawn.sensor_id, (drawn.accident_probability * 10).astype(int)):

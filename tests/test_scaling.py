@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow import runtime
-from roadflow.operators import policies
+from roadflow.operators import joins, policies
 from roadflow.operators.features import attach_interval_volume
 from roadflow.operators.forecasting import expand_vehicles
 from roadflow.operators.ordering import with_key_block
@@ -61,13 +61,26 @@ def test_key_blocks_are_balanced_however_keys_are_spread(spark, key):
     assert max(span[3] for span in spans) < 40_000 / runtime.task_count(spark)
 
 
-def test_a_crowded_interval_expands_in_many_tasks(spark):
-    schema = "sensor_id bigint, day date, datetime timestamp_ntz, volume bigint"
-    crowded = frame(spark, schema, [(1, at("08:00").date(), at("08:00"), 100_001)])
-    vehicles = expand_vehicles(crowded)
-    ids = vehicles.agg(F.count("*"), F.count_distinct("id"), F.min("id"), F.max("id"))
-    assert rows_of(ids) == [(100_001, 100_001, 1, 100_001)]
-    assert max(rows_per_task(vehicles)) < 33_000
+def test_a_crowded_interval_among_quiet_ones_expands_in_many_tasks(spark, configure):
+    configure("spark.sql.shuffle.partitions", 10)
+    volumes = [(sensor, 1 if sensor else 200_001) for sensor in range(2_000)]
+    rows = [(*volume, at("08:00").date(), at("08:00")) for volume in volumes]
+    schema = "sensor_id bigint, volume bigint, day date, datetime timestamp_ntz"
+    vehicles = expand_vehicles(frame(spark, schema, rows))
+    assert max(rows_per_task(vehicles)) < 50_000
+    ids = vehicles.where("sensor_id = 0").agg(F.count("*"), F.count_distinct("id"), F.max("id"))
+    assert rows_of(ids) == [(200_001,) * 3]
+
+
+@pytest.mark.parametrize("limit, broadcast", [(10_000, True), (100, False)])
+def test_a_table_is_broadcast_only_if_it_measures_small(
+    spark, configure, monkeypatch, limit, broadcast
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    joined = joins.lookup(spark.range(1_000), joins.broadcast_if_small(spark.range(50)), ["id"])
+    assert ("BroadcastHashJoin" in executed_plan(joined)) == broadcast
+    assert joined.count() == 50
 
 
 @pytest.mark.parametrize(

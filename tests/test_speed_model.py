@@ -4,18 +4,17 @@ import numpy as np
 import pytest
 from pyspark.ml.evaluation import ClusteringEvaluator, RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import functions as F
 
-from roadflow.models import speed, training
-from roadflow.models.linear import fit_least_squares
-from roadflow.operators.features import observation_features, train_test_split, with_row_features
+from roadflow.models import speed
+from roadflow.models.linear import least_squares
+from roadflow.operators.features import observation_features, train_test_split, with_fixed_regime
 from roadflow.plans import modelling
 from roadflow.plans.history import history_results
 from roadflow.queries import inputs
 from roadflow.queries.speed import fit_primary_speed_model
 from roadflow.sources.model_store import load_models
 from roadflow.sources.result_sets import read_results
-from tests.builders import frame, observation, table
+from tests.builders import observation, table
 from tests.compare import rows_of
 
 
@@ -33,20 +32,18 @@ def test_the_primary_model_is_the_least_squares_solution(spark, request, tables)
     assert coefficients == pytest.approx(expected, rel=1e-7)
 
 
-def test_constant_and_collinear_features_do_not_upset_least_squares(spark):
-    rows = [(3 + 2 * x, x, 10 * x, 0.1) for x in (0.3, 1.1, 2.9, 4.7)]
-    table_of = frame(spark, "y double, x double, ten_x double, fixed double", rows)
-    model = fit_least_squares(table_of, "y", ["x", "ten_x", "fixed"])
+def test_constant_and_collinear_features_do_not_upset_least_squares():
+    rows = np.array([(1, x, 10 * x, 0.1, 3 + 2 * x) for x in (0.3, 1.1, 2.9, 4.7)])
+    features = ["x", "ten_x", "fixed"]
+    model = least_squares(rows.T @ rows, features)
     assert model.intercept == pytest.approx(3)
     assert model.coefficients == pytest.approx({"x": 1.0, "ten_x": 0.1, "fixed": 0.0})
-    assert fit_least_squares(table_of.limit(1), "y", ["x"]).intercept == pytest.approx(3.6)
-    assert fit_least_squares(table_of.limit(0), "y", ["x"]) is None
+    assert least_squares(rows[:1].T @ rows[:1], features).intercept == pytest.approx(3.6)
 
 
 def test_a_segment_without_rows_borrows_the_other_line(spark):
     vehicles = table(spark, "observations", [observation(1, velocity=75.0), observation(2)])
-    features = observation_features(vehicles.withColumn("cluster_num", F.lit(2)))
-    model = speed.fit_speed_model(features, speed.speed_threshold(vehicles))
+    model = speed.fit_speed_model(with_fixed_regime(vehicles), speed.speed_threshold(vehicles))
     assert model.threshold == 5.0 and model.primary == model.secondary
 
 
@@ -66,8 +63,9 @@ def test_saved_models_and_the_split_reproduce_the_published_scores(spark, tiny_d
     metrics = read_results(spark, history_results(str(tmp_path)), "model_evaluation_metrics")
     published = {row.model: row.scores for row in metrics.collect()}
 
-    labelled = with_row_features(models.regimes.label(training.training_table(history, ["obs_id"])))
-    test = speed.predict_speed(labelled.where("held_out"), models.speed)
+    labelled = observation_features(models.regimes.label(history))
+    held_out = train_test_split(labelled, ["obs_id"]).where("split = 'test'")
+    test = speed.predict_speed(held_out, models.speed)
     errors = RegressionEvaluator(labelCol="velocity", predictionCol="predicted_velocity")
     for metric, score in published["linear_regression"].items():
         assert score == pytest.approx(errors.setMetricName(metric).evaluate(test))
