@@ -51,17 +51,7 @@ def merge_delivery(delivery: DataFrame, store: str) -> None:
     """
     spark = delivery.sparkSession
     table = DayTable(f"{store}/versions", _VERSIONED)
-    offered = readings.with_interval(readings.latest_versions(delivery)).withColumns(
-        {
-            "valid": readings.rejection_reason().isNull(),
-            "day": F.coalesce("day", clock.day_of("received_at")),
-        }
-    )
-    stored = table.read(spark).select(
-        "reading_id", F.col("received_at").alias("stored_at"), F.col("day").alias("stored_day")
-    )
-    is_news = F.col("stored_at").isNull() | (F.col("received_at") > F.col("stored_at"))
-    changes = checkpoint(offered.join(stored, "reading_id", "left").where(is_news))
+    changes = checkpoint(_newer_versions(delivery, table.read(spark)))
     days = distinct_days(changes.select(F.explode(F.array("day", "stored_day")).alias("day")))
     if not days:
         return
@@ -77,6 +67,23 @@ def merge_delivery(delivery: DataFrame, store: str) -> None:
     table.replace_days(kept.unionByName(news))
 
 
+def _newer_versions(delivery: DataFrame, stored: DataFrame) -> DataFrame:
+    """The delivery's versions that the store lacks, with the ``stored_day`` of the one replaced."""
+    offered = readings.with_interval(readings.latest_versions(delivery)).withColumns(
+        {
+            "valid": readings.rejection_reason().isNull(),
+            "day": F.coalesce("day", clock.day_of("received_at")),
+        }
+    )
+    # A reading may be stored under any day. Its id range lets the scan skip most files.
+    first_id, last_id = delivery.agg(F.min("reading_id"), F.max("reading_id")).first()
+    known = stored.where(F.col("reading_id").between(first_id, last_id)).select(
+        "reading_id", F.col("received_at").alias("stored_at"), F.col("day").alias("stored_day")
+    )
+    is_newer = F.col("stored_at").isNull() | (F.col("received_at") > F.col("stored_at"))
+    return offered.join(known, "reading_id", "left").where(is_newer)
+
+
 def read_merged_readings(spark: SparkSession, store: str) -> DataFrame:
     """The readings that stand in the store of ``merge_delivery``."""
     return DayTable(f"{store}/versions", _VERSIONED).read(spark).where("valid").drop("valid")
