@@ -35,12 +35,15 @@ _OPTIONS = {
     "--seed": {"type": int, "default": _DEFAULTS.seed, "help": "seed of all draws"},
     "--start": {"type": dt.date.fromisoformat, "default": _DEFAULTS.start, "help": "first day"},
     "--days": {"type": int, "default": _DEFAULTS.days, "help": "number of days to forecast"},
-    "--as-of": {"type": dt.date.fromisoformat, "required": True, "help": "last day of history"},
+    "--since": {"type": dt.date.fromisoformat, "required": True, "help": "first day to refit on"},
+    "--ahead": {"type": int, "default": rolling.DAYS_AHEAD, "help": "number of days to forecast"},
     "--through": {"type": dt.date.fromisoformat, "default": dt.date.max, "help": "last day"},
     "--sensor": {"type": int, "required": True, "help": "id of the sensor"},
     "--models": {"required": True, "help": "folder of the saved models"},
     "--load-no": {"type": int, "required": True, "help": "number that identifies this load"},
     "--once": {"action": "store_true", "help": "process what has landed, then stop"},
+    "--partitions": {"type": int, "default": 16, "help": "state partitions; fixed at first start"},
+    "--files": {"type": int, "default": 1_000, "help": "most files to read in one micro-batch"},
     "name": {"choices": _STREAMS, "help": "which streaming job to run"},
 }
 _FORECAST_OPTIONS = ["--seed", "--start", "--days"]
@@ -82,11 +85,11 @@ def _model(spark: SparkSession, args: Namespace) -> None:
 
 
 def _reforecast(spark: SparkSession, args: Namespace) -> None:
-    """Refit on the observations so far and replace the forecast days still ahead."""
+    """For each new day of observations, refit and replace the forecast days still ahead."""
     history = usable_rows(read_table(spark, args.input, "observations"))
-    settings = ForecastSettings(days=args.days, seed=args.seed)
-    if not rolling.reforecast(history, args.as_of, args.output, settings):
-        print(f"The forecast already rests on history up to {args.as_of} or later.")
+    settings = ForecastSettings(days=args.ahead, seed=args.seed)
+    days = rolling.reforecast_new_days(history, args.output, args.since, settings)
+    print(f"Forecast afresh for {len(days)} new days of history.")
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
@@ -113,7 +116,9 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a streaming job on the landing folders under the input."""
     job, sources = _STREAMS[args.name]
-    writer = job(*[landing.read_landing(spark, args.input, name) for name in sources], args.output)
+    session = landing.stream_session(spark, args.partitions)
+    streams = [landing.read_landing(session, args.input, name, args.files) for name in sources]
+    writer = job(*streams, args.output)
     if args.once:
         landing.catch_up(writer)
     else:
@@ -126,12 +131,12 @@ _COMMANDS = {
     "export": (_export, ["--through"]),
     "extract": (_extract, ["--sensor"]),
     "model": (_model, _FORECAST_OPTIONS),
-    "reforecast": (_reforecast, ["--as-of", "--days", "--seed"]),
+    "reforecast": (_reforecast, ["--since", "--ahead", "--seed"]),
     "score": (_score, ["--models"]),
     "evaluate": (_evaluate, []),
     "merge": (_merge, []),
     "refresh": (_refresh, ["--load-no"]),
-    "stream": (_stream, ["name", "--once"]),
+    "stream": (_stream, ["name", "--once", "--partitions", "--files"]),
 }
 
 

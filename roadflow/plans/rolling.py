@@ -8,44 +8,53 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.columns import literal_rows
 from roadflow.operators.forecasting import ForecastSettings
+from roadflow.operators.intervals import with_day
 from roadflow.plans import modelling
 from roadflow.schemas import FORECAST
 from roadflow.sources.files import exists
 from roadflow.sources.forecast_csv import read_forecasts, write_forecasts
-from roadflow.sources.tables import StoredTable
+from roadflow.sources.tables import StoredTable, distinct_days
 
 DAYS_AHEAD = 7
 
 _FIELDS = {**FORECAST, "as_of": "date"}
 
 
-def reforecast(
+def reforecast_new_days(
     history: DataFrame,
-    as_of: dt.date,
     output: str,
+    since: dt.date = dt.date.min,
     settings: ForecastSettings = ForecastSettings(days=DAYS_AHEAD),
-) -> bool:
-    """Refit on usable observations up to ``as_of`` and replace the forecast days after it.
+) -> list[dt.date]:
+    """Forecast afresh after each day of usable observations that is new; return those days.
 
-    Days up to ``as_of`` keep the last forecast made for them, and each day's models and profiles
-    stay in ``<output>/learned``. A day counts as done only once its forecast is in place, so a
-    stopped run is simply repeated. A day no later than the last one done is skipped, and the
-    result is then False.
+    A day is new if it is no earlier than ``since`` and later than the last one done. It counts as
+    done only once its forecast is in place, so a stopped run resumes with the day it was on.
     """
     spark = history.sparkSession
-    done = StoredTable(f"{output}/done", {"as_of": "date"})
-    if not done.read(spark).where(F.col("as_of") >= as_of).isEmpty():
-        return False
+    done = StoredTable(f"{output}/done", {"day": "date"})
+    last_done = max(distinct_days(done.read(spark)), default=dt.date.min)
+    days = [day for day in distinct_days(with_day(history)) if day >= since and day > last_done]
+    for day in days:
+        _reforecast(history, day, output, settings)
+        done.append(literal_rows(spark, done.fields, [(day.isoformat(),)]))
+    return days
 
+
+def _reforecast(
+    history: DataFrame, as_of: dt.date, output: str, settings: ForecastSettings
+) -> None:
+    """Refit on history up to ``as_of`` and replace the forecast days after it.
+
+    Earlier days keep the last forecast made for them. Each day's models and profiles are kept too.
+    """
     tomorrow = as_of + dt.timedelta(days=1)
     known = history.where(F.col("datetime") < F.lit(tomorrow).cast("timestamp_ntz"))
     learned = f"{output}/learned/{as_of}"
     modelling.learn(known, ["obs_id"], learned)
-    vehicles = modelling.draw_forecast(spark, learned, replace(settings, start=tomorrow))
-    stamped = vehicles.withColumn("as_of", F.lit(as_of))
+    ahead = modelling.draw_forecast(known.sparkSession, learned, replace(settings, start=tomorrow))
+    stamped = ahead.withColumn("as_of", F.lit(as_of))
     write_forecasts(stamped, modelling.forecast_folder(output), _FIELDS)
-    done.append(literal_rows(spark, done.fields, [(as_of.isoformat(),)]))
-    return True
 
 
 def read_rolling_forecast(spark: SparkSession, output: str) -> DataFrame:

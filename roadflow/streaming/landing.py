@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from roadflow.operators.deliveries import in_arrival_order
+from roadflow.runtime import task_count
 from roadflow.schemas import TABLES, ddl
 from roadflow.sources.daily_csv import restore_daily_files
 
@@ -23,11 +24,34 @@ DAILY_FILES = "observation_lines"
 # Feeds come in order of arrival, give or take this many minutes between the gateway's files.
 DISORDER_MINUTES = 10
 
+_REPLAYED_ROWS_PER_PARTITION = 25_000
 
-def read_landing(spark: SparkSession, landing: str, source: str) -> DataFrame:
-    """The files that land in ``<landing>/<source>``, as a stream with a declared schema."""
+
+def stream_session(spark: SparkSession, partitions: int) -> SparkSession:
+    """A session like ``spark`` whose streams keep their state in this many partitions.
+
+    Every micro-batch commits every partition, and nothing merges small ones as in a batch query.
+    The number that suits large batch shuffles is therefore far too high for most streams.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    return session
+
+
+def read_landing(
+    spark: SparkSession, landing: str, source: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The files that land in ``<landing>/<source>``, as a stream with a declared schema.
+
+    ``files_per_batch`` works off a backlog in bounded steps, oldest files first.
+    """
     # By default Spark ignores a file whose timestamp is a week older than the newest one's.
     files = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    if files_per_batch:
+        files = files.option("maxFilesPerTrigger", files_per_batch)
     if source == DAILY_FILES:
         return files.schema("line_text string").text(f"{landing}/{source}")
     return files.schema(ddl(TABLES[source])).parquet(f"{landing}/{source}")
@@ -57,13 +81,13 @@ def replay(
     The rows land under ``<output>/landing`` in ``deliveries`` parts. The job stops after each part
     and resumes from its checkpoint for the next.
     """
-    landing = f"{output}/landing"
+    spark, landing = next(iter(archives.values())).sparkSession, f"{output}/landing"
+    wanted = sum(rows.count() for rows in archives.values()) // _REPLAYED_ROWS_PER_PARTITION
+    session = stream_session(spark, min(max(wanted, 2), task_count(spark)))
     for parts in zip(*[_cut(rows, source, deliveries) for source, rows in archives.items()]):
-        streams = []
         for source, rows in zip(archives, parts):
             deliver(rows, landing, source)
-            streams.append(read_landing(rows.sparkSession, landing, source))
-        catch_up(job(*streams, output))
+        catch_up(job(*[read_landing(session, landing, source) for source in archives], output))
 
 
 def _cut(rows: DataFrame, source: str, deliveries: int) -> list[DataFrame]:

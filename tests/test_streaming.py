@@ -4,10 +4,13 @@ import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from roadflow import cli
+from roadflow.operators.deliveries import in_arrival_order
 from roadflow.queries.inputs import FEED_SQL
-from roadflow.queries.live import stream_regime_tracking
+from roadflow.queries.live import STREAM_ACCIDENT_RISK_SQL, stream_regime_tracking
+from roadflow.sources.tables import read_table
 from roadflow.streaming import feed, incidents, regimes, sinks
-from roadflow.streaming.landing import catch_up, deliver, read_landing
+from roadflow.streaming.landing import catch_up, deliver, read_landing, stream_session
 from tests.builders import at, incident, reading, table
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
@@ -46,6 +49,23 @@ def crash_after_writing(monkeypatch):
     return lambda: monkeypatch.setattr(sinks, "for_each_batch", sabotaged)
 
 
+def test_a_stream_session_differs_only_in_its_partitions(spark, configure):
+    configure("spark.sql.session.timeZone", "Asia/Kathmandu")
+    session = stream_session(spark, partitions=3)
+    assert session.conf.get("spark.sql.session.timeZone") == "Asia/Kathmandu"
+    assert session.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert spark.conf.get("spark.sql.shuffle.partitions") != "3"
+
+
+def test_a_backlog_read_file_by_file_gives_the_same_result(spark, awkward_dir, tmp_path, output):
+    for rows in in_arrival_order(read_table(spark, awkward_dir, "sensor_feed"), "received_at", 6):
+        deliver(rows, str(tmp_path), "sensor_feed")
+    options = ["--once", "--files", "1", "--partitions", "2"]
+    cli.main(["stream", "accident-risk", "--input", str(tmp_path), "--output", output, *options])
+    risk = feed.read_accident_risk(spark, output)
+    assert_matches_sql(risk, STREAM_ACCIDENT_RISK_SQL, awkward_dir)
+
+
 def test_ingest_takes_rows_once_however_late_and_through_a_crash(
     spark, run, output, crash_after_writing
 ):

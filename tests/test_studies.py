@@ -104,20 +104,27 @@ def test_modelling_writes_result_sets_that_add_up(spark, tiny_dir, tmp_path):
 def test_each_arrival_replaces_only_the_days_still_ahead(spark, tiny_dir, tmp_path, monkeypatch):
     history, output = inputs.history(spark, tiny_dir), str(tmp_path)
     first, second, third, fourth = (dt.date(2024, 6, day) for day in (20, 21, 22, 23))
-    assert rolling.reforecast(history, first, output, TWO_DAYS)
+
+    def arrived_through(day):
+        return history.where(f"date(datetime) <= '{day}'")
+
+    def catch_up(day):
+        return rolling.reforecast_new_days(arrived_through(day), output, first, TWO_DAYS)
+
+    assert catch_up(first) == [first]
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(rolling, "write_forecasts", fail)
-        rolling.reforecast(history, second, output, TWO_DAYS)
-    assert rolling.reforecast(history, second, output, TWO_DAYS)
+        catch_up(second)
+    assert catch_up(second) == [second]
 
     written = data_files(tmp_path)
-    assert not any(rolling.reforecast(history, day, output, TWO_DAYS) for day in (first, second))
+    assert catch_up(second) == []
     assert data_files(tmp_path) == written
     standing = rolling.read_rolling_forecast(spark, output).select("day", "as_of").distinct()
     assert sorted(rows_of(standing)) == [(second, first), (third, second), (fourth, second)]
 
     model = load_speed_model(spark, f"{output}/learned/{first}/models")
-    known = train_test_split(history.where(f"date(datetime) <= '{first}'"), ["obs_id"])
+    known = train_test_split(arrived_through(first), ["obs_id"])
     trained_on = model.primary.train_rows + model.secondary.train_rows
     assert trained_on == known.where("split = 'train'").count()
 
