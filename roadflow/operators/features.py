@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadflow.functions import clock, draws
 from roadflow.functions.measures import fixed_regime, fourth_root, is_measure
 from roadflow.operators.intervals import INTERVAL, with_slot
-from roadflow.operators.joins import lookup
+from roadflow.operators.joins import salted_lookup
 
 SPLIT_SEED = 68
 TEST_SHARE = 0.1
@@ -34,9 +34,10 @@ def interval_volume(df: DataFrame, by: Sequence[str] = ("sensor_id",)) -> DataFr
     return df.groupBy(*by, "datetime").agg(F.count("*").alias("volume"))
 
 
-def attach_interval_volume(df: DataFrame) -> DataFrame:
-    """Add to each vehicle the ``volume`` of its sensor's interval."""
-    return lookup(df, interval_volume(df), INTERVAL)
+def attach_interval_volume(df: DataFrame, traffic: DataFrame | None = None) -> DataFrame:
+    """Add to each vehicle its interval's ``volume``, counted in ``traffic`` or else in ``df``."""
+    volumes = interval_volume(df if traffic is None else traffic)
+    return salted_lookup(df, volumes, INTERVAL, "volume")
 
 
 def with_time_features(df: DataFrame) -> DataFrame:

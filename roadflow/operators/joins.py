@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.runtime import checkpoint
+from roadflow.runtime import checkpoint, task_count
 
 MAX_BROADCAST_BYTES = 128 * 1024**2
 
+ROWS_PER_SALT = 50_000
+MAX_SALTED_KEYS = 10_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``table`` to ``rows`` on ``keys`` in a way that survives a hot key.
@@ -23,6 +26,27 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
+    """An inner ``lookup`` for a table whose column ``count`` tells how many rows have each key.
+
+    Hot keys are then known beforehand. Their table rows are repeated, and their rows pick one of
+    the copies by input partition, which is the same when a task is retried. Only a bounded list of
+    the hottest keys is broadcast; the rows of all others meet the first copy.
+    """
+    wanted = F.ceil(F.col(count) / ROWS_PER_SALT)
+    copies = F.least(wanted, F.lit(task_count(rows.sparkSession))).cast("int")
+    hottest = (
+        table.where(F.col(count) > ROWS_PER_SALT)
+        .orderBy(F.desc(count), *keys)
+        .limit(MAX_SALTED_KEYS)
+        .select(*keys, copies.alias("_copies"))
+    )
+    salt = F.coalesce(F.spark_partition_id() % F.col("_copies"), F.lit(0))
+    salted = lookup(rows, F.broadcast(hottest), keys, "left").withColumn("_salt", salt)
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+    return lookup(salted, repeated, [*keys, "_salt"]).drop("_copies", "_salt")
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Compute ``table`` now, measure it, and mark it for broadcast only if it is small.
 

@@ -57,10 +57,10 @@ def running_totals(
 def with_key_block(df: DataFrame, key: str, name: str) -> DataFrame:
     """Add a block number that rises with the unique numeric ``key``.
 
-    Blocks hold about equally many rows and there are two per task, so any group that is split by
+    Blocks hold about equally many rows and there are four per task, so any group that is split by
     block is small enough for one task. The cuts are fixed in the plan.
     """
-    blocks = 2 * task_count(df.sparkSession)
+    blocks = 4 * task_count(df.sparkSession)
     quantiles = [block / blocks for block in range(1, blocks)]
     cuts = sorted(set(df.approxQuantile(key, quantiles, 0.25 / blocks))) or [0.0]
     splits = [float("-inf"), *cuts, float("inf")]

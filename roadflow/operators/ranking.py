@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadflow.operators.joins import broadcast_if_small, lookup
+from roadflow.operators.joins import broadcast_if_small, lookup, salted_lookup
 from roadflow.operators.ordering import running_totals, sum_before
 from roadflow.runtime import task_count
 
@@ -25,8 +25,8 @@ def value_ranks(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
 def value_percent_rank(df: DataFrame, value: str) -> DataFrame:
     """Add ``rank``: the share of all other rows that have a smaller ``value``."""
     share = F.try_divide("rows_before", F.col("rows_total") - 1)
-    ranks = value_ranks(df, value).select(value, F.coalesce(share, F.lit(0.0)).alias("rank"))
-    return lookup(df, ranks, [value])
+    ranks = value_ranks(df, value).withColumn("rank", F.coalesce(share, F.lit(0.0)))
+    return salted_lookup(df, ranks, [value], "rows").select(*df.columns, "rank")
 
 
 def reaches_share(rows_below: Column, share: Fraction) -> Column:

@@ -8,6 +8,8 @@ SETTINGS = {
     # Joins rely on adaptive execution to split hot keys and to broadcast sides that prove small.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 partitions Spark records only average block sizes, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Lets adaptive execution size the partitions of cached tables too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Has Spark drop a checkpoint once nothing uses it.

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from roadflow import runtime
 from roadflow.operators import joins, policies
-from roadflow.operators.features import attach_interval_volume
+from roadflow.operators.features import attach_interval_volume, interval_volume
 from roadflow.operators.forecasting import expand_vehicles
+from roadflow.operators.intervals import INTERVAL
 from roadflow.operators.ordering import with_key_block
 from roadflow.queries import (
     evaluation,
@@ -39,20 +40,36 @@ def rows_per_task(df: DataFrame) -> list[int]:
     return [rows for _, rows in rows_of(df.groupBy(F.spark_partition_id()).count())]
 
 
-def test_a_hot_interval_is_split_in_the_volume_join(spark, configure):
+@pytest.fixture
+def one_hot_interval(spark, configure) -> DataFrame:
+    """60,000 vehicles, a third of them in one interval, in a session that broadcasts nothing."""
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     configure("spark.sql.shuffle.partitions", 24)
-    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
-    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
     sensor = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000 + 1)
-    vehicles = spark.range(60_000, numPartitions=8).withColumns(
+    return spark.range(60_000, numPartitions=12).withColumns(
         {"sensor_id": sensor, "datetime": F.timestamp_seconds(sensor).cast("timestamp_ntz")}
     )
-    totals = attach_interval_volume(vehicles).groupBy("sensor_id").agg(F.max("volume"), F.max("id"))
+
+
+def test_adaptive_execution_can_split_the_hot_key_of_a_lookup(one_hot_interval, configure):
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    joined = joins.lookup(one_hot_interval, interval_volume(one_hot_interval), INTERVAL)
+    totals = joined.groupBy(*INTERVAL).agg(F.max("volume"), F.max("id")).drop("datetime")
     assert "skew=true" in executed_plan(totals)
     assert min(rows_of(totals)) == (0, 20_000, 59_997)
 
 
+def test_the_volume_join_salts_a_hot_interval(one_hot_interval, monkeypatch):
+    # Every interval counts as hot here, and only three fit in the broadcast list.
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    monkeypatch.setattr(joins, "MAX_SALTED_KEYS", 3)
+    joined = runtime.checkpoint(attach_interval_volume(one_hot_interval))
+    assert max(rows_per_task(joined)) < 10_000
+    assert dict(rows_of(joined.groupBy("volume").count())) == {20_000: 20_000, 40: 40_000}
+
+
 @pytest.mark.parametrize("key", ["id", "xxhash64(id)", "id + id % 2 * 1000000000000"])
 def test_key_blocks_are_balanced_however_keys_are_spread(spark, key):
     blocks = with_key_block(spark.range(40_000).selectExpr(f"{key} AS key"), "key", "block")
