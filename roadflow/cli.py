@@ -67,6 +67,11 @@ def _explore(spark: SparkSession, args: Namespace) -> None:
     explore.explore_history(*_raw_store(spark, args), args.output).show()
 
 
+def _prepare(spark: SparkSession, args: Namespace) -> None:
+    """Export all raw tables as daily CSV files and quarantine the passages left out."""
+    prepare.prepare_daily_files(*_raw_store(spark, args), args.output)
+
+
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Export the raw tables' days that are not yet complete as daily CSV files."""
     days = prepare.export_missing_days(*_raw_store(spark, args), args.output, args.through)
@@ -128,6 +133,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 _COMMANDS = {
     "study": (_study, _FORECAST_OPTIONS),
     "explore": (_explore, []),
+    "prepare": (_prepare, []),
     "export": (_export, ["--through"]),
     "extract": (_extract, ["--sensor"]),
     "model": (_model, _FORECAST_OPTIONS),

@@ -5,24 +5,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions.measures import is_accident, is_speeder, speed_and_time_statistics
 from roadflow.operators.intervals import with_slot
 from roadflow.operators.joins import broadcast_if_small, lookup
+from roadflow.schemas import RESULTS
 
 BY_SENSOR = ("sensor_id",)
 BY_SCENARIO = ("sensor_id", "scenario")
 
 
+def _regime_statistics() -> list[Column]:
+    speeders = F.count_if(is_speeder()).alias("speeders_count")
+    return [F.count("*").alias("count"), speeders, *speed_and_time_statistics()]
+
+
 def cluster_summary(df: DataFrame, by: Sequence[str] = BY_SENSOR) -> DataFrame:
     """Size, speeders and speed and time statistics of each regime."""
-    return df.groupBy(*by, "cluster_num").agg(
-        F.count("*").alias("count"),
-        F.count_if(is_speeder()).alias("speeders_count"),
-        *speed_and_time_statistics(),
-    )
+    return df.groupBy(*by, "cluster_num").agg(*_regime_statistics())
 
 
 def time_of_day_summary(df: DataFrame, encoding: str, by: Sequence[str] = BY_SENSOR) -> DataFrame:
@@ -86,6 +88,31 @@ def volume_distribution(intervals: DataFrame, by: Sequence[str] = BY_SENSOR) ->
     )
 
 
+def scenario_totals(forecast: DataFrame) -> DataFrame:
+    """Each sensor's scenario by regime, by slot and regime, and by interval, in a single pass."""
+    levels = [["cluster_num"], ["interval_index", "cluster_num"], ["datetime"]]
+    keys = [*BY_SCENARIO, "interval_index", "cluster_num", "datetime"]
+    grouped = with_slot(forecast).groupingSets([[*BY_SCENARIO, *level] for level in levels], *keys)
+    return grouped.agg(*_regime_statistics())
+
+
+def scenario_datasets(totals: DataFrame) -> dict[str, DataFrame]:
+    """The four aggregate datasets of a result set, from the ``scenario_totals`` of usable rows."""
+    has_slot, has_time = F.col("interval_index").isNotNull(), F.col("datetime").isNotNull()
+    datasets = {
+        "cluster_summary": totals.where(~has_slot & ~has_time),
+        "time_distribution": totals.where(has_slot),
+        "cluster_frequencies": totals.where(has_slot).withColumnRenamed("count", "frequency"),
+        "volume_distribution": volume_distribution(
+            totals.where(has_time).withColumnRenamed("count", "volume"), BY_SCENARIO
+        ),
+    }
+    return {
+        name: rows.select(*BY_SCENARIO, *[key for key in RESULTS[name] if key in rows.columns])
+        for name, rows in datasets.items()
+    }
+
+
 def order_clusters(df: DataFrame, by: Sequence[str] = BY_SENSOR) -> DataFrame:
     """Renumber each group's regimes from 0 by rising mean speed; ties keep their old order.
 

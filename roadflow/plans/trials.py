@@ -1,16 +1,15 @@
 """Forecasts that inform a decision and are not published: a backtest and a policy shortlist."""
 
-import datetime as dt
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadflow.functions.clock import day_of
+from roadflow.functions.clock import slot_start
 from roadflow.models.training import train_models
 from roadflow.operators import comparison
-from roadflow.operators.forecasting import ForecastSettings, forecast_scenarios
+from roadflow.operators.forecasting import ForecastSettings, forecast_scenarios, forecast_vehicles
 from roadflow.operators.intervals import SENSOR_DAY, with_day
 from roadflow.operators.joins import broadcast_if_small, lookup
 from roadflow.operators.policies import CONTROL, DO_NOTHING, Policy, fastest_policies
@@ -18,26 +17,28 @@ from roadflow.operators.profiles import slot_profiles
 
 
 def backtest_forecast(
-    history: DataFrame, key: Sequence[str], days: int = 7, seed: int = 1
+    history: DataFrame, key: Sequence[str], test_share: float = 0.25, seed: int = 1
 ) -> DataFrame:
-    """Learn from all but the last ``days`` days, forecast those, and compare with what happened.
+    """Hold out the last of each road's days, forecast them, and compare with what happened.
 
-    Only sensor-days that were observed are compared, so a counter that was taken away does not
-    count against the forecast. The result is that of ``control_versus_history``.
+    Each road has its own cut because counters come and go; one with a single day is not tested.
+    The result is that of ``control_versus_history``.
     """
-    last_day = history.agg(F.max(day_of("datetime"))).first()[0]
-    if last_day is None:
-        raise ValueError("There is no history to test a forecast on.")
-    settings = ForecastSettings(last_day - dt.timedelta(days=days - 1), days, (DO_NOTHING,), seed)
-    unseen = F.col("datetime") >= F.lit(settings.start).cast("timestamp_ntz")
-    earlier, actual = history.where(~unseen), history.where(unseen)
+    dated = with_day(history)
+    lateness = F.percent_rank().over(Window.partitionBy("sensor_id").orderBy("day"))
+    days = dated.select(*SENSOR_DAY).distinct().withColumn("unseen", lateness > 1 - test_share)
+    test_days = broadcast_if_small(days.where("unseen").select(*SENSOR_DAY))
+    earlier = lookup(dated, test_days, SENSOR_DAY, "left_anti")
+    actual = lookup(dated, test_days, SENSOR_DAY, "left_semi")
 
     models = train_models(earlier, key)
-    profiles = slot_profiles(models.regimes.label(earlier))
-    forecast = with_day(forecast_scenarios(profiles, models.speed, models.risk, settings))
-    observed_days = broadcast_if_small(with_day(actual).select(*SENSOR_DAY).distinct())
-    comparable = lookup(forecast, observed_days, SENSOR_DAY, "left_semi")
-    return comparison.control_versus_history(actual, comparable)
+    calendar = (
+        slot_profiles(models.regimes.label(earlier))
+        .join(test_days, "sensor_id")
+        .withColumn("datetime", slot_start("day", "interval_index"))
+    )
+    forecast = forecast_vehicles(calendar, models.speed, models.risk, [DO_NOTHING], seed)
+    return comparison.control_versus_history(actual, forecast)
 
 
 def forecast_shortlist(

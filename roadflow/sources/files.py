@@ -15,8 +15,17 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_report(df: DataFrame, path: str) -> None:
-    """Write a report or a quarantine as Parquet, in place of the previous one."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a report or a quarantine as Parquet, in place of the previous one.
+
+    Rebalancing keeps a few rows out of a large scan from becoming one tiny file per task.
+    """
+    df.hint("rebalance").write.parquet(path, mode="overwrite")
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet and read it back, for rows that are parsed once and read often."""
+    df.write.parquet(path, mode="overwrite")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_document(spark: SparkSession, path: str, document: Any) -> None:

@@ -32,7 +32,7 @@ def history(spark):
 
 
 def test_a_backtest_passes_a_steady_road_and_exposes_a_changed_one(history):
-    steady, jammed = sorted(trials.backtest_forecast(history, ["obs_id"], days=2).collect())
+    steady, jammed = sorted(trials.backtest_forecast(history, ["obs_id"], 0.12).collect())
     assert steady.control_vehicles == steady.history_vehicles == 300
     assert steady.control_mean_time == pytest.approx(steady.history_mean_time, rel=0.1)
     assert steady.max_gap < 0.15
