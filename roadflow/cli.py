@@ -104,7 +104,7 @@ def _score(spark: SparkSession, args: Namespace) -> None:
 
 
 def _evaluate(spark: SparkSession, args: Namespace) -> None:
-    """Compare history and policies in a folder of delivered result files."""
+    """Compare history and policies in a folder of result files."""
     evaluate.evaluate_studies(read_result_lines(spark, args.input), args.output).show()
 
 

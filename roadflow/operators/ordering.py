@@ -38,6 +38,7 @@ def running_totals(
     group = Window.partitionBy(*by)
     inside_piece = Window.partitionBy(*piece).orderBy(order_by)
 
+    # A group has at most one row per shuffle partition here.
     offsets = (
         pieces.groupBy(*piece)
         .agg(*[F.sum(name).alias(name) for name in counts])

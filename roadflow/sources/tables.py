@@ -35,9 +35,7 @@ class StoredTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows."""
-        if exists(spark, self.path):
-            return spark.read.schema(ddl(self.fields)).parquet(self.path).select(*self.fields)
-        return literal_rows(spark, self.fields, [])
+        return self._read_folders(spark, [self.path])
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
@@ -47,6 +45,13 @@ class StoredTable:
         """Make ``rows`` the whole table, whatever overwrite mode the session prefers."""
         self._overwrite(rows, "static")
 
+    def _read_folders(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+        present = [folder for folder in folders if exists(spark, folder)]
+        if not present:
+            return literal_rows(spark, self.fields, [])
+        reader = spark.read.schema(ddl(self.fields)).option("basePath", self.path)
+        return reader.parquet(*present).select(*self.fields)
+
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
         self._writer(rows).option("partitionOverwriteMode", mode).parquet(self.path, "overwrite")
 
@@ -58,8 +63,8 @@ class DayTable(StoredTable):
     """A stored table with one folder per ``day``."""
 
     def read_days(self, spark: SparkSession, days: list[dt.date]) -> DataFrame:
-        """The rows of these days; no other day's files are opened."""
-        return self.read(spark).where(F.col("day").isin([day.isoformat() for day in days]))
+        """The rows of these days. No other day's folder is even listed."""
+        return self._read_folders(spark, [f"{self.path}/day={day}" for day in days])
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace the days that ``rows`` hold and leave all others alone.

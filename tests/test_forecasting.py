@@ -134,8 +134,8 @@ def test_volumes_cover_july_and_carry_historys_moments(spark, awkward_dir):
     assert (steady.volume == steady["mean"]).all() and rows.volume.min() == 0
 
 
-def test_regimes_are_drawn_from_the_slots_shares(spark, small_dir):
-    rows = to_pandas(queries.draw_regimes(spark, small_dir))
+def test_regimes_are_drawn_from_the_slots_shares(spark, data_dir):
+    rows = to_pandas(queries.draw_regimes(spark, data_dir))
     for regime in range(3):
         is_regime = rows.cluster_num == regime
         chance = is_regime.groupby([rows.sensor_id, rows.interval_index]).transform("mean")
@@ -177,9 +177,7 @@ def test_congested_times_are_doubly_exponential_with_one_draw_per_vehicle(spark,
     assert_standard_normal(z[defined.scenario == CONTROL])
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
-def test_vehicle_types_follow_the_planned_mix_in_every_scenario(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_vehicle_types_follow_the_planned_mix_in_every_scenario(spark, data_dir):
     typed = to_pandas(queries.draw_vehicle_types(spark, data_dir))
     stored = to_pandas(read_table(spark, data_dir, "forecast_rows"))[["scenario", *VEHICLE]]
     assert len(typed) == len(stored.dropna().drop_duplicates())

@@ -72,17 +72,17 @@ def assert_near_quantile(value: float, values, quantile: float, error: float) ->
     assert (values <= value).sum() >= (quantile - error) * len(values) - 1
 
 
-def test_approximate_thresholds_are_close_in_rank(spark, small_dir):
-    history = inputs.history(spark, small_dir).select("sensor_id", "travel_time").toPandas()
+def test_approximate_thresholds_are_close_in_rank(spark, data_dir):
+    history = inputs.history(spark, data_dir).select("sensor_id", "travel_time").toPandas()
     times = {**dict(list(history.groupby("sensor_id").travel_time)), None: history.travel_time}
-    found = rows_of(approx_rank_threshold(spark, small_dir))
+    found = rows_of(approx_rank_threshold(spark, data_dir))
     assert {(sensor, n) for sensor, n, _ in found} == {(s, len(t)) for s, t in times.items()}
     for sensor, _, threshold in found:
         assert_near_quantile(threshold, times[sensor], 0.2, 0.001)
 
 
-def test_speed_percentiles_are_close_in_rank(spark, small_dir):
-    vehicles = inputs.vehicles(spark, small_dir)
+def test_speed_percentiles_are_close_in_rank(spark, data_dir):
+    vehicles = inputs.vehicles(spark, data_dir)
     rows = vehicles.select("sensor_id", F.hour("datetime").alias("hour"), "velocity").toPandas()
     speeds = dict(list(rows.groupby(["sensor_id", "hour"]).velocity))
     found = rows_of(speed_percentiles(vehicles))

@@ -13,7 +13,7 @@ from roadflow.queries import inputs
 from roadflow.queries import risk as queries
 from roadflow.sources.model_store import load_regime_model, load_risk_model
 from roadflow.sources.tables import read_table
-from tests.builders import observation, table, write_tables
+from tests.builders import frame, observation, table, write_tables
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -42,9 +42,7 @@ def labelled(spark, data_dir: str) -> pd.DataFrame:
     return risk.with_known_outcome(inputs.history(spark, data_dir)).toArrow().to_pandas()
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
-def test_the_fit_reaches_the_penalized_optimum(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_the_fit_reaches_the_penalized_optimum(spark, data_dir):
     rows = labelled(spark, data_dir)
     terms, coefficients, train_rows = zip(*rows_of(queries.fit_accident_model(spark, data_dir)))
     assert terms == ("intercept", *risk.FEATURES) and set(train_rows) == {len(rows)}
@@ -77,9 +75,7 @@ def test_history_without_accidents_has_no_terms_and_predicts_none(spark, tmp_pat
     assert set(rows_of(scored.select("accident_probability"))) == {(0.0,)}
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
-def test_cross_validation_equals_exact_fits_on_the_other_days(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_cross_validation_equals_exact_fits_on_the_other_days(spark, data_dir):
     rows = labelled(spark, data_dir)
     folds = rows.datetime.dt.day % 5
     expected = [
@@ -124,8 +120,15 @@ def test_the_fitted_model_is_calibrated_on_held_out_rows(spark, small_dir):
     assert bands.z_score.abs().max() < 4
 
 
-def test_drawn_accidents_follow_their_probabilities(spark, small_dir):
-    drawn = queries.draw_accidents(spark, small_dir).toPandas()
+def test_calibration_measures_the_gap_in_standard_deviations(spark):
+    rows = [(30.0, 0.5, 1), (1.0, 0.5, 1), (29.0, 0.5, 1), (2.0, 0.5, 0), (75.01, 0.0, 1)]
+    scored = frame(spark, "velocity double, accident_probability double, accident int", rows)
+    expected = [(1, 4, 3, 2.0, 1.0), (6, 1, 1, 0.0, None)]
+    assert sorted(rows_of(scores.calibration_by_speed(scored))) == expected
+
+
+def test_drawn_accidents_follow_their_probabilities(spark, data_dir):
+    drawn = queries.draw_accidents(spark, data_dir).toPandas()
     for key in (drawn.sensor_id, (drawn.accident_probability * 10).astype(int)):
         for _, rows in drawn.groupby(key):
             chance = rows.accident_probability

@@ -18,9 +18,7 @@ from tests.builders import observation, table
 from tests.compare import rows_of
 
 
-@pytest.mark.parametrize("tables", ["tiny_dir", "awkward_dir"])
-def test_the_primary_model_is_the_least_squares_solution(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_the_primary_model_is_the_least_squares_solution(spark, data_dir):
     rows = observation_features(inputs.history(spark, data_dir)).toArrow().to_pandas()
     below = rows.travel_time.rank(method="min") - 1
     slower = rows[rows.travel_time > rows.travel_time[5 * below >= len(rows) - 1].min()]
@@ -47,8 +45,8 @@ def test_a_segment_without_rows_borrows_the_other_line(spark):
     assert model.threshold == 5.0 and model.primary == model.secondary
 
 
-def test_the_split_is_a_tenth_and_never_moves_a_row(spark, small_dir):
-    history = inputs.history(spark, small_dir)
+def test_the_split_is_a_tenth_and_never_moves_a_row(spark, data_dir):
+    history = inputs.history(spark, data_dir)
     split = train_test_split(history, ["obs_id"]).select("obs_id", "sensor_id", "split").toPandas()
     for _, rows in [(None, split), *split.groupby("sensor_id")]:
         assert abs((rows.split == "test").sum() - len(rows) / 10) <= 1.5 * len(rows) ** 0.5 + 3

@@ -1,6 +1,7 @@
 """The end-to-end jobs: their outputs add up, and they resume after a stop."""
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 
@@ -9,12 +10,13 @@ from roadflow.operators.features import train_test_split
 from roadflow.operators.forecasting import ForecastSettings
 from roadflow.operators.policies import STANDARD_POLICIES
 from roadflow.plans import modelling, rolling, study
+from roadflow.plans.evaluate import evaluate_studies
 from roadflow.plans.history import history_results
-from roadflow.queries import inputs
+from roadflow.queries import inputs, studies
 from roadflow.queries.inputs import CSV_LINES_SQL, LISTED_SQL, USABLE_SQL, VEHICLES_SQL
 from roadflow.sources.forecast_csv import read_forecasts
 from roadflow.sources.model_store import load_speed_model
-from roadflow.sources.result_sets import read_results
+from roadflow.sources.result_sets import read_result_lines, read_results
 from tests.builders import data_files
 from tests.compare import assert_matches_sql, assert_same_rows, connect, rows_of
 
@@ -100,6 +102,38 @@ def test_modelling_writes_result_sets_that_add_up(spark, tiny_dir, tmp_path):
     crashes = vehicles.where("accident = 1").count()
     assert read_results(spark, results, "accidents_details").count() == crashes
 
+    kpis = evaluate_studies(read_result_lines(spark, f"{output}/results"), f"{output}/evaluation")
+    everything = Counter()
+    for _, scenario, count in observed + drawn:
+        everything[scenario] += count
+    assert dict(rows_of(kpis.select("scenario", "vehicles"))) == everything
+
+
+def test_july_from_messy_files_keeps_history_and_applies_each_policy(spark, awkward_dir):
+    regimes = studies.model_and_forecast(spark, awkward_dir).toPandas()
+    history = regimes[regimes.scenario == "original"].sort_values("cluster_num")
+    kept = f"WITH {CSV_LINES_SQL} SELECT count(*), sum(velocity) FROM lines WHERE {USABLE_SQL}"
+    found = history["count"].sum(), history["count"] @ history.mean_vel
+    assert found == pytest.approx(connect(awkward_dir).sql(kept).fetchall()[0])
+    assert history.mean_vel.is_monotonic_increasing
+
+    times = regimes.pivot(index="cluster_num", columns="scenario", values="mean_time")
+    ratios = times.div(times.no_solution, axis="index")
+    assert list(ratios.plus_5_speed_limit) == pytest.approx([1, 0.91, 0.91], rel=1e-3)
+    assert list(ratios.minus_5_speed_limit) == pytest.approx([1, 1.09, 1.09], rel=1e-3)
+    assert list(ratios.extra_lane)[1:] == pytest.approx([0.75, 1], rel=1e-3)
+
+
+def test_a_forecast_survives_its_files_exactly(spark, awkward_dir, tmp_path):
+    output = str(tmp_path)
+    modelling.learn(inputs.history(spark, awkward_dir), ["obs_id"], output)
+    modelling.forecast(spark, output, ForecastSettings(days=2, seed=9))
+    for day in (1, 2):
+        modelling.forecast(spark, output, ForecastSettings(start=dt.date(2024, 7, day), days=1))
+    written = read_forecasts(spark, modelling.forecast_folder(output)).drop("day")
+    drawn = rows_of(modelling.draw_forecast(spark, output, TWO_DAYS))
+    assert drawn and sorted(rows_of(written)) == sorted(drawn)
+
 
 def test_each_arrival_replaces_only_the_days_still_ahead(spark, tiny_dir, tmp_path, monkeypatch):
     history, output = inputs.history(spark, tiny_dir), str(tmp_path)
