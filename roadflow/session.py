@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Has Spark drop a checkpoint once nothing uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM would interpret a longer generated method, which is far slower than unfused code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A study compiles several hundred classes, many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression costs milliseconds each.

@@ -123,6 +123,15 @@ def test_plans_use_equi_joins_and_compilable_code(spark, tiny_dir, query):
     assert 0 < max(sizes) < JIT_LIMIT_BYTES
 
 
+@pytest.mark.parametrize("query", [speed.travel_time_percent_rank, forecasting.draw_regimes])
+def test_rows_are_the_same_after_shuffle_output_is_lost(spark, tiny_dir, many_partitions, query):
+    result = query(spark, tiny_dir)
+    before = sorted(result.collect())
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(result.collect()) == before
+
+
 def test_filters_and_columns_reach_the_scan(spark, tiny_dir, configure):
     configure("spark.sql.maxMetadataStringLength", 1_000)
     plan = executed_plan(exploration.speeding_by_slot(spark, tiny_dir))
