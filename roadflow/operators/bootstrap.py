@@ -14,6 +14,7 @@ from roadflow.runtime import checkpoint, runs_in_tasks, task_count
 RESAMPLES = 1_000
 UNITS_PER_STRATUM = 4_000
 
+_FEW_UNITS = 64
 _TOTALS = ["vehicles", "accidents", "speeders", "minutes"]
 
 
@@ -84,10 +85,11 @@ def _resample(units: pd.DataFrame, resamples: int) -> pd.DataFrame:
     totals = units[_TOTALS].to_numpy(dtype=float)
     size = len(totals)
     generator = np.random.default_rng(abs(int(units["lot"].iloc[0])))
-    times_drawn = [np.ones(size)] + [
-        np.bincount(generator.integers(size, size=size), minlength=size) for _ in range(resamples)
-    ]
-    return pd.DataFrame(np.array(times_drawn) @ totals, columns=_TOTALS).assign(
+    # With very few units, rare resamples decide the spread, and it takes more to meet them.
+    resamples *= max(1, _FEW_UNITS // int(units["units"].iloc[0]))
+    times_drawn = generator.multinomial(size, np.full(size, 1 / size), resamples)
+    resampled = np.vstack([totals.sum(axis=0), times_drawn @ totals])
+    return pd.DataFrame(resampled, columns=_TOTALS).assign(
         scenario=units["scenario"].iloc[0],
         units=units["units"].iloc[0],
         resample=np.arange(resamples + 1),

@@ -1,8 +1,5 @@
 """Jobs on the live feed of vehicle readings."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,11 +9,12 @@ from roadflow.functions.measures import is_measure, traffic_counts
 from roadflow.models.risk import PRESET_RISK_MODEL, RiskModel, score_accident_risk
 from roadflow.operators import readings
 from roadflow.operators.intervals import INTERVAL, SLOT, with_slot
-from roadflow.runtime import concurrently, runs_in_tasks
+from roadflow.runtime import concurrently
 from roadflow.schemas import TABLES, VEHICLE
 from roadflow.sources.tables import DayTable
 from roadflow.streaming import sinks
 from roadflow.streaming.landing import DISORDER_MINUTES
+from roadflow.streaming.repeats import thin_repeats
 
 # How far behind the newest on-time event another on-time event can still be.
 WATERMARK_DELAY = f"{readings.ON_TIME_MINUTES + DISORDER_MINUTES} minutes"
@@ -98,21 +96,13 @@ def live_readings(feed: DataFrame) -> DataFrame:
     on_time = readings.arrived_on_time("passed_at", "received_at")
     kept = feed.where(on_time & is_measure("velocity")).drop("vehicle_type")
     return (
-        kept.mapInArrow(_drop_nearby_copies, kept.schema)
+        thin_repeats(kept)
         .withColumn("passed_instant", clock.as_instant("passed_at"))
         .withWatermark("passed_instant", WATERMARK_DELAY)
         .dropDuplicates([*_VERSION, "passed_instant"])
     )
 
 
-@runs_in_tasks
-def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Thin out a flood of repeats, which streaming de-duplication would send whole to one task."""
-    for batch in batches:
-        rows = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-        yield from rows.aggregate([]).to_batches()
-
-
 def _quarter_hour_counts(feed: DataFrame) -> DataFrame:
     return (
         live_readings(feed)

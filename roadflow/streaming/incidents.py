@@ -17,6 +17,7 @@ from roadflow.runtime import runs_in_tasks
 from roadflow.streaming import sinks
 from roadflow.streaming.feed import WATERMARK_DELAY, live_readings
 from roadflow.streaming.landing import DISORDER_MINUTES
+from roadflow.streaming.repeats import thin_repeats
 
 # Stateful joins get no help with skew, so a crowded interval is spread over this many keys.
 JOIN_SALTS = 8
@@ -54,8 +55,10 @@ def alert_primary_incidents(reports: DataFrame, output: str) -> DataStreamWriter
     Time is told by ``reported_at`` of all rows, whether they are closures or not. A gateway can
     therefore release the last alerts of a quiet spell with a heartbeat: a row without a start.
     """
-    clocked = reports.withColumn("reported_instant", clock.as_instant("reported_at")).withWatermark(
-        "reported_instant", f"{DISORDER_MINUTES} minutes"
+    clocked = (
+        thin_repeats(reports.select(*incidents.INCIDENT, "reported_at"))
+        .withColumn("reported_instant", clock.as_instant("reported_at"))
+        .withWatermark("reported_instant", f"{DISORDER_MINUTES} minutes")
     )
     # A plain filter would be pushed below the watermark, and heartbeats would never reach it.
     closures = with_column_once(clocked, "counts", _is_live_closure()).where("counts")
@@ -130,8 +133,8 @@ def match_incident_impact(
         }
     )
     closures = (
-        reports.where(_is_live_closure())
-        .select(*incidents.INCIDENT, clock.as_instant("started_at").alias("started_instant"))
+        thin_repeats(reports.where(_is_live_closure()).select(*incidents.INCIDENT))
+        .withColumn("started_instant", clock.as_instant("started_at"))
         .withWatermark("started_instant", WATERMARK_DELAY)
         .dropDuplicates(["incident_id", "started_instant"])
     )

@@ -1,0 +1,24 @@
+"""Thinning out repeated rows before a stream is shuffled."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from roadflow.runtime import runs_in_tasks
+
+
+def thin_repeats(stream: DataFrame) -> DataFrame:
+    """Drop copies of a row that lie close together. It must come before the watermark.
+
+    Stateful operators do not combine rows before their shuffle, so a gateway that is stuck on one
+    row would send its whole flood to a single task. They still remove the copies that remain.
+    """
+    return stream.mapInArrow(_distinct_per_batch, stream.schema)
+
+
+@runs_in_tasks
+def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+        yield from rows.aggregate([]).to_batches()
