@@ -13,8 +13,8 @@ from roadflow.runtime import checkpoint
 
 INCIDENT = ["incident_id", "sensor_id", "started_at", "lanes_open", "duration_min"]
 
-# Up to this many rows per group, Spark applies a window's rank limit before the shuffle.
-STARTS_PER_STEP = 1_000
+# Bounds what one task sees of a day at 1,440 times this many starts.
+STARTS_PER_MINUTE = 64
 
 
 def is_closure() -> Column:
@@ -101,7 +101,7 @@ def incident_delay(stats: DataFrame, incidents: DataFrame) -> DataFrame:
     )
 
 
-def primary_incidents(incidents: DataFrame, starts_per_step: int = STARTS_PER_STEP) -> DataFrame:
+def primary_incidents(incidents: DataFrame, per_minute: int = STARTS_PER_MINUTE) -> DataFrame:
     """Add ``is_primary`` and the ``primary_id`` of the incident that was active at the start.
 
     An incident is primary if it starts after the end of its sensor's previous primary one on that
@@ -110,19 +110,19 @@ def primary_incidents(incidents: DataFrame, starts_per_step: int = STARTS_PER_ST
     spans = with_span(incidents)
     begun = F.filter("primaries", lambda primary: primary.started_at <= F.col("started_at"))
     return (
-        lookup(spans, _daily_primaries(spans, starts_per_step), SENSOR_DAY)
+        lookup(spans, _daily_primaries(spans, per_minute), SENSOR_DAY)
         .withColumn("primary_id", F.element_at(begun, -1).incident_id)
         .withColumn("is_primary", F.col("primary_id") == F.col("incident_id"))
         .select(*incidents.columns, "is_primary", "primary_id")
     )
 
 
-def _daily_primaries(spans: DataFrame, starts_per_step: int) -> DataFrame:
+def _daily_primaries(spans: DataFrame, per_minute: int) -> DataFrame:
     """Each sensor-day's ``primaries`` in time order. They last a minute or more, so 1,440 at most.
 
-    Each primary depends on the one before, so a day has to be walked in order. One step walks a
-    bounded number of a day's earliest starts. The rare day that has more goes on in a further step
-    from the end of its last primary.
+    Each primary depends on the one before, so a day has to be walked in order. The next primary
+    is nearly always among the first starts of its minute, so a step looks only at those. A day on
+    which that is not enough goes on in a further step, from the end of its last primary.
     """
     starts = spans.groupBy(*SENSOR_DAY, "started_at").agg(
         F.min("incident_id").alias("incident_id"),
@@ -130,8 +130,8 @@ def _daily_primaries(spans: DataFrame, starts_per_step: int) -> DataFrame:
     )
     steps, waiting = [], starts
     while True:
-        steps.append(checkpoint(_walk_earliest(waiting, starts_per_step)))
-        unfinished = steps[-1].where(F.col("starts") == starts_per_step)
+        steps.append(checkpoint(_walk_earliest(waiting, per_minute)))
+        unfinished = steps[-1].where("unfinished")
         if unfinished.isEmpty():
             break
         cleared = unfinished.select(*SENSOR_DAY, _last_end(F.col("primaries")).alias("cleared_at"))
@@ -147,23 +147,33 @@ def _last_end(primaries: Column) -> Column:
     return F.element_at(primaries, -1).ends_at
 
 
-def _walk_earliest(starts: DataFrame, count: int) -> DataFrame:
-    """The primaries among each sensor-day's earliest ``count`` starts."""
+def _walk_earliest(starts: DataFrame, per_minute: int) -> DataFrame:
+    """Walk each sensor-day over the earliest starts of every minute and list its ``primaries``.
 
-    def keep_if_clear(primaries: Column, incident: Column) -> Column:
-        clear = incident.started_at > _last_end(primaries)
-        return F.when(clear, F.array_append(primaries, incident)).otherwise(primaries)
+    The walk stops, ``unfinished``, where the road clears among starts that it has not been shown.
+    """
+
+    def step(walk: Column, incident: Column) -> Column:
+        cleared_at = _last_end(walk.primaries)
+        next_primary = F.array_append(walk.primaries, incident)
+        return (
+            F.when(walk.unfinished, walk)
+            .when(incident.started_at > cleared_at, walk.withField("primaries", next_primary))
+            .when(incident.unseen_until > cleared_at, walk.withField("unfinished", F.lit(True)))
+            .otherwise(walk)
+        )
 
-    place = F.row_number().over(Window.partitionBy(*SENSOR_DAY).orderBy("started_at"))
-    in_order = F.sort_array(F.collect_list(F.struct("started_at", "incident_id", "ends_at")))
+    minute = clock.minute_of_day("started_at")
+    minute_end = F.col("day").cast("timestamp_ntz") + clock.minutes(minute + 1)
+    place = F.row_number().over(Window.partitionBy(*SENSOR_DAY, minute).orderBy("started_at"))
+    shown = F.struct("started_at", "incident_id", "ends_at", "unseen_until")
+    outset = F.struct(F.slice("shown", 1, 1).alias("primaries"), F.lit(False).alias("unfinished"))
     return (
         starts.withColumn("place", place)
-        .where(F.col("place") <= count)
+        .where(F.col("place") <= per_minute)
+        .withColumn("unseen_until", F.when(F.col("place") == per_minute, minute_end))
         .groupBy(*SENSOR_DAY)
-        .agg(in_order.alias("in_order"))
-        .select(
-            *SENSOR_DAY,
-            F.size("in_order").alias("starts"),
-            F.aggregate("in_order", F.slice("in_order", 1, 1), keep_if_clear).alias("primaries"),
-        )
+        .agg(F.sort_array(F.collect_list(shown)).alias("shown"))
+        .select(*SENSOR_DAY, F.aggregate("shown", outset, step).alias("walk"))
+        .select(*SENSOR_DAY, "walk.*")
     )

@@ -1,11 +1,12 @@
 """Which incidents are primary and which intervals they cover."""
 
+import random
+
 import pytest
 
 from roadflow.operators import incidents
 from roadflow.queries.norms import PRIMARY_INCIDENTS_SQL
-from roadflow.sources.tables import read_table
-from tests.builders import at, frame, incident, table
+from tests.builders import at, frame, incident, table, write_tables
 from tests.compare import assert_matches_sql, rows_of
 
 
@@ -27,12 +28,17 @@ def test_only_primary_incidents_extend_and_none_past_midnight(spark):
     assert dict(rows_of(marked)) == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6}
 
 
-@pytest.mark.parametrize("starts_per_step", [1, 3])
-def test_days_that_need_several_steps_are_still_exact(spark, awkward_dir, starts_per_step):
-    reports = incidents.counted_incidents(read_table(spark, awkward_dir, "incidents"))
-    marked = incidents.primary_incidents(reports, starts_per_step)
+@pytest.mark.parametrize("per_minute", [1, 3, incidents.STARTS_PER_MINUTE])
+def test_crowded_minutes_are_exact_however_many_steps_they_take(spark, tmp_path, per_minute):
+    pick = random.Random(5)
+    starts = [f"10:0{pick.randrange(9)}:{pick.randrange(60):02}" for _ in range(150)]
+    reports = [
+        incident(number, start, duration=pick.choice([1, 2]), sensor_id=number % 3)
+        for number, start in enumerate(starts)
+    ]
+    marked = incidents.primary_incidents(closures(spark, *reports), per_minute)
     verdicts = marked.drop("lanes_open", "duration_min")
-    assert_matches_sql(verdicts, PRIMARY_INCIDENTS_SQL, awkward_dir)
+    assert_matches_sql(verdicts, PRIMARY_INCIDENTS_SQL, write_tables(tmp_path, incidents=reports))
 
 
 def test_a_closure_covers_from_after_its_start_to_its_end(spark):
