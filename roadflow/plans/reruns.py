@@ -4,49 +4,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.operators.intervals import with_day
-from roadflow.operators.joins import lookup
+from roadflow.operators.joins import broadcast_if_small, lookup
 from roadflow.runtime import checkpoint, concurrently
-from roadflow.schemas import TABLES
-from roadflow.sources.files import exists
+from roadflow.schemas import FORECAST, TABLES
+from roadflow.sources.files import exists, write_report
 from roadflow.sources.forecast_csv import FOLDERS, gather_by_folder, read_forecasts, write_forecasts
 from roadflow.sources.tables import distinct_days
 
 UNIT = ["sensor_id", *FOLDERS]
+MAX_RUNS = 10_000
 
 _FIELDS = TABLES["forecast_reruns"]
 
 
-def publish_runs(rows: DataFrame, store: str) -> None:
-    """Replace every sensor's scenario-day that ``rows`` cover with the rows of its highest run.
+def publish_run(rows: DataFrame, run_no: int, store: str) -> None:
+    """Replace every sensor's scenario-day in which this run has a row, and no other.
 
-    That is what applying the runs one by one in rising ``run_no`` leaves, in a single rewrite.
-    Other sensors' rows in a rewritten folder are carried over, and other folders are not touched.
-    Rows without a time go to ``<store>/quarantine``.
+    Other sensors' rows in a rewritten folder are carried over; other folders are not touched.
+    Rows without a time go to ``<store>/quarantine``. Publishing a run again changes nothing.
     """
     dated = F.col("datetime").isNotNull()
+    run = with_day(rows.where(dated)).withColumn("run_no", F.lit(run_no))
+    undated = rows.where(~dated).select(*FORECAST)
     concurrently(
         rows.sparkSession,
-        lambda: _replace_units(with_day(rows.where(dated)), f"{store}/forecasts"),
-        lambda: _quarantine(rows.where(~dated), f"{store}/quarantine"),
+        lambda: _replace_units(run, f"{store}/forecasts"),
+        lambda: write_report(undated, f"{store}/quarantine/run_no={run_no}"),
     )
 
 
-def _replace_units(rows: DataFrame, folder: str) -> None:
-    spark = rows.sparkSession
-    units = checkpoint(rows.groupBy(*UNIT).agg(F.max("run_no").alias("run_no")))
-    published = lookup(rows, units, [*UNIT, "run_no"], "left_semi")
+def publish_reruns(reruns: DataFrame, store: str) -> None:
+    """Publish each run in ``reruns``, in rising ``run_no``."""
+    runs = reruns.select("run_no").distinct().take(MAX_RUNS + 1)
+    if len(runs) > MAX_RUNS:
+        raise ValueError(f"At most {MAX_RUNS} runs can be published in one go.")
+    for run_no in sorted(run.run_no for run in runs):
+        publish_run(reruns.where(F.col("run_no") == run_no), run_no, store)
+
+
+def _replace_units(run: DataFrame, folder: str) -> None:
+    spark = run.sparkSession
     if exists(spark, folder):
+        units = checkpoint(run.select(*UNIT).distinct())
         days = [day.isoformat() for day in distinct_days(units)]
         stored = read_forecasts(spark, folder, _FIELDS).where(F.col("day").isin(days))
-        rewritten = units.select(*FOLDERS).distinct()
+        rewritten = broadcast_if_small(units.select(*FOLDERS).distinct())
         in_rewritten_folder = lookup(stored, rewritten, FOLDERS, "left_semi")
-        published = published.unionByName(lookup(in_rewritten_folder, units, UNIT, "left_anti"))
-    write_forecasts(gather_by_folder(published), folder, _FIELDS)
-
-
-def _quarantine(rows: DataFrame, folder: str) -> None:
-    writer = rows.write.partitionBy("run_no").option("partitionOverwriteMode", "dynamic")
-    writer.parquet(folder, mode="overwrite")
+        run = run.unionByName(lookup(in_rewritten_folder, units, UNIT, "left_anti"))
+    write_forecasts(gather_by_folder(run), folder, _FIELDS)
 
 
 def read_published(spark: SparkSession, store: str) -> DataFrame:

@@ -45,9 +45,8 @@ FROM forecast GROUP BY ALL"""
 def overwrite_forecast_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored forecast, then its reruns over it; return what stands at the end."""
     store = scratch_folder(spark, "published")
-    first_run = read_table(spark, data_dir, "forecast_rows").withColumn("run_no", F.lit(1))
-    reruns.publish_runs(first_run, store)
-    reruns.publish_runs(read_table(spark, data_dir, "forecast_reruns"), store)
+    reruns.publish_run(read_table(spark, data_dir, "forecast_rows"), 1, store)
+    reruns.publish_reruns(read_table(spark, data_dir, "forecast_reruns"), store)
     return reruns.read_published(spark, store)
 
 

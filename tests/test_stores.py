@@ -80,7 +80,7 @@ def test_a_load_that_stopped_before_its_receipt_is_counted_once(spark, tmp_path,
 
 def test_a_rerun_replaces_its_own_units_only(spark, tmp_path):
     def publish(*rows):
-        reruns.publish_runs(table(spark, "forecast_reruns", rows), str(tmp_path))
+        reruns.publish_reruns(table(spark, "forecast_reruns", rows), str(tmp_path))
         return sorted(rows_of(reruns.read_published(spark, str(tmp_path)).select("id", "run_no")))
 
     publish(
