@@ -37,8 +37,9 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     local = {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
-        # Local files are cheap to open, so small inputs are still shared between the cores.
+        # Local files and tasks are cheap, so small inputs are still shared between the cores.
         "spark.sql.files.openCostInBytes": "128k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.ui.showConsoleProgress": "false",
     }
