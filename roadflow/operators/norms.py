@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from roadflow import road
 from roadflow.functions import clock
 from roadflow.functions.columns import constant, weighted_mean
-from roadflow.functions.measures import is_accident, speed_band
+from roadflow.functions.measures import is_accident, is_measure, speed_band
 from roadflow.operators.incidents import tag_incident_impact
-from roadflow.operators.intervals import INTERVAL, aggregate_tables, with_slot
+from roadflow.operators.intervals import INTERVAL, aggregate_tables, with_slot, with_table_time
 from roadflow.operators.joins import lookup
 
 
@@ -49,12 +49,14 @@ def day_period_summary(stats: DataFrame, periods: DataFrame) -> DataFrame:
     )
 
 
-def vehicle_mix(vehicles: DataFrame, periods: DataFrame) -> DataFrame:
+def vehicle_mix(passages: DataFrame, periods: DataFrame) -> DataFrame:
     """Observed and planned share of every vehicle type that a period saw or planned for."""
+    # All sensors name their tables alike, so each name is parsed and placed only once per type.
+    counts = passages.where(is_measure("velocity")).groupBy("table_name", "vehicle_type").count()
     observed = (
-        tag_day_period(vehicles, periods)
+        tag_day_period(with_table_time(counts), periods)
         .groupBy("period_name", "vehicle_type")
-        .agg(F.count("*").alias("vehicles"))
+        .agg(F.sum("count").alias("vehicles"))
     )
     period_total = F.sum("vehicles").over(Window.partitionBy("period_name"))
     return (

@@ -37,7 +37,7 @@ FROM vehicles v JOIN day_periods p ON {_IN_PERIOD_SQL} GROUP BY ALL"""
 def vehicle_mix_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observed mix of vehicle types in each period of the day, beside the planned one."""
     periods = read_table(spark, data_dir, "day_periods")
-    return norms.vehicle_mix(inputs.vehicles(spark, data_dir), periods)
+    return norms.vehicle_mix(read_table(spark, data_dir, "passages"), periods)
 
 
 VEHICLE_MIX_BY_PERIOD_SQL = f"""

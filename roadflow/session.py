@@ -27,7 +27,10 @@ SETTINGS = {
 def build_session(
     app_name: str = "roadflow", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Master, memory and parallelism come from ``spark-submit``."""
+    """Start or reuse a session with ``SETTINGS``, which only ``settings`` can override.
+
+    Master, memory and parallelism come from ``spark-submit``.
+    """
     chosen = {**SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 

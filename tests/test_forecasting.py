@@ -13,12 +13,13 @@ from roadflow.models.speed import preset_speed_model
 from roadflow.operators.features import with_fixed_regime
 from roadflow.operators.forecasting import VEHICLE, ForecastSettings, forecast_scenarios
 from roadflow.operators.policies import CONTROL, STANDARD_POLICIES, Policy
-from roadflow.operators.profiles import slot_profiles
+from roadflow.operators.profiles import backtest_volume_profile, slot_profiles
 from roadflow.queries import forecasting as queries
 from roadflow.queries import inputs
 from roadflow.runtime import checkpoint
 from roadflow.sources.tables import read_table
 from tests.builders import observation, table
+from tests.compare import rows_of
 
 SPEED_MODEL = preset_speed_model(threshold=4.5)
 
@@ -191,3 +192,14 @@ def test_vehicle_types_follow_the_planned_mix_in_every_scenario(spark, data_dir)
         for kind, share in shares.items():
             expected = len(rows) * share / sum(shares.values())
             assert abs((rows.vehicle_type == kind).sum() - expected) <= 5 * expected**0.5 + 3
+
+
+def test_vehicle_weighting_overestimates_in_the_backtest(spark):
+    volumes = {"2024-06-01 08:00": 1, "2024-06-02 08:07": 3, "2024-06-03 08:00": 2, "09:00": 5}
+    rows = [observation(0, time) for time, volume in volumes.items() for _ in range(volume)]
+    one_day_only = observation(0, sensor_id=2)
+    errors = backtest_volume_profile(table(spark, "observations", [*rows, one_day_only]))
+    assert sorted(rows_of(errors)) == [
+        (1, "interval", 1, 2, 2.0, 0.0, 0.0),
+        (1, "vehicle", 1, 2, 2.5, 0.5, 0.5),
+    ]
