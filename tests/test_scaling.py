@@ -1,6 +1,7 @@
 """Properties that decide whether a job holds up on a large cluster."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -153,11 +154,19 @@ def test_scratch_space_and_checkpoints_are_in_the_shared_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
-def test_a_cluster_never_falls_back_to_one_machine():
-    cluster = SimpleNamespace(
+def unconfigured_session(master: str) -> SimpleNamespace:
+    return SimpleNamespace(
         conf=SimpleNamespace(get=lambda name, default: default, getAll={}),
-        sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None),
+        sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None),
     )
+
+
+def test_a_local_session_gets_a_folder_of_its_own():
+    assert Path(runtime.shared_folder(unconfigured_session("local[2]"))).is_dir()
+
+
+def test_a_cluster_never_falls_back_to_one_machine():
+    cluster = unconfigured_session("yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.scratch_folder(cluster, "job")
     with pytest.raises(RuntimeError, match="spark.roadflow.jdbc.url"):

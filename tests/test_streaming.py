@@ -121,6 +121,29 @@ def test_vehicles_and_incidents_match_whichever_comes_first(spark, run, output):
     assert sorted(rows_of(pairs)) == [(1, 7), (1, 8), (2, 7), (3, 7)]
 
 
+@pytest.mark.parametrize(
+    "job, sources",
+    [
+        (feed.track_accident_risk, ["sensor_feed"]),
+        (incidents.match_incident_impact, ["sensor_feed", "incidents"]),
+    ],
+)
+def test_state_does_not_grow_with_the_days(spark, tmp_path, output, job, sources):
+    session, state_rows = stream_session(spark, partitions=1), []
+    for day in (10, 13, 16):
+        rows = {
+            "sensor_feed": [reading(day, f"2024-06-{day} 10:16")],
+            "incidents": [incident(day, f"2024-06-{day} 10:00")],
+        }
+        for source in sources:
+            deliver(table(spark, source, rows[source]), str(tmp_path), source)
+        streams = [read_landing(session, str(tmp_path), source) for source in sources]
+        query = job(*streams, output).trigger(availableNow=True).start()
+        query.awaitTermination()
+        state_rows.append([operator.numRowsTotal for operator in query.lastProgress.stateOperators])
+    assert state_rows[0] == state_rows[-1] and all(state_rows[0])
+
+
 def test_centres_follow_the_traffic_and_survive_a_crash(spark, run, output, crash_after_writing):
     speeds = (20.0, 50.0, 80.0)
     run(regimes.track_regimes, sensor_feed=[reading(n, velocity=v) for n, v in enumerate(speeds)])
