@@ -122,10 +122,9 @@ sides AS (
     UNION ALL
     SELECT sensor_id, travel_time, velocity, false FROM forecast WHERE scenario = 'no_solution'),
 gaps AS (
-    SELECT *, count(*) FILTER (seen) OVER so_far / nullif(count(*) FILTER (seen) OVER road, 0)
-              - count(*) FILTER (NOT seen) OVER so_far
-                / nullif(count(*) FILTER (NOT seen) OVER road, 0) AS gap
-    FROM sides
+    SELECT *, sum(past) OVER so_far / nullif(sum(past) OVER road, 0)
+              - sum(1 - past) OVER so_far / nullif(sum(1 - past) OVER road, 0) AS gap
+    FROM (SELECT *, CAST(seen AS INTEGER) AS past FROM sides)
     WINDOW road AS (PARTITION BY sensor_id), so_far AS (road ORDER BY travel_time))
 SELECT sensor_id,
        count(*) FILTER (seen) AS history_vehicles, count(*) FILTER (NOT seen) AS control_vehicles,
