@@ -120,7 +120,8 @@ COVERS_SQL = """
     c.sensor_id = v.sensor_id AND c.day = v.day
     AND v.datetime > c.started_at AND v.datetime <= c.ends_at"""
 
-_CSV_FIELD = '("(?:[^"]|"")*"|[^,"]*)'
+_CSV_QUOTED = '"(?:[^"]|"")*"'
+_CSV_FIELD = f'({_CSV_QUOTED}|(?:[^,"]|"[^,"]*")*)'
 
 
 def _integer_sql(place: int, data_type: str) -> str:
@@ -143,7 +144,8 @@ classified AS (
                 THEN 'header'
                 WHEN regexp_full_match(line_text, '{_CSV_FIELD}(,{_CSV_FIELD}){{6}}') THEN 'record'
                 ELSE 'broken' END AS kind,
-           [CASE WHEN starts_with(x, '"') THEN replace(x[2:-2], '""', '"') ELSE x END
+           [CASE WHEN regexp_full_match(x, '{_CSV_QUOTED}')
+                 THEN replace(x[2:-2], '""', '"') ELSE x END
             FOR x IN regexp_extract_all(line_text || ',', '{_CSV_FIELD},', 1)] AS fields
     FROM observation_lines),
 lines AS (

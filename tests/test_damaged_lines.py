@@ -28,17 +28,16 @@ def damaged(line: str, noise: str, count: int = 5_000) -> list[str]:
 
 
 def csv_fields(line: str) -> list[str] | None:
-    """The line's fields, if writing them down again can give the same line."""
-    try:
-        fields = next(csv.reader([line], strict=True))
-    except csv.Error:
-        return None
-    rest = line + ","
-    for field in fields:
-        quoted = '"' + field.replace('"', '""') + '"'
-        written = quoted if '"' in field or rest.startswith('"') else field
+    """The line's fields. One that the parser reads as quoted throughout loses its quoting."""
+    fields, rest = [], line + ","
+    while rest:
+        field = next(csv.reader([rest]))[0]
+        written = '"' + field.replace('"', '""') + '"'
         if not rest.startswith(written + ","):
+            field = written = rest.partition(",")[0]
+        if written.count('"') % 2:
             return None
+        fields.append(field)
         rest = rest.removeprefix(written + ",")
     return fields
 
