@@ -11,10 +11,11 @@ from roadflow.operators.intervals import with_day
 from roadflow.operators.joins import lookup
 from roadflow.runtime import checkpoint, runs_in_tasks, task_count
 
-RESAMPLES = 1_000
+RESAMPLES = 16_000
 UNITS_PER_STRATUM = 4_000
 
-_FEW_UNITS = 64
+_RESAMPLES_AT_ONCE = 1_000
+_STRATUM = ["scenario", "stratum"]
 _TOTALS = ["vehicles", "accidents", "speeders", "minutes"]
 
 
@@ -27,9 +28,9 @@ def kpi_uncertainty(
     """Each scenario's network-wide KPIs with their bootstrap standard errors.
 
     Vehicles of one sensor and day are not independent, so that is the unit that is resampled. A
-    scenario's units are hashed into strata of bounded size, each of which is resampled with
-    replacement in its own task. With one stratum that is the plain bootstrap; with more, their
-    being random keeps the variance within ``1 / units_per_stratum`` of it.
+    scenario's units are hashed into strata of bounded size. One multinomial draw says how many of
+    a resample's units come from each stratum, and the stratum's own task draws which. That is the
+    plain bootstrap, however many strata there are.
     """
     units = checkpoint(
         with_day(forecast)
@@ -45,16 +46,23 @@ def kpi_uncertainty(
     sizes = units.groupBy("scenario").agg(F.count("*").alias("units"))
     stratum = F.pmod("lot", F.ceil(F.col("units") / units_per_stratum))
     totals = ", ".join(f"{name} double" for name in _TOTALS)
-    resampled = (
-        lookup(units, sizes, ["scenario"])
-        .withColumn("stratum", stratum)
-        .repartition(task_count(forecast.sparkSession), "scenario", "stratum")
-        .groupBy("scenario", "stratum")
+    members = lookup(units, sizes, ["scenario"]).withColumn("stratum", stratum)
+    quotas = (
+        members.groupBy(*_STRATUM)
+        .agg(F.count("*").alias("size"), F.min("lot").alias("lot"))
+        .groupBy("scenario")
         .applyInPandas(
-            lambda stratum_units: _resample(stratum_units, resamples),
-            f"scenario string, units bigint, resample int, {totals}",
+            lambda strata: _draw_quotas(strata, resamples),
+            "scenario string, stratum bigint, quotas array<bigint>",
         )
     )
+    members, quotas = (
+        rows.repartition(task_count(forecast.sparkSession), *_STRATUM).groupBy(*_STRATUM)
+        for rows in (members, quotas)
+    )
+    resampled = members.cogroup(quotas).applyInPandas(
+        _resample, f"scenario string, units bigint, resample int, {totals}"
+    )
     value, as_observed = F.col("value"), F.col("resample") == 0
     spread = F.stddev_samp(F.when(~as_observed, value))
     return (
@@ -78,19 +86,30 @@ def _kpis() -> list[Column]:
     ]
 
 
+def _generator(lots: pd.Series, purpose: int) -> np.random.Generator:
+    return np.random.default_rng([abs(int(lots.min())), purpose])
+
+
+@runs_in_tasks
+def _draw_quotas(strata: pd.DataFrame, resamples: int) -> pd.DataFrame:
+    """How many units each of a scenario's strata gives to each resample."""
+    strata = strata.sort_values("stratum")
+    sizes = strata["size"].to_numpy()
+    quotas = _generator(strata["lot"], 1).multinomial(sizes.sum(), sizes / sizes.sum(), resamples)
+    return strata[_STRATUM].assign(quotas=list(quotas.T))
+
+
 @runs_in_tasks
-def _resample(units: pd.DataFrame, resamples: int) -> pd.DataFrame:
+def _resample(units: pd.DataFrame, stratum: pd.DataFrame) -> pd.DataFrame:
     """One stratum's totals as observed (resample 0) and in each resample."""
-    units = units.sort_values("lot")
-    totals = units[_TOTALS].to_numpy(dtype=float)
-    size = len(totals)
-    generator = np.random.default_rng(abs(int(units["lot"].iloc[0])))
-    # With very few units, rare resamples decide the spread, and it takes more to meet them.
-    resamples *= max(1, _FEW_UNITS // int(units["units"].iloc[0]))
-    times_drawn = generator.multinomial(size, np.full(size, 1 / size), resamples)
-    resampled = np.vstack([totals.sum(axis=0), times_drawn @ totals])
-    return pd.DataFrame(resampled, columns=_TOTALS).assign(
+    totals = units.sort_values("lot")[_TOTALS].to_numpy(dtype=float)
+    generator, quotas = _generator(units["lot"], 2), stratum["quotas"].iloc[0]
+    chances, resampled = np.full(len(totals), 1 / len(totals)), [totals.sum(axis=0)]
+    for first in range(0, len(quotas), _RESAMPLES_AT_ONCE):
+        times_drawn = generator.multinomial(quotas[first : first + _RESAMPLES_AT_ONCE], chances)
+        resampled.append(times_drawn @ totals)
+    return pd.DataFrame(np.vstack(resampled), columns=_TOTALS).assign(
         scenario=units["scenario"].iloc[0],
         units=units["units"].iloc[0],
-        resample=np.arange(resamples + 1),
+        resample=np.arange(len(quotas) + 1),
     )
