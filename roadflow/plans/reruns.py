@@ -12,7 +12,6 @@ from roadflow.sources.forecast_csv import FOLDERS, gather_by_folder, read_foreca
 from roadflow.sources.tables import distinct_days
 
 UNIT = ["sensor_id", *FOLDERS]
-MAX_RUNS = 10_000
 
 _FIELDS = TABLES["forecast_reruns"]
 
@@ -33,11 +32,14 @@ def publish_run(rows: DataFrame, run_no: int, store: str) -> None:
     )
 
 
-def publish_reruns(reruns: DataFrame, store: str) -> None:
-    """Publish each run in ``reruns``, in rising ``run_no``."""
-    runs = reruns.select("run_no").distinct().take(MAX_RUNS + 1)
-    if len(runs) > MAX_RUNS:
-        raise ValueError(f"At most {MAX_RUNS} runs can be published in one go.")
+def publish_reruns(reruns: DataFrame, store: str, max_runs: int = 10_000) -> None:
+    """Publish each run in ``reruns``, in rising ``run_no``.
+
+    Each run is a job of its own, so more than ``max_runs`` are refused before any is published.
+    """
+    runs = reruns.select("run_no").distinct().take(max_runs + 1)
+    if len(runs) > max_runs:
+        raise ValueError(f"Expected at most {max_runs} runs; raise max_runs for more.")
     for run_no in sorted(run.run_no for run in runs):
         publish_run(reruns.where(F.col("run_no") == run_no), run_no, store)
 

@@ -5,6 +5,7 @@ listings in another, and a sensor's own database with one real table per interva
 """
 
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.functions.clock import SLOTS_PER_DAY, parse_interval_name
+from roadflow.functions.columns import literal_rows
 from roadflow.operators.catalog import list_interval_tables, listed_tables
 from roadflow.operators.intervals import TABLE
 from roadflow.operators.joins import lookup
@@ -23,8 +25,7 @@ SETTINGS_PREFIX = "spark.roadflow.jdbc."
 # The standard listing of a database's tables.
 TABLE_LISTING = "SELECT table_schema, table_name, table_type FROM information_schema.tables"
 
-# Ten years of quarter hours; the names of one sensor's tables are held in memory.
-MAX_INTERVAL_TABLES = 10 * 366 * SLOTS_PER_DAY
+TEN_YEARS_OF_TABLES = 10 * 366 * SLOTS_PER_DAY
 
 # The longest VARCHAR that common databases all accept; longer text gets their large-text type.
 _MAX_VARCHAR = 4_000
@@ -32,6 +33,8 @@ _MAX_VARCHAR = 4_000
 # Stacked rows carry a hashed shard number, which splits reads evenly whatever the keys are.
 _SHARDS = 1_024
 
+_ROW_COUNT = {"row_count": "bigint"}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -54,6 +57,22 @@ class Database:
             pushDownPredicate=False,
         )
 
+    def replace(self, rows: DataFrame, name: str, **options: str) -> None:
+        """Make ``rows`` the table ``name``."""
+        chosen = {"batchsize": 10_000, **options, **self.options, "url": self.url, "dbtable": name}
+        rows.write.format("jdbc").options(**chosen).save(mode="overwrite")
+
+    def add_index(self, spark: SparkSession, name: str, column: str) -> None:
+        """Index a column of a table that ``replace`` made."""
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        settings = spark._jvm.PythonUtils.toScalaMap(dict(self.options))
+        jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+        connect = dialect.createConnectionFactory(jdbc.JDBCOptions(self.url, name, settings))
+        with closing(connect.apply(-1)) as connection:
+            connection.createStatement().execute(
+                f"CREATE INDEX {name}_{column} ON {name} ({dialect.quoteIdentifier(column)})"
+            )
+
 
 def configured_database(spark: SparkSession, url: str | None = None) -> Database:
     """The database at ``url`` or ``spark.roadflow.jdbc.url``; settings beside that are its options.
@@ -93,21 +112,19 @@ def write_raw_store(passages: DataFrame, catalog: DataFrame, database: Database)
 def _write_stacked(rows: DataFrame, name: str, database: Database) -> None:
     fields = TABLES[name]
     texts = [column for column, data_type in fields.items() if data_type == "string"]
-    longest = rows.agg(*[F.max(F.octet_length(column)) for column in texts]).first()
+    widths = [F.max(F.octet_length(column)) for column in texts]
+    count, *longest = rows.agg(F.count("*"), *widths).first()
     sized = [
         f"{column} VARCHAR({length or 1})"
         for column, length in zip(texts, longest)
         if (length or 0) <= _MAX_VARCHAR
     ]
     column_types = {"createTableColumnTypes": ", ".join(sized)} if sized else {}
-    (
-        rows.select(*fields, F.pmod(F.hash(*fields), F.lit(_SHARDS)).alias("shard"))
-        .repartition(database.connections, "shard")
-        .write.format("jdbc")
-        .options(**{"batchsize": 10_000, **column_types, **database.options})
-        .options(url=database.url, dbtable=name)
-        .save(mode="overwrite")
-    )
+    sharded = rows.select(*fields, F.pmod(F.hash(*fields), F.lit(_SHARDS)).alias("shard"))
+    in_order = sharded.repartition(database.connections, "shard").sortWithinPartitions("shard")
+    database.replace(in_order, name, **column_types)
+    database.add_index(rows.sparkSession, name, "shard")
+    database.replace(literal_rows(rows.sparkSession, _ROW_COUNT, [(count,)]), f"{name}_loaded")
 
 
 def _read_stacked(spark: SparkSession, name: str, database: Database) -> DataFrame:
@@ -117,8 +134,13 @@ def _read_stacked(spark: SparkSession, name: str, database: Database) -> DataFra
         upperBound=_SHARDS,
         numPartitions=database.connections,
     )
+    loaded, stored = (
+        database.reader(spark, source, _ROW_COUNT).load().first()[0]
+        for source in (f"{name}_loaded", f"(SELECT COUNT(*) AS row_count FROM {name}) counted")
+    )
     # Both tables hold no row twice, unless a task was retried after its transaction committed.
-    return reader.load().select(*TABLES[name]).distinct()
+    rows = reader.load().select(*TABLES[name])
+    return rows if stored == loaded else rows.distinct()
 
 
 def read_listed_passages(spark: SparkSession, database: Database) -> DataFrame:
@@ -138,17 +160,20 @@ def read_sensor_catalog(
     return tables.select(F.lit(sensor_id).cast("long").alias("sensor_id"), *fields)
 
 
-def read_interval_tables(catalog: DataFrame, database: Database, sensor_id: int) -> DataFrame:
+def read_interval_tables(
+    catalog: DataFrame, database: Database, sensor_id: int, max_tables: int = TEN_YEARS_OF_TABLES
+) -> DataFrame:
     """The rows of the interval tables in one sensor's ``catalog``, as rows of ``passages``.
 
     Each task reads a day's worth of tables in one statement. Only well-formed names reach that
     statement. The tables have no key, so ``passage_id`` is the order of reading: write the result
-    once before using it further.
+    once before using it further. The names are held in memory, so more than ``max_tables`` are
+    refused.
     """
     spark = catalog.sparkSession
-    found = list_interval_tables(catalog).select("table_name").take(MAX_INTERVAL_TABLES + 1)
-    if not 0 < len(found) <= MAX_INTERVAL_TABLES:
-        raise ValueError(f"Expected between 1 and {MAX_INTERVAL_TABLES} interval tables.")
+    found = list_interval_tables(catalog).select("table_name").take(max_tables + 1)
+    if not 0 < len(found) <= max_tables:
+        raise ValueError(f"Expected between 1 and {max_tables} interval tables.")
     names = sorted(row.table_name for row in found)
     days = [names[start : start + SLOTS_PER_DAY] for start in range(0, len(names), SLOTS_PER_DAY)]
     fields = {"table_name": "string", **VEHICLE}
