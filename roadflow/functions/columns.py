@@ -18,7 +18,12 @@ def column(value: ColumnOrName) -> Column:
 
 
 def constant(value: Any, data_type: str) -> Column:
-    """Nested lists and dicts as one literal of ``data_type``, such as an array of structs."""
+    """Nested lists and dicts as one literal of ``data_type``, such as an array of structs.
+
+    A column stands for itself.
+    """
+    if isinstance(value, Column):
+        return value
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from roadflow import road
-from roadflow.functions.columns import ColumnOrName, column
+from roadflow.functions.columns import ColumnOrName, column, constant
+from roadflow.road import STANDARD, Stretch
 
 
 def is_measure(value: ColumnOrName) -> Column:
@@ -13,9 +14,9 @@ def is_measure(value: ColumnOrName) -> Column:
     return (value > 0) & (value < float("inf"))
 
 
-def is_speeder(velocity: ColumnOrName = "velocity") -> Column:
+def is_speeder(velocity: ColumnOrName = "velocity", stretch: Stretch = STANDARD) -> Column:
     """Whether the speed counts as speeding."""
-    return column(velocity) >= road.SPEEDING_MPH
+    return column(velocity) >= stretch.speeding_mph
 
 
 def is_accident(code: ColumnOrName = "accident") -> Column:
@@ -23,9 +24,9 @@ def is_accident(code: ColumnOrName = "accident") -> Column:
     return column(code) == 1
 
 
-def travel_time(velocity: ColumnOrName = "velocity") -> Column:
+def travel_time(velocity: ColumnOrName = "velocity", stretch: Stretch = STANDARD) -> Column:
     """Minutes needed for the stretch at this speed; null at a standstill."""
-    return F.try_divide(F.lit(60.0), velocity) * road.STRETCH_MILES
+    return F.try_divide(F.lit(60.0), velocity) * stretch.miles
 
 
 def fixed_regime(velocity: ColumnOrName = "velocity") -> Column:
@@ -33,9 +34,18 @@ def fixed_regime(velocity: ColumnOrName = "velocity") -> Column:
     return sum((column(velocity) >= cut).cast("int") for cut in road.REGIME_CUTS_MPH)
 
 
-def speed_band(velocity: ColumnOrName = "velocity") -> Column:
+def speed_band(velocity: ColumnOrName = "velocity", stretch: Stretch = STANDARD) -> Column:
     """The speed band, from 1. A speed on a cut belongs to the lower band."""
-    return 1 + sum((column(velocity) > top).cast("int") for top, _ in road.SPEED_BANDS[:-1])
+    velocity, cuts = column(velocity), stretch.band_cuts
+    if isinstance(cuts, Column):
+        return 1 + F.size(F.filter(cuts, lambda cut: velocity > cut))
+    return sum(((velocity > cut).cast("int") for cut in cuts), F.lit(1))
+
+
+def band_risk(band: ColumnOrName, stretch: Stretch = STANDARD) -> Column:
+    """The chance that a vehicle in a speed band crashes on the stretch."""
+    accidents = F.element_at(constant(stretch.band_risks, "array<double>"), column(band))
+    return accidents / road.BAND_RISK_VEHICLES * (stretch.miles / STANDARD.miles)
 
 
 def fourth_root(value: ColumnOrName) -> Column:
@@ -48,16 +58,18 @@ def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.try_divide(column(part) * 100.0, whole)
 
 
-def accident_rate(accidents: ColumnOrName, vehicles: ColumnOrName) -> Column:
+def accident_rate(
+    accidents: ColumnOrName, vehicles: ColumnOrName, stretch: Stretch = STANDARD
+) -> Column:
     """Accidents per million vehicle miles; null without vehicles."""
-    return F.try_divide(accidents, column(vehicles) * float(road.STRETCH_MILES) / 1_000_000)
+    return F.try_divide(accidents, column(vehicles) * stretch.miles / 1_000_000)
 
 
-def traffic_counts() -> list[Column]:
+def traffic_counts(stretch: Stretch = STANDARD) -> list[Column]:
     """Aggregates of an interval's vehicles: volume, speeders, accidents and mean speed."""
     return [
         F.count("*").alias("volume"),
-        F.count_if(is_speeder()).alias("speeders"),
+        F.count_if(is_speeder(stretch=stretch)).alias("speeders"),
         F.count_if(is_accident()).alias("accidents"),
         F.avg("velocity").alias("avg_velocity"),
     ]

@@ -9,6 +9,7 @@ from roadflow import road
 from roadflow.functions import clock
 from roadflow.operators.intervals import INTERVAL, SENSOR_DAY, SLOT, with_slot
 from roadflow.operators.joins import lookup
+from roadflow.road import STANDARD, Stretch
 from roadflow.runtime import checkpoint
 
 INCIDENT = ["incident_id", "sensor_id", "started_at", "lanes_open", "duration_min"]
@@ -17,15 +18,15 @@ INCIDENT = ["incident_id", "sensor_id", "started_at", "lanes_open", "duration_mi
 STARTS_PER_MINUTE = 64
 
 
-def is_closure() -> Column:
+def is_closure(stretch: Stretch = STANDARD) -> Column:
     """Whether a report describes a real closure: it has a start, shuts a lane and lasts."""
-    shuts_a_lane = F.col("lanes_open").between(0, road.LANES - 1)
+    shuts_a_lane = F.col("lanes_open").between(0, stretch.lanes - 1)
     return F.col("started_at").isNotNull() & shuts_a_lane & (F.col("duration_min") > 0)
 
 
-def counted_incidents(reports: DataFrame) -> DataFrame:
+def counted_incidents(reports: DataFrame, stretch: Stretch = STANDARD) -> DataFrame:
     """Each real closure once. Reports with the same id are copies."""
-    return reports.where(is_closure()).select(*INCIDENT).distinct()
+    return reports.where(is_closure(stretch)).select(*INCIDENT).distinct()
 
 
 def with_span(incidents: DataFrame) -> DataFrame:
@@ -52,12 +53,14 @@ def covered_intervals(incidents: DataFrame) -> DataFrame:
     ).drop("slot")
 
 
-def lane_factor() -> Column:
+def lane_factor(stretch: Stretch = STANDARD) -> Column:
     """The share of the road that ``open_lanes`` amounts to."""
-    return F.col("open_lanes") / road.LANES
+    return F.col("open_lanes") / stretch.lanes
 
 
-def tag_incident_impact(df: DataFrame, incidents: DataFrame) -> DataFrame:
+def tag_incident_impact(
+    df: DataFrame, incidents: DataFrame, stretch: Stretch = STANDARD
+) -> DataFrame:
     """Add ``active_incidents`` and the ``open_lanes`` and ``lane_factor`` of the worst of them."""
     impact = (
         covered_intervals(incidents)
@@ -66,8 +69,9 @@ def tag_incident_impact(df: DataFrame, incidents: DataFrame) -> DataFrame:
     )
     return (
         lookup(df, impact, INTERVAL, "left")
-        .fillna({"active_incidents": 0, "open_lanes": road.LANES})
-        .withColumn("lane_factor", lane_factor())
+        .fillna({"active_incidents": 0})
+        .withColumn("open_lanes", F.coalesce("open_lanes", F.lit(stretch.lanes)))
+        .withColumn("lane_factor", lane_factor(stretch))
     )
 
 

@@ -9,6 +9,7 @@ from roadflow import road
 from roadflow.functions import clock
 from roadflow.functions.measures import fixed_regime, is_measure, traffic_counts, travel_time
 from roadflow.operators.projection import with_column_once
+from roadflow.road import STANDARD, Stretch
 
 # The keys that operators group and join on.
 TABLE = ["sensor_id", "table_name"]
@@ -46,19 +47,21 @@ def aggregate_tables(passages: DataFrame, *aggregates: Column, by: Sequence[str]
     return with_table_time(tables)
 
 
-def interval_stats(passages: DataFrame) -> DataFrame:
+def interval_stats(passages: DataFrame, stretch: Stretch = STANDARD) -> DataFrame:
     """One row per interval with traffic: the table that the exploration reports start from."""
     return aggregate_tables(
         passages,
-        *traffic_counts(),
-        F.avg(travel_time()).alias("avg_travel_time"),
+        *traffic_counts(stretch),
+        F.avg(travel_time(stretch=stretch)).alias("avg_travel_time"),
         F.count_if(fixed_regime() == road.CONGESTED).alias("slow_vehicles"),
     )
 
 
-def listed_interval_stats(passages: DataFrame, tables: DataFrame) -> DataFrame:
+def listed_interval_stats(
+    passages: DataFrame, tables: DataFrame, stretch: Stretch = STANDARD
+) -> DataFrame:
     """``interval_stats`` for exactly the given ``tables``; empty ones get counts of 0."""
-    stats = interval_stats(passages).drop("datetime")
+    stats = interval_stats(passages, stretch).drop("datetime")
     return tables.join(stats, TABLE, "left").fillna(0, COUNTS)
 
 

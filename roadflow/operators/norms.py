@@ -1,15 +1,15 @@
 """Observed traffic against the road agency's norms for each period of the day."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadflow import road
 from roadflow.functions import clock
 from roadflow.functions.columns import constant, weighted_mean
-from roadflow.functions.measures import is_accident, is_measure, speed_band
+from roadflow.functions.measures import band_risk, is_accident, is_measure, speed_band
 from roadflow.operators.incidents import tag_incident_impact
 from roadflow.operators.intervals import INTERVAL, aggregate_tables, with_slot, with_table_time
 from roadflow.operators.joins import lookup
+from roadflow.road import STANDARD, Stretch
 
 
 def tag_day_period(df: DataFrame, periods: DataFrame) -> DataFrame:
@@ -72,41 +72,55 @@ def vehicle_mix(passages: DataFrame, periods: DataFrame) -> DataFrame:
     )
 
 
-def speed_band_risk(vehicles: DataFrame) -> DataFrame:
+def speed_band_risk(vehicles: DataFrame, stretch: Stretch = STANDARD) -> DataFrame:
     """Each sensor's accidents per speed band, beside those that the band's risk predicts."""
-    risks = [accidents / road.BAND_RISK_VEHICLES for _, accidents in road.SPEED_BANDS]
     return (
-        vehicles.groupBy("sensor_id", speed_band().alias("band"))
+        vehicles.groupBy("sensor_id", speed_band(stretch=stretch).alias("band"))
         .agg(F.count("*").alias("vehicles"), F.count_if(is_accident()).alias("accidents"))
-        .withColumn("risk", F.element_at(constant(risks, "array<double>"), F.col("band")))
+        .withColumn("risk", band_risk("band", stretch))
         .withColumn("expected_accidents", F.col("vehicles") * F.col("risk"))
     )
 
 
-def expected_conditions(passages: DataFrame, incidents: DataFrame, periods: DataFrame) -> DataFrame:
-    """Per interval and vehicle type: the volume and speed that the norms expect, and the real ones.
+def with_expectations(
+    types: DataFrame, incidents: DataFrame, periods: DataFrame, stretch: Stretch = STANDARD
+) -> DataFrame:
+    """Add what the norms expect to rows that count the ``vehicles`` of an interval and type.
 
     Closed lanes lower both expectations; a volume over capacity lowers the expected speed further.
     """
-    types = aggregate_tables(
-        passages,
-        F.count("*").alias("vehicles"),
-        F.avg("velocity").alias("mean_velocity"),
-        by=["vehicle_type"],
-    ).withColumn("volume", F.sum("vehicles").over(Window.partitionBy(*INTERVAL)))
-
+    types = types.withColumn("volume", F.sum("vehicles").over(Window.partitionBy(*INTERVAL)))
     # Dividing last keeps the volume exact; a third of a road has no exact binary form.
     lane_volume = F.col("open_lanes") * F.col("vehicles_per_minute") * clock.SLOT_MINUTES
-    congestion = F.least(F.lit(1.0), road.INTERVAL_CAPACITY / F.col("volume"))
-    class_speeds = constant(road.CLASS_SPEEDS_MPH, "map<string, double>")
+    congestion = F.least(F.lit(1.0), stretch.capacity / F.col("volume"))
+    class_speeds = constant(stretch.class_speeds, "map<string, double>")
     free_speed = F.try_element_at(class_speeds, "vehicle_type") * F.col("speed_multiplier")
-    return tag_day_period(tag_incident_impact(types, incidents), periods).select(
+    return tag_day_period(tag_incident_impact(types, incidents, stretch), periods).withColumns(
+        {
+            "expected_volume": F.floor(lane_volume / stretch.lanes),
+            "congestion_factor": congestion,
+            "expected_velocity": free_speed * F.col("lane_factor") * congestion,
+        }
+    )
+
+
+def traffic_by_type(passages: DataFrame, *aggregates: Column) -> DataFrame:
+    """The ``vehicles`` of each interval and type, their ``mean_velocity`` and any aggregates."""
+    counts = F.count("*").alias("vehicles"), F.avg("velocity").alias("mean_velocity")
+    return aggregate_tables(passages, *counts, *aggregates, by=["vehicle_type"])
+
+
+def expected_conditions(
+    passages: DataFrame, incidents: DataFrame, periods: DataFrame, stretch: Stretch = STANDARD
+) -> DataFrame:
+    """Per interval and vehicle type: the volume and speed that are expected, and the real ones."""
+    return with_expectations(traffic_by_type(passages), incidents, periods, stretch).select(
         *INTERVAL,
         "vehicle_type",
         "volume",
         "mean_velocity",
         "lane_factor",
-        F.floor(lane_volume / road.LANES).alias("expected_volume"),
-        congestion.alias("congestion_factor"),
-        (free_speed * F.col("lane_factor") * congestion).alias("expected_velocity"),
+        "expected_volume",
+        "congestion_factor",
+        "expected_velocity",
     )

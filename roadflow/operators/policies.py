@@ -6,6 +6,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadflow import road
 from roadflow.functions.clock import LAST_SLOT
 from roadflow.functions.columns import constant, sum_or_zero, weighted_mean
 from roadflow.functions.measures import is_speeder
@@ -38,19 +39,22 @@ STANDARD_POLICIES = (
     Policy("extra_lane", 0.75, clusters=(0, 1)),
 )
 
-# Policies become a literal in the query plan, so a rule table has to stay a short list.
-MAX_POLICIES = 10_000
+# Screening pools travel times that are within 1% of each other.
+_POOLS_PER_LOG_UNIT = 100
 
 _POLICIES_TYPE = (
     "array<struct<name string, multiplier double, clusters array<int>, slot_lo int, slot_hi int>>"
 )
 
 
-def policies_from_rules(rules: DataFrame) -> list[Policy]:
-    """The policies of a rule table, which is refused if it is too long to be one."""
-    rows = rules.take(MAX_POLICIES + 1)
-    if len(rows) > MAX_POLICIES:
-        raise ValueError(f"A rule table may hold at most {MAX_POLICIES} policies.")
+def policies_from_rules(rules: DataFrame, max_policies: int = 10_000) -> list[Policy]:
+    """The policies of a rule table.
+
+    They become a literal in query plans, so a table of more than ``max_policies`` is refused.
+    """
+    rows = rules.take(max_policies + 1)
+    if len(rows) > max_policies:
+        raise ValueError(f"Expected at most {max_policies} policies; raise max_policies for more.")
     return [
         Policy(row.policy_name, row.multiplier, tuple(row.clusters), row.slot_lo, row.slot_hi)
         for row in rows
@@ -103,11 +107,23 @@ def policy_sweep(labelled: DataFrame, policies: Sequence[Policy]) -> DataFrame:
 
 
 def fastest_policies(labelled: DataFrame, policies: Sequence[Policy], count: int) -> list[Policy]:
-    """The ``count`` policies with the lowest network-wide travel time in the sweep, best first."""
+    """The ``count`` policies that give history the lowest mean travel time, best first.
+
+    As in the forecast, a policy scales the logarithm of a congested vehicle's time.
+    """
+    similar_times = F.floor(F.log("travel_time") * _POOLS_PER_LOG_UNIT)
+    pools = (
+        with_slot(labelled)
+        .groupBy("interval_index", "cluster_num", similar_times.alias("pool"))
+        .agg(F.count("*").alias("vehicles"), F.avg("travel_time").alias("minutes"))
+    )
+    minutes, multiplier = F.col("minutes"), F.col("multiplier")
+    congested = F.col("cluster_num") == road.CONGESTED
+    changed = F.when(congested, F.pow(minutes, multiplier)).otherwise(minutes * multiplier)
     ranking = (
-        policy_sweep(labelled, policies)
-        .groupBy("policy_name")
-        .agg(F.round(weighted_mean("average_time", "vehicles"), 9).alias("average_time"))
+        apply_scenarios(pools, policies)
+        .groupBy(F.col("scenario").alias("policy_name"))
+        .agg(F.round(weighted_mean(changed, "vehicles"), 9).alias("average_time"))
         .orderBy("average_time", "policy_name")
     )
     by_name = {policy.name: policy for policy in policies}

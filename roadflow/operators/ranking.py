@@ -1,6 +1,6 @@
 """Exact ranks and rank thresholds, computed on counts per value so that ties cost nothing."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roadflow.operators.joins import broadcast_if_small, lookup, salted_lookup
 from roadflow.operators.ordering import running_totals, sum_before
-from roadflow.runtime import task_count
+from roadflow.runtime import checkpoint
 
 FASTEST_SHARE = Fraction(1, 5)
 
@@ -35,21 +35,41 @@ def reaches_share(rows_below: Column, share: Fraction) -> Column:
     return (rows_below > 0) & (rows_below * share.denominator >= needed)
 
 
+def _log_bin(value: str) -> Column:
+    return F.floor(F.log(value) * _BINS_PER_LOG_UNIT).alias("bin")
+
+
+def _histogram(binned: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Each group's bins with their ``rows``, ``rows_before`` and ``rows_total``."""
+    group = Window.partitionBy(*by)
+    return (
+        binned.groupBy(*by, "bin")
+        .agg(F.sum("rows").alias("rows"), *aggregates)
+        .withColumn("rows_before", sum_before("rows", group.orderBy("bin")))
+        .withColumn("rows_total", F.sum("rows").over(group))
+    )
+
+
 def rank_threshold(
-    df: DataFrame, value: str, share: Fraction = FASTEST_SHARE, by: Sequence[str] = ()
+    df: DataFrame,
+    value: str,
+    share: Fraction = FASTEST_SHARE,
+    by: Sequence[str] = (),
+    weight: Column | int = 1,
 ) -> DataFrame:
     """The least positive ``value`` of each group whose relative rank reaches ``share``.
 
     Returns ``threshold`` with ``below_rows`` (at or below it) and ``above_rows``. A group whose
     values never reach the share has no row. The result is exact: a histogram finds the two narrow
-    bins that can hold the threshold, and only their values are ranked one by one.
+    bins that can hold the threshold, and only their values are ranked one by one. Each row of
+    ``df`` stands for ``weight`` rows.
     """
-    binned = df.select(*by, value, F.floor(F.log(value) * _BINS_PER_LOG_UNIT).alias("bin"))
+    binned = df.select(*by, value, _log_bin(value), F.lit(weight).alias("rows"))
     bins = _bins_around_threshold(binned, share, by)
     # Without groups there are at most two such bins.
     candidates = lookup(binned, broadcast_if_small(bins) if by else F.broadcast(bins), [*by, "bin"])
     counts = candidates.groupBy(*by, value, "rows_skipped", "rows_total").agg(
-        F.count("*").alias("ties")
+        F.sum("rows").alias("ties")
     )
     rows_below = F.col("rows_skipped") + F.col("ties_before")
     rows_through = rows_below + F.col("ties")
@@ -68,13 +88,9 @@ def rank_threshold(
 
 def _bins_around_threshold(binned: DataFrame, share: Fraction, by: Sequence[str]) -> DataFrame:
     """The bin in which the rank reaches ``share`` and the next one, with the rows before them."""
-    group = Window.partitionBy(*by)
-    in_order = group.orderBy("bin")
+    in_order = Window.partitionBy(*by).orderBy("bin")
     return (
-        binned.groupBy(*by, "bin")
-        .agg(F.count("*").alias("rows"))
-        .withColumn("rows_before", sum_before("rows", in_order))
-        .withColumn("rows_total", F.sum("rows").over(group))
+        _histogram(binned, by)
         .where(reaches_share(F.col("rows_before") + F.col("rows"), share))
         .withColumn("place", F.row_number().over(in_order))
         .withColumn("rows_skipped", F.first("rows_before").over(in_order))
@@ -83,16 +99,50 @@ def _bins_around_threshold(binned: DataFrame, share: Fraction, by: Sequence[str]
     )
 
 
-def approx_rank_thresholds(
-    df: DataFrame, value: str, share: Fraction = FASTEST_SHARE, accuracy: int = 5_000
+def near_quantiles(
+    df: DataFrame, value: str, shares: Mapping[str, float], by: Sequence[str], error: float
 ) -> DataFrame:
-    """The threshold within ``1 / accuracy`` of its rank, per sensor and (null) for all of them."""
-    # A group's sketches, one per task, are merged in one place, so their number is kept bounded.
-    sketched = df.coalesce(task_count(df.sparkSession))
-    return sketched.rollup("sensor_id").agg(
-        F.count("*").alias("vehicles"),
-        F.percentile_approx(value, float(share), accuracy).alias("threshold"),
+    """Per group, its ``vehicles`` and, for each named share, a positive ``value`` at that quantile.
+
+    The value occurs in the group and its rank is off by at most ``error`` of the rows, plus one.
+    Histograms add up across any number of tasks, and the quantile's bin mostly settles it. Only
+    the values of a bin that is too crowded for that are then ranked one by one.
+    """
+    binned = df.select(*by, value, _log_bin(value), F.lit(1).alias("rows"))
+    wanted = F.greatest(F.ceil(F.col("share") * F.col("rows_total")), F.lit(1))
+    place, slack = F.col("place"), error * F.col("rows_total") + 1
+    close_end = F.when((place <= slack) | (F.col("least") == F.col("most")), F.col("least")).when(
+        F.col("rows") - place <= slack, F.col("most")
     )
+    bins = checkpoint(
+        _histogram(binned, by, F.min(value).alias("least"), F.max(value).alias("most"))
+        .withColumn("share", F.explode(F.lit(list(shares.values()))))
+        .withColumn("place", wanted - F.col("rows_before"))
+        .where(place.between(1, F.col("rows")))
+        .select(*by, "share", "rows_total", "bin", "place", close_end.alias(value))
+    )
+    found, crowded = bins.dropna(subset=value), bins.where(F.col(value).isNull()).drop(value)
+    if not crowded.isEmpty():
+        members = lookup(binned, broadcast_if_small(crowded), [*by, "bin"])
+        counts = members.groupBy(*bins.columns).agg(F.count("*").alias("ties"))
+        ranked = running_totals(counts, ["ties"], value, [*by, "share"])
+        at_place = (place - F.col("ties_before")).between(1, F.col("ties"))
+        found = found.union(ranked.where(at_place).select(*bins.columns))
+    quantiles = [
+        F.min(F.when(F.col("share") == share, F.col(value))).alias(name)
+        for name, share in shares.items()
+    ]
+    return found.groupBy(*by, F.col("rows_total").alias("vehicles")).agg(*quantiles)
+
+
+def approx_rank_thresholds(
+    df: DataFrame, value: str, share: Fraction = FASTEST_SHARE, error: float = 0.0009
+) -> DataFrame:
+    """The threshold within ``error`` of its rank, per sensor and (null) for all of them."""
+    scopes = [F.struct(F.lit(sensor).alias("sensor_id")) for sensor in (F.col("sensor_id"), None)]
+    twice = df.withColumn("scope", F.explode(F.array(*scopes)))
+    thresholds = near_quantiles(twice, value, {"threshold": float(share)}, ["scope"], error)
+    return thresholds.select("scope.sensor_id", "vehicles", "threshold")
 
 
 def segment(value: str, threshold: Column) -> Column:

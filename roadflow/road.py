@@ -1,26 +1,42 @@
-"""Facts about the stretch of road that every sensor watches, and the agency's fixed rules."""
+"""What sets one stretch of road apart from another, and the agency's fixed rules."""
 
-STRETCH_MILES = 5
-LANES = 3
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
-# A vehicle is speeding from 15 mph over the 55 mph limit.
-SPEEDING_MPH = 70
+# Mean free-flow speed of each vehicle class under the standard limit.
+CLASS_SPEEDS_MPH = {"18_wheeler": 51, "car": 61, "service_vans": 53, "suv": 58, "truck": 55}
+
+# Band risks are accidents per so many vehicles on a stretch of the standard length.
+BAND_RISK_VEHICLES = 200_000
+
+
+@dataclass(frozen=True)
+class Stretch:
+    """The constants of the road that a sensor watches; speeds are in mph.
+
+    ``capacity`` is in vehicles per interval. ``band_cuts`` are the highest speeds of all speed
+    bands but the last, and ``band_risks`` has one entry per band. Operators also accept a stretch
+    whose values are columns, which gives every row its own road.
+    """
 
-# Vehicles per interval above which the road is over capacity.
-INTERVAL_CAPACITY = 750
+    miles: float = 5.0
+    lanes: int = 3
+    speed_limit: int = 55
+    speeding_mph: float = 70.0
+    capacity: int = 750
+    band_cuts: tuple[float, ...] = (30.0, 45.0, 55.0, 65.0, 75.0)
+    band_risks: tuple[float, ...] = (1.0, 1.25, 1.75, 2.75, 5.25, 15.0)
+    class_speeds: Mapping[str, float] = field(default_factory=CLASS_SPEEDS_MPH.copy)
 
-# Regimes are numbered by rising speed: 0 congested, 1 normal, 2 fast. The cuts are the speeds at
-# which regimes 1 and 2 begin when no fitted model is used.
+
+STANDARD = Stretch()
+
+# Regimes are numbered by rising speed: 0 congested, 1 normal, 2 fast. Without a fitted model,
+# regimes 1 and 2 begin at the cuts, and the speeds are typical of each.
 REGIME_COUNT = 3
 CONGESTED = 0
 REGIME_CUTS_MPH = (32.45435, 53.31816)
-
-# Mean free-flow speed of each vehicle class.
-CLASS_SPEEDS_MPH = {"18_wheeler": 51, "car": 61, "service_vans": 53, "suv": 58, "truck": 55}
-
-# Speed bands as (highest speed in the band, accidents per BAND_RISK_VEHICLES vehicles).
-SPEED_BANDS = ((30, 1.0), (45, 1.25), (55, 1.75), (65, 2.75), (75, 5.25), (float("inf"), 15.0))
-BAND_RISK_VEHICLES = 200_000
+REGIME_SPEEDS_MPH = (22.0, 43.0, 63.0)
 
 # Traffic still creeps past a full closure, as if this much of one lane were open.
 CLOSURE_LANES = 0.25

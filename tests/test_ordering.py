@@ -92,6 +92,13 @@ def test_speed_percentiles_are_close_in_rank(spark, data_dir):
             assert_near_quantile(value, speeds[sensor, hour], quantile, 0.01)
 
 
+def test_values_that_crowd_one_bin_are_ranked_exactly(spark, many_partitions):
+    values = spark.range(1, 2_001).selectExpr("id % 2 AS odd", "60 + id / 1e7 AS x")
+    found = ranking.near_quantiles(values, "x", {"low": 0.15, "middle": 0.5}, ["odd"], 0.01)
+    expected = [(odd, 1_000, 60 + (300 - odd) / 1e7, 60 + (1_000 - odd) / 1e7) for odd in (0, 1)]
+    assert sorted(rows_of(found)) == expected
+
+
 def test_the_archive_reads_in_time_order(spark, awkward_dir, tmp_path):
     positions = archive_in_time_order(read_table(spark, awkward_dir, "observations"), str(tmp_path))
     files = sorted((tmp_path / "archive").glob("part-*"))

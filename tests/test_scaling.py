@@ -140,10 +140,20 @@ def test_filters_and_columns_reach_the_scan(spark, tiny_dir, configure):
     assert "ReadSchema: struct<sensor_id:bigint,table_name:string,velocity:double>" in plan
 
 
-def test_an_oversized_rule_table_is_refused(spark, tiny_dir, monkeypatch):
-    monkeypatch.setattr(policies, "MAX_POLICIES", 5)
+@pytest.mark.parametrize(
+    "query", [speed.approx_rank_threshold, exploration.approx_speed_percentiles]
+)
+def test_estimated_quantiles_scan_in_all_tasks(spark, tiny_dir, monkeypatch, query):
+    def refuse(*_):
+        raise AssertionError("The scan was folded into fewer tasks.")
+
+    monkeypatch.setattr(type(spark.range(0)), "coalesce", refuse)
+    assert query(spark, tiny_dir).count() > 0
+
+
+def test_an_oversized_rule_table_is_refused(spark, tiny_dir):
     with pytest.raises(ValueError, match="at most 5 policies"):
-        policies.policies_from_rules(read_table(spark, tiny_dir, "policy_rules"))
+        policies.policies_from_rules(read_table(spark, tiny_dir, "policy_rules"), max_policies=5)
 
 
 def test_scratch_space_and_checkpoints_are_in_the_shared_folder(spark):

@@ -2,12 +2,16 @@
 
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 
+from roadflow.models.regimes import fit_regimes
 from roadflow.operators.features import usable_rows
 from roadflow.operators.forecasting import ForecastSettings
 from roadflow.operators.policies import CONTROL, Policy
 from roadflow.plans import trials
+from roadflow.queries import inputs, studies
 from tests.builders import observation, table
 
 
@@ -51,3 +55,36 @@ def test_only_the_policies_that_save_most_time_are_forecast(history):
     kpis = trials.forecast_shortlist(history, ["obs_id"], candidates, 2, ForecastSettings(days=2))
     ranks = {(row.scenario, row.time_rank) for row in kpis.collect()}
     assert ranks == {("a_lot", 1), ("a_little", 2), (CONTROL, 3)}
+
+
+def test_the_ready_made_backtest_forecasts_each_roads_last_days(spark, small_dir):
+    rows = inputs.history(spark, small_dir).toArrow().to_pandas()
+    order = rows.datetime.dt.normalize().groupby(rows.sensor_id).rank(method="dense") - 1
+    unseen = rows[order > 0.75 * order.groupby(rows.sensor_id).transform("max")]
+    actual = unseen.groupby("sensor_id").travel_time.agg(["size", "mean"])
+
+    found = studies.backtest_traffic_forecast(spark, small_dir).toArrow().to_pandas()
+    found = found.set_index("sensor_id").sort_index()
+    assert found.history_vehicles.to_dict() == actual["size"].to_dict()
+    assert np.allclose(found.history_mean_time, actual["mean"])
+    forecast_mean = (
+        found.control_mean_time * found.control_vehicles
+    ).sum() / found.control_vehicles.sum()
+    assert forecast_mean == pytest.approx(unseen.travel_time.mean(), rel=0.5)
+
+
+def test_the_ready_made_shortlist_holds_the_three_fastest_policies(spark, tiny_dir):
+    history = inputs.history(spark, tiny_dir)
+    rows = fit_regimes(history).label(history).toArrow().to_pandas()
+    slots = rows.datetime.dt.hour * 4 + rows.datetime.dt.minute // 15
+    minutes, means = rows.travel_time, {}
+    for rule in pd.read_parquet(f"{tiny_dir}/policy_rules.parquet").itertuples():
+        touched = slots.between(rule.slot_lo, rule.slot_hi) & rows.cluster_num.isin(rule.clusters)
+        factor = np.where(touched, rule.multiplier, 1)
+        means[rule.policy_name] = np.where(
+            rows.cluster_num, minutes * factor, minutes**factor
+        ).mean()
+
+    kpis = studies.forecast_best_policies(spark, tiny_dir).toArrow().to_pandas()
+    assert set(kpis.scenario) == {CONTROL, *sorted(means, key=means.get)[:3]}
+    assert (kpis.average_time * kpis.vehicles).groupby(kpis.scenario).sum().idxmax() == CONTROL
