@@ -64,19 +64,27 @@ def score_accident_risk(vehicles: DataFrame, model: RiskModel) -> DataFrame:
 
 
 def fit_accident_model(
-    vehicles: DataFrame, penalty: float = PENALTY, max_iterations: int = MAX_ITERATIONS
+    vehicles: DataFrame,
+    penalty: float = PENALTY,
+    max_iterations: int = MAX_ITERATIONS,
+    weight: Column | int = 1,
 ) -> RiskModel:
-    """Fit logistic regression with an L2 penalty on standardized coefficients."""
-    with cached(tally_outcomes(vehicles)) as tally:
+    """Fit logistic regression with an L2 penalty on standardized coefficients.
+
+    Each row stands for ``weight`` vehicles.
+    """
+    with cached(tally_outcomes(vehicles, weight=weight)) as tally:
         return _fit(tally, penalty, max_iterations)
 
 
-def tally_outcomes(vehicles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def tally_outcomes(
+    vehicles: DataFrame, by: Sequence[str] = (), weight: Column | int = 1
+) -> DataFrame:
     """Equal training rows as one row with a ``weight``, which every iteration then reads once."""
     return (
         with_time_features(with_known_outcome(vehicles))
         .groupBy(*by, *FEATURES, "accident")
-        .agg(F.count("*").alias("weight"))
+        .agg(F.sum(F.lit(weight)).alias("weight"))
     )
 
 

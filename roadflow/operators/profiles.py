@@ -1,19 +1,26 @@
 """What each road's history says about each time of day: the input of the forecast."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow import road
 from roadflow.operators.choices import choice_table
 from roadflow.operators.features import interval_volume
-from roadflow.operators.intervals import SLOT, with_day, with_slot
+from roadflow.operators.intervals import INTERVAL, SLOT, with_day, with_slot
 from roadflow.operators.joins import lookup
 from roadflow.operators.summaries import volume_distribution
+from roadflow.runtime import checkpoint
 
 
 def volume_profile(history: DataFrame) -> DataFrame:
     """Vehicle-weighted mean and deviation of volume per sensor and slot; 0 where undefined."""
-    distribution = volume_distribution(interval_volume(history))
+    return _usual_volumes(interval_volume(history))
+
+
+def _usual_volumes(intervals: DataFrame) -> DataFrame:
+    distribution = volume_distribution(intervals)
     return distribution.select(*SLOT, "mean_volume", "stddev_volume").fillna({"stddev_volume": 0})
 
 
@@ -70,9 +77,33 @@ def slot_profiles(labelled: DataFrame) -> DataFrame:
     """Everything that the forecast draws from, in one row per sensor and slot with history.
 
     The regimes are nested in that row, so that vehicles can be drawn from it without any join.
+    The vehicles are read once, and one vehicle has no spread.
     """
-    regimes = choice_table(regime_times(labelled), SLOT, "cluster_num", "frequency")
-    return volume_profile(labelled).join(regimes, SLOT).join(congested_times(labelled), "sensor_id")
+    levels = [INTERVAL, [*SLOT, "cluster_num"], ["sensor_id", "cluster_num"]]
+    moments = []
+    for name, value in {"time": F.col("travel_time"), "log_time": F.log("travel_time")}.items():
+        spread = F.coalesce(F.stddev_samp(value), F.lit(0.0))
+        moments += [F.avg(value).alias(f"mean_{name}"), spread.alias(f"stddev_{name}")]
+    grouped = with_slot(labelled).groupingSets(levels, *INTERVAL, "interval_index", "cluster_num")
+    totals = checkpoint(grouped.agg(F.count("*").alias("frequency"), *moments))
+
+    all_day = totals.where(F.col("interval_index").isNull())
+    return join_profiles(
+        _usual_volumes(totals.dropna(subset="datetime").withColumnRenamed("frequency", "volume")),
+        totals.dropna(subset="interval_index"),
+        all_day.where(F.col("cluster_num") == road.CONGESTED),
+    )
+
+
+def join_profiles(
+    volumes: DataFrame, regimes: DataFrame, congestion: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    """``slot_profiles`` from a ``volume_profile``, ``regime_times`` and ``congested_times``."""
+    slot, sensor = [*by, *SLOT], [*by, "sensor_id"]
+    times = regimes.select(*slot, "cluster_num", "frequency", "mean_time", "stddev_time")
+    return volumes.join(choice_table(times, slot, "cluster_num", "frequency"), slot).join(
+        congestion.select(*sensor, "mean_log_time", "stddev_log_time"), sensor, "left"
+    )
 
 
 def attach_slot_profiles(vehicles: DataFrame, labelled: DataFrame) -> DataFrame:

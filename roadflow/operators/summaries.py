@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadflow.functions.clock import slot_angle
 from roadflow.functions.measures import is_accident, is_speeder, speed_and_time_statistics
 from roadflow.operators.intervals import with_slot
 from roadflow.operators.joins import broadcast_if_small, lookup
@@ -56,19 +57,32 @@ def volume_distribution(intervals: DataFrame, by: Sequence[str] = BY_SENSOR) ->
     ``mean_volume`` and ``stddev_volume`` are what the average vehicle experiences: an interval
     weighs as much as its volume. ``interval_mean`` and ``interval_stddev`` take each one once.
     """
-    volume = F.col("volume").cast("decimal(19, 0)")
     sums = (
         with_slot(intervals)
         .groupBy(*by, "interval_index")
         .agg(
-            F.sum("volume").alias("count"),
-            F.sum(volume * volume).alias("squares"),
-            F.sum(volume * volume * volume).alias("cubes"),
+            *volume_power_sums(),
             F.count("*").alias("intervals"),
             F.avg("volume").alias("interval_mean"),
             F.stddev_samp("volume").alias("interval_stddev"),
         )
     )
+    unweighted = ["interval_mean", "interval_stddev"]
+    return sums.select(*by, "interval_index", "count", "intervals", *volume_moments(), *unweighted)
+
+
+def volume_power_sums() -> list[Column]:
+    """Exact aggregates of interval volumes, which add up across days."""
+    volume = F.col("volume").cast("decimal(19, 0)")
+    return [
+        F.sum("volume").alias("count"),
+        F.sum(volume * volume).alias("squares"),
+        F.sum(volume * volume * volume).alias("cubes"),
+    ]
+
+
+def volume_moments() -> list[Column]:
+    """``mean_volume`` and ``stddev_volume`` from the ``volume_power_sums``."""
     # The power sums are centred on the mean's whole part in exact arithmetic. In floating point,
     # a busy road with steady volumes would lose its whole variance to cancellation.
     count, squares = F.col("count"), F.col("squares")
@@ -76,15 +90,16 @@ def volume_distribution(intervals: DataFrame, by: Sequence[str] = BY_SENSOR) ->
     fraction = remainder.cast("double") / count
     around_whole = (F.col("cubes") - whole * (squares + remainder)).cast("double")
     variance = F.try_divide(around_whole - count * fraction * fraction, count - 1)
-    return sums.select(
-        *by,
-        "interval_index",
-        "count",
-        "intervals",
-        (whole + fraction).alias("mean_volume"),
-        F.sqrt(variance).alias("stddev_volume"),
-        "interval_mean",
-        "interval_stddev",
+    return [(whole + fraction).alias("mean_volume"), F.sqrt(variance).alias("stddev_volume")]
+
+
+def volume_results(intervals: DataFrame) -> DataFrame:
+    """The ``volume_distribution`` of a result set, from each scenario's interval volumes."""
+    angle = slot_angle("interval_index")
+    return (
+        volume_distribution(intervals, BY_SCENARIO)
+        .withColumn("time_vector", F.array(F.round(F.cos(angle), 9), F.round(F.sin(angle), 9)))
+        .select(*BY_SCENARIO, *RESULTS["volume_distribution"])
     )
 
 
@@ -103,8 +118,8 @@ def scenario_datasets(totals: DataFrame) -> dict[str, DataFrame]:
         "cluster_summary": totals.where(~has_slot & ~has_time),
         "time_distribution": totals.where(has_slot),
         "cluster_frequencies": totals.where(has_slot).withColumnRenamed("count", "frequency"),
-        "volume_distribution": volume_distribution(
-            totals.where(has_time).withColumnRenamed("count", "volume"), BY_SCENARIO
+        "volume_distribution": volume_results(
+            totals.where(has_time).withColumnRenamed("count", "volume")
         ),
     }
     return {

@@ -1,24 +1,45 @@
-"""A forecast that is made afresh as each day of history arrives."""
+"""A forecast that is made afresh as each day of history arrives.
+
+The job keeps, in its ``output`` folder::
+
+    summaries/  what the fits need of each day of history
+    models/     the models as of each day
+    profiles/   the slot profiles as of each day
+    forecasts/  the forecast as it stands
+    done/       each finished day's checksum and, if it could not be fitted, the reason
+"""
 
 import datetime as dt
-from dataclasses import replace
+import json
+import logging
+from collections.abc import Mapping
+from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadflow.functions.clock import slot_start
 from roadflow.functions.columns import literal_rows
-from roadflow.operators.forecasting import ForecastSettings
-from roadflow.operators.intervals import with_day
+from roadflow.models import incremental
+from roadflow.models.training import TrafficModels
+from roadflow.operators.forecasting import ForecastSettings, forecast_vehicles
+from roadflow.operators.intervals import INTERVAL, with_day
 from roadflow.plans import modelling
+from roadflow.runtime import checkpoint, concurrently
 from roadflow.schemas import FORECAST
-from roadflow.sources.files import exists
+from roadflow.sources.files import exists, read_document, write_document
 from roadflow.sources.forecast_csv import read_forecasts, write_forecasts
-from roadflow.sources.tables import StoredTable, distinct_days
+from roadflow.sources.model_store import models_from_dict
+from roadflow.sources.tables import DayTable
 
 DAYS_AHEAD = 7
 
+_KEY = ["obs_id"]
 _FIELDS = {**FORECAST, "as_of": "date"}
 
+logger = logging.getLogger(__name__)
+
 
 def reforecast_new_days(
     history: DataFrame,
@@ -26,35 +47,96 @@ def reforecast_new_days(
     since: dt.date = dt.date.min,
     settings: ForecastSettings = ForecastSettings(days=DAYS_AHEAD),
 ) -> list[dt.date]:
-    """Forecast afresh after each day of usable observations that is new; return those days.
+    """Refit and forecast as of each day that the usable observations bring news for.
 
-    A day is new if it is no earlier than ``since`` and later than the last one done. It counts as
-    done only once its forecast is in place, so a stopped run resumes with the day it was on.
+    Those are the days that are new or have changed, and all after them, from ``since`` on; they
+    are returned. Each gets models and profiles of all history up to it, and its forecast replaces
+    the days after it. A day with too little history is recorded, and leaves the forecast as it is.
+    Days count as done only once all is in place, so a stopped run can simply be started again.
     """
-    spark = history.sparkSession
-    done = StoredTable(f"{output}/done", {"day": "date"})
-    last_done = max(distinct_days(done.read(spark)), default=dt.date.min)
-    days = [day for day in distinct_days(with_day(history)) if day >= since and day > last_done]
+    spark, dated = history.sparkSession, with_day(history)
+    done = read_progress(spark, output)
+    content = F.bit_xor(F.xxhash64(*_KEY, *INTERVAL, "velocity", "travel_time", "accident"))
+    checksums = dict(dated.groupBy("day").agg(content).collect())
+    changed = [day for day, own in checksums.items() if done.get(day, {}).get("checksum") != own]
+    if not changed:
+        return []
+
+    summaries = _update_summaries(dated.where(F.col("day").isin(changed)), output)
+    done |= {day: {"checksum": checksums[day]} for day in changed}
+    days = sorted(day for day in done if day >= max(since, min(changed)))
+    models, reasons = incremental.fit_models_as_of(summaries, days) if days else ({}, {})
+    if models:
+        _publish(
+            checkpoint(incremental.profiles_as_of(summaries, models)), models, output, settings
+        )
     for day in days:
-        _reforecast(history, day, output, settings)
-        done.append(literal_rows(spark, done.fields, [(day.isoformat(),)]))
+        done[day]["not_fitted"] = reasons.get(day)
+        if day in reasons:
+            logger.warning("No forecast as of %s. %s", day, reasons[day])
+    write_document(spark, f"{output}/done", {str(day): entry for day, entry in done.items()})
     return days
 
 
-def _reforecast(
-    history: DataFrame, as_of: dt.date, output: str, settings: ForecastSettings
+def _update_summaries(arrived: DataFrame, output: str) -> dict[str, DataFrame]:
+    """Store the summaries of the arrived days, and return those of all days."""
+    spark, fresh = arrived.sparkSession, incremental.summarize_days(arrived, _KEY)
+    tables = {
+        name: DayTable(f"{output}/summaries/{name}", fields)
+        for name, fields in incremental.SUMMARIES.items()
+    }
+    concurrently(spark, *[partial(tables[name].replace_days, rows) for name, rows in fresh.items()])
+    return {name: table.read(spark) for name, table in tables.items()}
+
+
+def _publish(
+    profiles: DataFrame,
+    models: Mapping[dt.date, TrafficModels],
+    output: str,
+    settings: ForecastSettings,
 ) -> None:
-    """Refit on history up to ``as_of`` and replace the forecast days after it.
+    """Store each day's models, profiles and forecast.
 
-    Earlier days keep the last forecast made for them. Each day's models and profiles are kept too.
+    Forecast days that the next of these days would replace at once are not drawn.
     """
-    tomorrow = as_of + dt.timedelta(days=1)
-    known = history.where(F.col("datetime") < F.lit(tomorrow).cast("timestamp_ntz"))
-    learned = f"{output}/learned/{as_of}"
-    modelling.learn(known, ["obs_id"], learned)
-    ahead = modelling.draw_forecast(known.sparkSession, learned, replace(settings, start=tomorrow))
-    stamped = ahead.withColumn("as_of", F.lit(as_of))
-    write_forecasts(stamped, modelling.forecast_folder(output), _FIELDS)
+    spark, days = profiles.sparkSession, list(models)
+    reach = [min((later - day).days, settings.days) for day, later in zip(days, days[1:])]
+    as_of = incremental.by_step(map(str, days), "date")
+    last_day = F.date_add(as_of, incremental.by_step([*reach, settings.days], "int"))
+    calendar = (
+        profiles.withColumn("day", F.explode(F.sequence(F.date_add(as_of, 1), last_day)))
+        .withColumn("datetime", slot_start("day", "interval_index"))
+        .withColumn("as_of", as_of)
+    )
+    scorers = incremental.stacked_models(list(models.values()))
+    vehicles = forecast_vehicles(calendar, *scorers, settings.policies, settings.seed, ["as_of"])
+
+    dated_profiles = profiles.withColumn("day", as_of).drop("step")
+    profile_table = DayTable(f"{output}/profiles", dict(dated_profiles.dtypes))
+    model_table = _model_table(output)
+    saved = [(json.dumps(asdict(own)), str(day)) for day, own in models.items()]
+    concurrently(
+        spark,
+        lambda: write_forecasts(vehicles, modelling.forecast_folder(output), _FIELDS),
+        lambda: profile_table.replace_days(dated_profiles),
+        lambda: model_table.replace_days(literal_rows(spark, model_table.fields, saved)),
+    )
+
+
+def _model_table(output: str) -> DayTable:
+    return DayTable(f"{output}/models", {"models": "string", "day": "date"})
+
+
+def read_progress(spark: SparkSession, output: str) -> dict[dt.date, dict]:
+    """Each finished day's ``checksum`` and, under ``not_fitted``, why it has no forecast."""
+    saved = read_document(spark, f"{output}/done") or {}
+    return {dt.date.fromisoformat(day): entry for day, entry in saved.items()}
+
+
+def read_models(spark: SparkSession, output: str, as_of: dt.date) -> TrafficModels | None:
+    """The models that were fitted on history through a day; None if there are none."""
+    saved = _model_table(output).read_days(spark, [as_of]).first()
+    return models_from_dict(json.loads(saved.models)) if saved else None
 
 
 def read_rolling_forecast(spark: SparkSession, output: str) -> DataFrame:

@@ -117,6 +117,7 @@ RESULTS: Mapping[str, Fields] = {
     "time_distribution": {"interval_index": "int", **_ENCODINGS, "count": "bigint", **_STATISTICS},
     "volume_distribution": {
         "interval_index": "int",
+        "time_vector": "array<double>",
         "count": "bigint",
         "mean_volume": "double",
         "stddev_volume": "double",

@@ -39,10 +39,15 @@ def test_constant_and_collinear_features_do_not_upset_least_squares():
     assert least_squares(rows[:1].T @ rows[:1], features).intercept == pytest.approx(3.6)
 
 
-def test_a_segment_without_rows_borrows_the_other_line(spark):
-    vehicles = table(spark, "observations", [observation(1, velocity=75.0), observation(2)])
-    model = speed.fit_speed_model(with_fixed_regime(vehicles), speed.speed_threshold(vehicles))
-    assert model.threshold == 5.0 and model.primary == model.secondary
+def test_a_segment_is_fitted_on_its_own_rows_or_not_at_all(spark):
+    rows = [observation(1, velocity=75.0), observation(2), observation(3, velocity=16.0)]
+    vehicles = with_fixed_regime(table(spark, "observations", rows))
+    model = speed.fit_speed_model(vehicles, 5.0)
+    assert (model.primary.train_rows, model.secondary.train_rows) == (1, 2)
+    assert model.primary.intercept == pytest.approx(2)
+    assert speed.fit_speed_model(vehicles, 4.0).secondary.intercept == pytest.approx(75**0.25)
+    with pytest.raises(ValueError, match="No training vehicle is above"):
+        speed.fit_speed_model(vehicles, 20.0)
 
 
 def test_the_split_is_a_tenth_and_never_moves_a_row(spark, data_dir):

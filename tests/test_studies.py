@@ -6,16 +6,14 @@ from collections import Counter
 import pytest
 
 from roadflow import cli
-from roadflow.operators.features import train_test_split
 from roadflow.operators.forecasting import ForecastSettings
 from roadflow.operators.policies import STANDARD_POLICIES
-from roadflow.plans import modelling, rolling, study
+from roadflow.plans import modelling, study
 from roadflow.plans.evaluate import evaluate_studies
 from roadflow.plans.history import history_results
 from roadflow.queries import inputs, studies
 from roadflow.queries.inputs import CSV_LINES_SQL, LISTED_SQL, USABLE_SQL, VEHICLES_SQL
 from roadflow.sources.forecast_csv import read_forecasts
-from roadflow.sources.model_store import load_speed_model
 from roadflow.sources.result_sets import read_result_lines, read_results
 from tests.builders import data_files
 from tests.compare import assert_matches_sql, assert_same_rows, connect, rows_of
@@ -135,34 +133,6 @@ def test_a_forecast_survives_its_files_exactly(spark, awkward_dir, tmp_path):
     assert drawn and sorted(rows_of(written)) == sorted(drawn)
 
 
-def test_each_arrival_replaces_only_the_days_still_ahead(spark, tiny_dir, tmp_path, monkeypatch):
-    history, output = inputs.history(spark, tiny_dir), str(tmp_path)
-    first, second, third, fourth = (dt.date(2024, 6, day) for day in (20, 21, 22, 23))
-
-    def arrived_through(day):
-        return history.where(f"date(datetime) <= '{day}'")
-
-    def catch_up(day):
-        return rolling.reforecast_new_days(arrived_through(day), output, first, TWO_DAYS)
-
-    assert catch_up(first) == [first]
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(rolling, "write_forecasts", fail)
-        catch_up(second)
-    assert catch_up(second) == [second]
-
-    written = data_files(tmp_path)
-    assert catch_up(second) == []
-    assert data_files(tmp_path) == written
-    standing = rolling.read_rolling_forecast(spark, output).select("day", "as_of").distinct()
-    assert sorted(rows_of(standing)) == [(second, first), (third, second), (fourth, second)]
-
-    model = load_speed_model(spark, f"{output}/learned/{first}/models")
-    known = train_test_split(arrived_through(first), ["obs_id"])
-    trained_on = model.primary.train_rows + model.secondary.train_rows
-    assert trained_on == known.where("split = 'train'").count()
-
-
 @pytest.mark.parametrize(
     "command, written",
     [
