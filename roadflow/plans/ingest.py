@@ -56,15 +56,12 @@ def merge_delivery(delivery: DataFrame, store: str) -> None:
     if not days:
         return
 
-    kept = (
-        table.read_days(spark, days)
-        .dropna(subset="reading_id")
-        .join(changes, "reading_id", "left_anti")
-    )
-    # A day is only replaced if it has a row, so one that a reading leaves gets a blank.
-    blanks = changes.where("stored_day != day").select(F.col("stored_day").alias("day"))
-    news = changes.select(*_VERSIONED).unionByName(blanks, allowMissingColumns=True).distinct()
-    table.replace_days(kept.unionByName(news))
+    kept = table.read_days(spark, days).join(changes, "reading_id", "left_anti")
+    versions = kept.unionByName(changes.select(*_VERSIONED).distinct())
+    deserted = set(days) - set(distinct_days(versions))
+    table.replace_days(versions)
+    for day in deserted:
+        table.empty_day(spark, day)
 
 
 def _newer_versions(delivery: DataFrame, stored: DataFrame) -> DataFrame:

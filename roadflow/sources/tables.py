@@ -73,6 +73,11 @@ class DayTable(StoredTable):
         """
         self._overwrite(rows, "dynamic")
 
+    def empty_day(self, spark: SparkSession, day: dt.date) -> None:
+        """Replace a day with a file that has no rows."""
+        nothing = literal_rows(spark, self.fields, []).drop("day")
+        nothing.write.parquet(f"{self.path}/day={day}", "overwrite")
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gathers a quiet day in one file and splits a busy one over many tasks.
         return rows.select(*self.fields).hint("rebalance", "day").write.partitionBy("day")

@@ -41,6 +41,7 @@ def test_a_moved_reading_empties_its_day_and_touches_no_other(spark, tmp_path):
     tuesday = data_files(tmp_path / "versions" / "day=2024-06-04")
     assert merge(spark, tmp_path, reading(1, WEDNESDAY)) == [(1, at(WEDNESDAY)), (2, at(TUESDAY))]
     assert tuesday and data_files(tmp_path / "versions" / "day=2024-06-04") == tuesday
+    assert spark.read.parquet(str(tmp_path / "versions")).count() == 2
 
     everything = data_files(tmp_path)
     merge(spark, tmp_path, reading(1, WEDNESDAY), reading(1))
