@@ -35,7 +35,7 @@ _OPTIONS = {
     "--seed": {"type": int, "default": _DEFAULTS.seed, "help": "seed of all draws"},
     "--start": {"type": dt.date.fromisoformat, "default": _DEFAULTS.start, "help": "first day"},
     "--days": {"type": int, "default": _DEFAULTS.days, "help": "number of days to forecast"},
-    "--since": {"type": dt.date.fromisoformat, "required": True, "help": "first day to refit on"},
+    "--since": {"type": dt.date.fromisoformat, "default": dt.date.min, "help": "first day to fit"},
     "--ahead": {"type": int, "default": rolling.DAYS_AHEAD, "help": "number of days to forecast"},
     "--through": {"type": dt.date.fromisoformat, "default": dt.date.max, "help": "last day"},
     "--sensor": {"type": int, "required": True, "help": "id of the sensor"},
@@ -43,7 +43,7 @@ _OPTIONS = {
     "--load-no": {"type": int, "required": True, "help": "number that identifies this load"},
     "--once": {"action": "store_true", "help": "process what has landed, then stop"},
     "--partitions": {"type": int, "default": 16, "help": "state partitions; fixed at first start"},
-    "--files": {"type": int, "default": 1_000, "help": "most files to read in one micro-batch"},
+    "--files": {"type": int, "default": 64, "help": "most files of a source in one micro-batch"},
     "name": {"choices": _STREAMS, "help": "which streaming job to run"},
 }
 _FORECAST_OPTIONS = ["--seed", "--start", "--days"]
@@ -122,12 +122,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a streaming job on the landing folders under the input."""
     job, sources = _STREAMS[args.name]
     session = landing.stream_session(spark, args.partitions)
-    streams = [landing.read_landing(session, args.input, name, args.files) for name in sources]
-    writer = job(*streams, args.output)
-    if args.once:
-        landing.catch_up(writer)
-    else:
-        writer.start().awaitTermination()
+    report = landing.run_live(session, job, sources, args.input, args.output, args.files, args.once)
+    print(f"Caught up; {report.late_rows} rows came too late to be counted.")
 
 
 _COMMANDS = {

@@ -20,6 +20,7 @@ from roadflow.queries.inputs import (
     USABLE_SQL,
     slot_sql,
 )
+from roadflow.queries.norms import primary_chain_sql
 from roadflow.runtime import checkpoint, scratch_folder
 from roadflow.sources.tables import read_table
 from roadflow.streaming import feed, incidents, regimes
@@ -91,6 +92,18 @@ FROM live LEFT JOIN usual USING (sensor_id, interval_index)
 GROUP BY sensor_id, datetime, mean_volume"""
 
 
+def stream_primary_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert per primary incident, from reports that arrive out of order."""
+    output = _replayed(spark, data_dir, incidents.alert_primary_incidents, "incidents")
+    return incidents.read_alerts(spark, output)
+
+
+STREAM_PRIMARY_INCIDENTS_SQL = f"""
+WITH RECURSIVE {CLOSURES_SQL}, {primary_chain_sql("(SELECT * FROM closures WHERE on_time)")}
+SELECT incident_id, sensor_id, started_at, ends_at, lanes_open
+FROM chain WHERE primary_id = incident_id"""
+
+
 def stream_incident_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live vehicles matched to the live incident reports that cover them."""
     output = _replayed(spark, data_dir, incidents.match_incident_impact, "sensor_feed", "incidents")

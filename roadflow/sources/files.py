@@ -1,17 +1,48 @@
 """Small things on any file system that Spark can reach."""
 
 import json
+import time
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def locate(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system for ``path``, and the path as that file system spells it in full."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return file_system, file_system.makeQualified(location)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    settings = spark._jsparkSession.sessionState().newHadoopConf()
-    return location.getFileSystem(settings).exists(location)
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make sure that there is a folder at ``path``."""
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def hand_over_in_order(spark: SparkSession, staging: str, folder: str) -> None:
+    """Move the part files of a write into ``folder`` in name order, with rising timestamps.
+
+    A file stream takes files by timestamp, and parallel tasks finish theirs in any order.
+    """
+    file_system, staged = locate(spark, staging)
+    target = locate(spark, folder)[1]
+    file_system.mkdirs(target)
+    names = sorted(entry.getPath().getName() for entry in file_system.listStatus(staged))
+    stamp_ms = 0
+    for name in names:
+        if name.startswith("part-"):
+            stamp_ms = max(stamp_ms + 1, time.time_ns() // 1_000_000)
+            file_system.setTimes(staged.suffix(f"/{name}"), stamp_ms, -1)
+            if not file_system.rename(staged.suffix(f"/{name}"), target.suffix(f"/{name}")):
+                raise OSError(f"Could not move {name} from {staging} to {folder}.")
 
 
 def write_report(df: DataFrame, path: str) -> None:

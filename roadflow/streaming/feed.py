@@ -14,7 +14,6 @@ from roadflow.schemas import TABLES, VEHICLE
 from roadflow.sources.tables import DayTable
 from roadflow.streaming import sinks
 from roadflow.streaming.landing import DISORDER_MINUTES
-from roadflow.streaming.repeats import thin_repeats
 
 # How far behind the newest on-time event another on-time event can still be.
 WATERMARK_DELAY = f"{readings.ON_TIME_MINUTES + DISORDER_MINUTES} minutes"
@@ -33,6 +32,7 @@ _STATS = {
     "avg_velocity": "double",
 }
 _DEVIATION = {**_INTERVAL, "volume": "bigint", "mean_volume": "double", "volume_ratio": "double"}
+_HOUR = ["sensor_id", "window_start"]
 _RISK = {
     "sensor_id": "bigint",
     "window_start": "timestamp_ntz",
@@ -96,8 +96,7 @@ def live_readings(feed: DataFrame) -> DataFrame:
     on_time = readings.arrived_on_time("passed_at", "received_at")
     kept = feed.where(on_time & is_measure("velocity")).drop("vehicle_type")
     return (
-        thin_repeats(kept)
-        .withColumn("passed_instant", clock.as_instant("passed_at"))
+        kept.withColumn("passed_instant", clock.as_instant("passed_at"))
         .withWatermark("passed_instant", WATERMARK_DELAY)
         .dropDuplicates([*_VERSION, "passed_instant"])
     )
@@ -114,7 +113,8 @@ def _quarter_hour_counts(feed: DataFrame) -> DataFrame:
 
 def track_interval_stats(feed: DataFrame, output: str) -> DataStreamWriter:
     """Keep each sensor's vehicles, speeders, accidents and mean speed per quarter hour."""
-    return sinks.publish_updates(_quarter_hour_counts(feed).select(*_STATS), output)
+    stats = _quarter_hour_counts(feed).select(*_STATS)
+    return sinks.publish_updates(stats, output, INTERVAL, clock.day_of("datetime"))
 
 
 def read_interval_stats(spark: SparkSession, output: str) -> DataFrame:
@@ -126,7 +126,8 @@ def track_volume_deviation(feed: DataFrame, output: str, profile: DataFrame) ->
     """Keep each live interval's volume beside the usual one from a stored ``volume_profile``."""
     compared = with_slot(_quarter_hour_counts(feed)).join(profile, SLOT, "left")
     ratios = compared.withColumn("volume_ratio", F.try_divide("volume", "mean_volume"))
-    return sinks.publish_updates(ratios.select(*_DEVIATION), output)
+    deviations = ratios.select(*_DEVIATION)
+    return sinks.publish_updates(deviations, output, INTERVAL, clock.day_of("datetime"))
 
 
 def read_volume_deviation(spark: SparkSession, output: str) -> DataFrame:
@@ -149,9 +150,9 @@ def track_accident_risk(
         )
         .withColumn("window_start", clock.as_wall_clock("window.start"))
     )
-    return sinks.publish_updates(hours.select(*_RISK), output)
+    return sinks.publish_updates(hours.select(*_RISK), output, _HOUR, clock.day_of("window_start"))
 
 
 def read_accident_risk(spark: SparkSession, output: str) -> DataFrame:
     """The current table of ``track_accident_risk``."""
-    return sinks.read_latest(spark, output, _RISK, ["sensor_id", "window_start"])
+    return sinks.read_latest(spark, output, _RISK, _HOUR)

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,6 @@ from roadflow.runtime import runs_in_tasks
 from roadflow.streaming import sinks
 from roadflow.streaming.feed import WATERMARK_DELAY, live_readings
 from roadflow.streaming.landing import DISORDER_MINUTES
-from roadflow.streaming.repeats import thin_repeats
 
 # Stateful joins get no help with skew, so a crowded interval is spread over this many keys.
 JOIN_SALTS = 8
@@ -56,7 +56,7 @@ def alert_primary_incidents(reports: DataFrame, output: str) -> DataStreamWriter
     therefore release the last alerts of a quiet spell with a heartbeat: a row without a start.
     """
     clocked = (
-        thin_repeats(reports.select(*incidents.INCIDENT, "reported_at"))
+        reports.select(*incidents.INCIDENT, "reported_at")
         .withColumn("reported_instant", clock.as_instant("reported_at"))
         .withWatermark("reported_instant", f"{DISORDER_MINUTES} minutes")
     )
@@ -81,6 +81,12 @@ def alert_primary_incidents(reports: DataFrame, output: str) -> DataStreamWriter
     return sinks.publish_rows(alerts.select(*typed), output)
 
 
+def _first_per_start(reports: np.ndarray) -> np.ndarray:
+    """The report with the least id for each start, in order of start."""
+    ordered = reports[np.lexsort(reports.T[::-1])]
+    return ordered[np.unique(ordered[:, 0], return_index=True)[1]]
+
+
 @runs_in_tasks
 def _settle_reports(
     sensor_day: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
@@ -90,22 +96,21 @@ def _settle_reports(
     The state holds under an hour of reports, one per start time, and goes when the day is over.
     """
     waiting, cleared_us, day_end_us = state.get if state.exists else ([], None, None)
-    reports = {report[0]: list(report) for report in waiting}
+    reports = np.array(waiting, np.int64).reshape(-1, len(_REPORT))
     for chunk in arrivals:
-        for report in chunk[_REPORT].to_numpy().tolist():
-            reports[report[0]] = min(report, reports.get(report[0], report))
+        reports = _first_per_start(np.vstack([reports, chunk[_REPORT].to_numpy()]))
+    starts = reports[:, 0].copy()
     if day_end_us is None:
-        day_end_us = (min(reports) // _DAY_US + 1) * _DAY_US
+        day_end_us = (int(starts[0]) // _DAY_US + 1) * _DAY_US
 
+    # Each step jumps past one primary incident, so there are no more than the day has minutes.
     final_through_us = state.getCurrentWatermarkMs() * 1000 - _REPORT_DEADLINE_US
-    primaries, waiting = [], []
-    for report in sorted(reports.values()):
-        start_us, _, duration_min, _ = report
-        if start_us > final_through_us:
-            waiting.append(report)
-        elif cleared_us is None or start_us > cleared_us:
-            primaries.append([sensor_day[0], *report])
-            cleared_us = start_us + duration_min * _MINUTE_US
+    final, primaries = starts.searchsorted(final_through_us, "right"), []
+    while (first := 0 if cleared_us is None else starts.searchsorted(cleared_us, "right")) < final:
+        start_us, _, duration_min, _ = report = reports[first].tolist()
+        primaries.append([sensor_day[0], *report])
+        cleared_us = start_us + duration_min * _MINUTE_US
+    waiting = reports[final:].tolist()
 
     next_event_us = waiting[0][0] if waiting else day_end_us
     if next_event_us > final_through_us:
@@ -133,7 +138,8 @@ def match_incident_impact(
         }
     )
     closures = (
-        thin_repeats(reports.where(_is_live_closure()).select(*incidents.INCIDENT))
+        reports.where(_is_live_closure())
+        .select(*incidents.INCIDENT)
         .withColumn("started_instant", clock.as_instant("started_at"))
         .withWatermark("started_instant", WATERMARK_DELAY)
         .dropDuplicates(["incident_id", "started_instant"])

@@ -1,19 +1,27 @@
 """Streams from landing folders, and replaying an archive through a streaming job.
 
-A streaming job here is a function from streams to a ``DataStreamWriter``. The caller chooses the
-trigger: ``.start()`` runs it continuously, and ``catch_up`` runs it until it has nothing to do.
+A streaming job here is a function from streams to a ``DataStreamWriter``. A watermark moves only
+between micro-batches, so a job's state is one batch plus the last minutes before it. Feeds are
+therefore laid out as files of bounded size in order of arrival, and a batch takes only a few.
 """
 
-from collections.abc import Callable, Mapping
+import logging
+import uuid
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from roadflow.functions import clock
 from roadflow.operators.deliveries import in_arrival_order
+from roadflow.operators.readings import ON_TIME_MINUTES
 from roadflow.runtime import task_count
 from roadflow.schemas import TABLES, ddl
 from roadflow.sources.daily_csv import restore_daily_files
+from roadflow.sources.files import exists, hand_over_in_order, make_folder
+from roadflow.streaming import sinks
 
 # The feeds that land as Parquet files, each with the column that holds its arrival time.
 ARRIVAL = {"sensor_feed": "received_at", "incidents": "reported_at"}
@@ -21,35 +29,81 @@ ARRIVAL = {"sensor_feed": "received_at", "incidents": "reported_at"}
 # The source whose daily CSV files land as they are, in no particular order.
 DAILY_FILES = "observation_lines"
 
-# Feeds come in order of arrival, give or take this many minutes between the gateway's files.
+# Feeds come in order of arrival, give or take this many minutes between the gateway's deliveries.
 DISORDER_MINUTES = 10
 
+ROWS_PER_FILE = 250_000
+
+# State is kept off the heap, and a commit uploads only what changed.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _REPLAYED_ROWS_PER_PARTITION = 25_000
 
+logger = logging.getLogger(__name__)
+
+
+@dataclass
+class RunReport:
+    """What a job did in the micro-batches seen so far."""
+
+    last_batch: int = -1
+    late_rows: int = 0
+    peak_state_rows: int = 0
+
+    def follow(self, job: StreamingQuery, feeders: Sequence[StreamingQuery] = ()) -> "RunReport":
+        """Wait until the job ends, logging any rows it drops. A failure of any query is raised."""
+        while not job.awaitTermination(1):
+            self._note(job)
+            for feeder in feeders:
+                if failure := feeder.exception():
+                    raise failure
+        self._note(job)
+        return self
+
+    def _note(self, job: StreamingQuery) -> None:
+        for batch in job.recentProgress:
+            if batch.batchId > self.last_batch and "addBatch" in batch.durationMs:
+                late = sum(step.numRowsDroppedByWatermark for step in batch.stateOperators)
+                held = sum(step.numRowsTotal for step in batch.stateOperators)
+                self.last_batch, self.late_rows = batch.batchId, self.late_rows + late
+                self.peak_state_rows = max(self.peak_state_rows, held)
+                if late:
+                    logger.warning("Batch %d dropped %d rows as too late.", batch.batchId, late)
+
 
 def stream_session(spark: SparkSession, partitions: int) -> SparkSession:
     """A session like ``spark`` whose streams keep their state in this many partitions.
 
     Every micro-batch commits every partition, and nothing merges small ones as in a batch query.
-    The number that suits large batch shuffles is therefore far too high for most streams.
+    The number that suits large batch shuffles is therefore far too high for most streams. State
+    goes to RocksDB unless ``spark`` names another store.
     """
     session = spark.newSession()
-    for name, value in spark.conf.getAll.items():
-        if session.conf.isModifiable(name):
+    for name, value in {**_STATE_STORE, **spark.conf.getAll}.items():
+        if name in _STATE_STORE or session.conf.isModifiable(name):
             session.conf.set(name, value)
     session.conf.set("spark.sql.shuffle.partitions", partitions)
     return session
 
 
 def read_landing(
-    spark: SparkSession, landing: str, source: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    landing: str,
+    source: str,
+    files_per_batch: int | None = None,
+    remembered_days: int = 90,
 ) -> DataFrame:
     """The files that land in ``<landing>/<source>``, as a stream with a declared schema.
 
-    ``files_per_batch`` works off a backlog in bounded steps, oldest files first.
+    ``files_per_batch`` works off a backlog in bounded steps, oldest files first; a feed must then
+    have been laid out by ``deliver``. The stream remembers file names for ``remembered_days``, and
+    overlooks a file that turns up with a timestamp so much older than one it has read.
     """
-    # By default Spark ignores a file whose timestamp is a week older than the newest one's.
-    files = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    files = spark.readStream.options(recursiveFileLookup=True, maxFileAge=f"{remembered_days}d")
     if files_per_batch:
         files = files.option("maxFilesPerTrigger", files_per_batch)
     if source == DAILY_FILES:
@@ -57,17 +111,74 @@ def read_landing(
     return files.schema(ddl(TABLES[source])).parquet(f"{landing}/{source}")
 
 
-def deliver(rows: DataFrame, landing: str, source: str) -> None:
-    """Add rows to a landing folder in the form in which the gateway delivers them."""
+def deliver(
+    rows: DataFrame,
+    landing: str,
+    source: str,
+    rows_per_file: int = ROWS_PER_FILE,
+    name: str | None = None,
+) -> None:
+    """Add rows to a landing folder. A feed's files appear in order of arrival.
+
+    Copies of a row are dropped here, before the shuffle. Stateful operators cannot do that, and
+    would send the whole flood of a stuck gateway to one task. Delivering again under the same
+    ``name`` only completes the earlier delivery.
+    """
     if source == DAILY_FILES:
         restore_daily_files(rows, f"{landing}/{source}")
-    else:
-        rows.write.parquet(f"{landing}/{source}", mode="append")
+        return
+    staging = f"{landing}/staging/{source}/{name or uuid.uuid4().hex}"
+    if not exists(rows.sparkSession, f"{staging}/_SUCCESS"):
+        ordered = rows.distinct().orderBy(ARRIVAL[source], F.hash(*rows.columns))
+        ordered.write.option("maxRecordsPerFile", rows_per_file).parquet(staging, "overwrite")
+    hand_over_in_order(rows.sparkSession, staging, f"{landing}/{source}")
 
 
-def catch_up(writer: DataStreamWriter) -> None:
+def catch_up(writer: DataStreamWriter, report: RunReport | None = None) -> RunReport:
     """Start or resume a job, process all that has landed, and stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    return (report or RunReport()).follow(writer.trigger(availableNow=True).start())
+
+
+def _intake(spark: SparkSession, landing: str, source: str, inbox: str) -> DataStreamWriter:
+    """Copy all that has landed into the inbox at once. It keeps no state, so it needs no order."""
+
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        deliver(batch, inbox, source, name=str(batch_id))
+
+    make_folder(spark, f"{inbox}/{source}")
+    landed = read_landing(spark, landing, source)
+    return sinks.for_each_batch(landed, f"{inbox}/intake/{source}", pass_on)
+
+
+def run_live(
+    session: SparkSession,
+    job: Callable[..., DataStreamWriter],
+    sources: Sequence[str],
+    landing: str,
+    output: str,
+    files_per_batch: int,
+    once: bool = False,
+) -> RunReport:
+    """Run ``job(*streams, output)`` on whatever lands; with ``once``, until it has caught up.
+
+    A gateway's files may hold their rows in any order, so each feed is first sorted into
+    ``<output>/inbox``. The job reads that, ``files_per_batch`` at a time.
+    """
+    inbox = f"{output}/inbox"
+
+    def intakes() -> list[DataStreamWriter]:
+        return [_intake(session, landing, name, inbox) for name in sources if name in ARRIVAL]
+
+    for intake in intakes():
+        catch_up(intake)
+    streams = [
+        read_landing(session, inbox if name in ARRIVAL else landing, name, files_per_batch)
+        for name in sources
+    ]
+    writer = job(*streams, output)
+    if once:
+        return catch_up(writer)
+    return RunReport().follow(writer.start(), [intake.start() for intake in intakes()])
 
 
 def replay(
@@ -75,23 +186,36 @@ def replay(
     job: Callable[..., DataStreamWriter],
     output: str,
     deliveries: int = 2,
-) -> None:
-    """Run ``job(*streams, output)`` over the archives of its sources, as a backfill or a rehearsal.
+    rows_per_file: int = ROWS_PER_FILE,
+) -> RunReport:
+    """Run ``job(*streams, output)`` over the archives of its sources, to their very end.
 
     The rows land under ``<output>/landing`` in ``deliveries`` parts. The job stops after each part
-    and resumes from its checkpoint for the next.
+    and resumes from its checkpoint for the next. A micro-batch takes one file of a feed per task.
     """
     spark, landing = next(iter(archives.values())).sparkSession, f"{output}/landing"
     wanted = sum(rows.count() for rows in archives.values()) // _REPLAYED_ROWS_PER_PARTITION
-    session = stream_session(spark, min(max(wanted, 2), task_count(spark)))
+    session, report = stream_session(spark, min(max(wanted, 2), task_count(spark))), RunReport()
+    files = {source: task_count(spark) if source in ARRIVAL else None for source in archives}
     for parts in zip(*[_cut(rows, source, deliveries) for source, rows in archives.items()]):
         for source, rows in zip(archives, parts):
-            deliver(rows, landing, source)
-        catch_up(job(*[read_landing(session, landing, source) for source in archives], output))
+            deliver(rows, landing, source, rows_per_file)
+        streams = [read_landing(session, landing, source, files[source]) for source in archives]
+        catch_up(job(*streams, output), report)
+    return report
 
 
 def _cut(rows: DataFrame, source: str, deliveries: int) -> list[DataFrame]:
-    if source in ARRIVAL:
-        return in_arrival_order(rows, ARRIVAL[source], deliveries)
-    turn = F.pmod(F.hash("sensor_id", "file_name"), F.lit(deliveries))
-    return [rows.where(turn == delivery) for delivery in range(deliveries)]
+    if source == DAILY_FILES:
+        turn = F.pmod(F.hash("sensor_id", "file_name"), F.lit(deliveries))
+        return [rows.where(turn == delivery) for delivery in range(deliveries)]
+    *earlier, last = in_arrival_order(rows, ARRIVAL[source], deliveries)
+    if source == "incidents":
+        last = last.unionByName(_closing_heartbeat(rows), allowMissingColumns=True)
+    return [*earlier, last]
+
+
+def _closing_heartbeat(reports: DataFrame) -> DataFrame:
+    """A report of nothing, so long after the last one that all which still wait are settled."""
+    settled = F.max("reported_at") + clock.minutes(ON_TIME_MINUTES + DISORDER_MINUTES + 1)
+    return reports.agg(settled.alias("reported_at")).dropna()

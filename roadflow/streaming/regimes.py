@@ -1,27 +1,34 @@
 """Traffic regimes that follow new data: their daily profile, and their moving centres."""
 
+import datetime as dt
 from dataclasses import asdict, dataclass
+from itertools import groupby
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from roadflow import road
 from roadflow.functions import clock
+from roadflow.functions.columns import literal_rows
 from roadflow.functions.measures import is_measure, travel_time
-from roadflow.models.regimes import RegimeModel, fit_regimes
+from roadflow.models import kmeans
 from roadflow.operators import csv_records
 from roadflow.operators.features import usable_rows, with_fixed_regime
 from roadflow.operators.intervals import with_slot
-from roadflow.runtime import cached
+from roadflow.runtime import cached, concurrently
+from roadflow.schemas import TABLES
 from roadflow.sources.files import read_document, write_document
 from roadflow.streaming import sinks
-from roadflow.streaming.feed import live_readings
+from roadflow.streaming.landing import DISORDER_MINUTES
 
 HALF_LIFE_HOURS = 7 * 24
 
 _HOUR_US = 3_600_000_000
+_STEPS_PER_LOG_UNIT = 64
 
+_PROFILE_KEY = ["interval_index", "cluster_num"]
 _PROFILE = {
     "interval_index": "int",
     "cluster_num": "int",
@@ -49,61 +56,85 @@ def track_daily_files(lines: DataFrame, output: str) -> DataStreamWriter:
     """
     profile = (
         with_slot(with_fixed_regime(usable_rows(csv_records.parse_lines(lines))))
-        .groupBy("interval_index", "cluster_num")
+        .groupBy(*_PROFILE_KEY)
         .agg(
             F.count("*").alias("frequency"),
             F.avg("travel_time").alias("mean_time"),
             F.stddev_samp("travel_time").alias("stddev_time"),
         )
     )
-    return sinks.publish_updates(profile, output)
+    return sinks.publish_updates(profile, output, _PROFILE_KEY, F.lit(dt.date(1970, 1, 1)))
 
 
 def read_daily_profile(spark: SparkSession, output: str) -> DataFrame:
     """The current table of ``track_daily_files``."""
-    return sinks.read_latest(spark, output, _PROFILE, ["interval_index", "cluster_num"])
+    return sinks.read_latest(spark, output, _PROFILE, _PROFILE_KEY)
+
+
+def _points(speeds: np.ndarray) -> np.ndarray:
+    return np.column_stack([speeds, 60 * road.STANDARD.miles / speeds])
 
 
 @dataclass(frozen=True)
 class MovingRegimes:
-    """Each regime as [velocity, travel_time, weight], slowest first, as of an arrival time."""
-
-    regimes: list[list[float]]
-    as_of_us: int = 0
-
-    def model(self) -> RegimeModel:
-        """The centres as they stand."""
-        return RegimeModel(tuple((velocity, minutes) for velocity, minutes, _ in self.regimes))
-
-    def updated(self, vehicles: DataFrame, half_life_hours: float) -> "MovingRegimes":
-        """Move each centre toward the new vehicles nearest to it, after fading its old weight."""
-        current = self
-        if len(self.regimes) < road.REGIME_COUNT:
-            current = MovingRegimes([[*centre, 0.0] for centre in fit_regimes(vehicles).centres])
-        members = (
-            current.model()
-            .label(vehicles)
-            .groupBy("cluster_num")
-            .agg(
-                F.avg("velocity").alias("velocity"),
-                F.avg("travel_time").alias("minutes"),
-                F.count("*").alias("vehicles"),
-                clock.to_micros(F.max("received_at")).alias("latest_us"),
-            )
-            .take(road.REGIME_COUNT)
-        )
-        now_us = max(current.as_of_us, *(row.latest_us for row in members))
-        fade = 0.5 ** ((now_us - current.as_of_us) / _HOUR_US / half_life_hours)
-        regimes = [[*centre, weight * fade] for *centre, weight in current.regimes]
-        for row in members:
-            velocity, minutes, weight = regimes[row.cluster_num]
-            pull = row.vehicles / (weight + row.vehicles)
-            regimes[row.cluster_num] = [
-                velocity + pull * (row.velocity - velocity),
-                minutes + pull * (row.minutes - minutes),
-                weight + row.vehicles,
-            ]
-        return MovingRegimes(sorted(regimes), now_us)
+    """Each regime's summed [velocity, travel_time, vehicles], slowest first.
+
+    ``earlier`` holds the faded sums of all arrivals before ``hour``, and ``current`` those in it.
+    """
+
+    hour: int
+    earlier: list[list[float]]
+    current: list[list[float]]
+
+    @classmethod
+    def starting(cls, hour: int) -> "MovingRegimes":
+        nothing = np.zeros((road.REGIME_COUNT, 3)).tolist()
+        return cls(hour, nothing, nothing)
+
+    def centres(self) -> np.ndarray:
+        """The centres during ``hour``.
+
+        Each also counts one typical vehicle, so a regime that loses its traffic drifts back home.
+        """
+        sums = np.array(self.earlier)
+        return (sums[:, :2] + _points(np.array(road.REGIME_SPEEDS_MPH))) / (sums[:, 2:] + 1)
+
+    def at(self, hour: int, half_life_hours: float) -> "MovingRegimes":
+        """The regimes once ``hour`` has begun. Stragglers count toward the hour that is running."""
+        if hour <= self.hour:
+            return self
+        faded = np.add(self.earlier, self.current) * 0.5 ** ((hour - self.hour) / half_life_hours)
+        moved = MovingRegimes(hour, faded.tolist(), np.zeros_like(faded).tolist())
+        return MovingRegimes(hour, faded[moved.centres()[:, 0].argsort()].tolist(), moved.current)
+
+    def joined_by(self, cells: np.ndarray) -> "MovingRegimes":
+        """Add rows of [speed cell, *sums], each to the regime nearest to the cell's middle."""
+        middles = _points(np.exp((cells[:, 0] + 0.5) / _STEPS_PER_LOG_UNIT))
+        nearest = np.linalg.norm(middles[:, None] - self.centres(), axis=2).argmin(axis=1)
+        current = np.array(self.current)
+        np.add.at(current, nearest, cells[:, 1:])
+        return MovingRegimes(self.hour, self.earlier, current.tolist())
+
+
+def _label_by_hour(
+    vehicles: DataFrame, regimes: MovingRegimes | None, half_life_hours: float
+) -> tuple[DataFrame, MovingRegimes | None]:
+    """Step through a batch's hours of arrival. Each is a few hundred speed cells, however busy."""
+    cell = kmeans.grid_cell("velocity", _STEPS_PER_LOG_UNIT)
+    sums = vehicles.groupBy("hour", cell).agg(*map(F.sum, kmeans.POINT), F.count("*"))
+    hours = []
+    for hour, cells in groupby(sorted(sums.collect()), lambda row: row.hour):
+        regimes = (regimes or MovingRegimes.starting(hour)).at(hour, half_life_hours)
+        hours.append((hour, [dict(zip(kmeans.POINT, own)) for own in regimes.centres().tolist()]))
+        regimes = regimes.joined_by(np.array([row[1:] for row in cells]))
+    fields = {"hour": "bigint", "centres": "array<struct<velocity double, travel_time double>>"}
+    timetable = literal_rows(vehicles.sparkSession, fields, hours)
+    timed = vehicles.join(F.broadcast(timetable), "hour")
+    own = F.get("centres", F.col("cluster_num"))
+    labelled = kmeans.with_nearest(timed, F.col("centres"), road.REGIME_COUNT).withColumns(
+        {"centre_vel": own.velocity, "centre_time": own.travel_time}
+    )
+    return labelled.select(*_LABELLED), regimes
 
 
 def track_regimes(
@@ -111,27 +142,41 @@ def track_regimes(
 ) -> DataStreamWriter:
     """Label live vehicles by streaming k-means, in which old traffic fades with a half-life.
 
-    The first readings are clustered from scratch. Each batch then starts from the centres that the
-    batch before it saved and saves its own, so a restart or a repeated batch changes nothing.
+    The centres move at every full hour of arrival, and a vehicle is labelled by those that earlier
+    hours gave. So neither the cut into batches nor a restart changes a label. Every distinct
+    reading with a real speed is labelled, however old; the others go to ``<output>/quarantine``.
     """
+    usable = (is_measure("velocity") & is_measure("travel_time")).eqNullSafe(True)
 
     def label(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        saved = read_document(spark, f"{output}/centres/{batch_id - 1}")
-        regimes = MovingRegimes(**saved) if saved else MovingRegimes([])
-        with cached(batch) as vehicles:
-            if not vehicles.isEmpty():
-                regimes = regimes.updated(vehicles, half_life_hours)
-                labelled = regimes.model().label(vehicles)
-                sinks.write_batch(labelled.select(*_LABELLED), batch_id, output)
-        write_document(spark, f"{output}/centres/{batch_id}", asdict(regimes))
-
-    timed = live_readings(feed).withColumns(
-        {"datetime": clock.interval_start("passed_at"), "travel_time": travel_time()}
+        saved = read_document(spark, f"{output}/centres/{(batch_id - 1) % 2}")
+        with cached(batch) as readings:
+            before = MovingRegimes(**saved) if saved else None
+            labelled, after = _label_by_hour(readings.where(usable), before, half_life_hours)
+            reason = F.lit("bad_velocity").alias("reason")
+            rejected = readings.where(~usable).select(*TABLES["sensor_feed"], reason)
+            state = asdict(after) if after else None
+            concurrently(
+                spark,
+                lambda: sinks.write_batch(labelled, batch_id, output),
+                lambda: sinks.write_batch(rejected, batch_id, output, "quarantine"),
+                lambda: write_document(spark, f"{output}/centres/{batch_id % 2}", state),
+            )
+
+    distinct = (
+        feed.withColumn("received_instant", clock.as_instant("received_at"))
+        .withWatermark("received_instant", f"{DISORDER_MINUTES} minutes")
+        .dropDuplicates(["reading_id", "received_instant"])
     )
-    return sinks.for_each_batch(timed.where(is_measure("travel_time")), output, label)
+    derived = {
+        "hour": F.floor(clock.to_micros("received_at") / _HOUR_US),
+        "datetime": clock.interval_start("passed_at"),
+        "travel_time": travel_time(),
+    }
+    return sinks.for_each_batch(distinct.withColumns(derived), output, label)
 
 
 def read_tracked_regimes(spark: SparkSession, output: str) -> DataFrame:
     """The vehicles that ``track_regimes`` has labelled, each with its centre at the time."""
-    return sinks.read_rows(spark, output, {**_LABELLED, "batch_id": "bigint"})
+    return sinks.read_rows(spark, output, _LABELLED)

@@ -4,14 +4,18 @@ Both kinds keep their rows in ``<output>/rows`` and their progress in ``<output>
 """
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from roadflow.runtime import checkpoint
 from roadflow.schemas import Fields
-from roadflow.sources.tables import StoredTable
+from roadflow.sources.files import exists
+from roadflow.sources.tables import DayTable, StoredTable, distinct_days
+
+# Updates go round so many folders. Before each new lap they are folded into ``<output>/settled``.
+LOG_BATCHES = 32
 
 
 def for_each_batch(
@@ -22,23 +26,58 @@ def for_each_batch(
     return writer.outputMode("update").foreachBatch(handle)
 
 
-def write_batch(rows: DataFrame, batch_id: int, output: str) -> None:
+def write_batch(rows: DataFrame, batch_id: int, output: str, dataset: str = "rows") -> None:
     """Store a micro-batch in a folder of its own, which a repeat of that batch replaces."""
-    rows.write.parquet(f"{output}/rows/batch_id={batch_id}", mode="overwrite")
+    rows.write.parquet(f"{output}/{dataset}/batch_id={batch_id}", mode="overwrite")
 
 
-def publish_updates(aggregates: DataFrame, output: str) -> DataStreamWriter:
-    """Publish each key's new value whenever it changes, so that open windows are visible too."""
-    return for_each_batch(aggregates, output, partial(write_batch, output=output))
+def publish_updates(
+    aggregates: DataFrame, output: str, key: Sequence[str], day: Column
+) -> DataStreamWriter:
+    """Publish each key's new value whenever it changes, so that open windows are visible too.
 
+    The log of updates is compacted into a table by ``day``, which must follow from the key.
+    """
+    fields = dict(aggregates.dtypes)
 
-def read_latest(spark: SparkSession, output: str, fields: Fields, key: Sequence[str]) -> DataFrame:
-    """The last value that ``publish_updates`` stored for each key."""
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        lap, place = divmod(batch_id, LOG_BATCHES)
+        if lap and not place:
+            _compact(batch.sparkSession, output, fields, key, day)
+        numbered = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        numbered.write.parquet(f"{output}/rows/place={place}", mode="overwrite")
+
+    return for_each_batch(aggregates, output, publish)
+
+
+def _settled(output: str, fields: Fields) -> DayTable:
+    return DayTable(f"{output}/settled", {**fields, "day": "date"})
+
+
+def _logged(spark: SparkSession, output: str, fields: Fields, key: Sequence[str]) -> DataFrame:
     updates = read_rows(spark, output, {**fields, "batch_id": "bigint"})
     values = [F.max_by(name, "batch_id").alias(name) for name in fields if name not in key]
     return updates.groupBy(*key).agg(*values)
 
 
+def _compact(
+    spark: SparkSession, output: str, fields: Fields, key: Sequence[str], day: Column
+) -> None:
+    """Rewrite the days that the log has news for. Doing so twice changes nothing."""
+    news = checkpoint(_logged(spark, output, fields, key).withColumn("day", day))
+    table = _settled(output, fields)
+    unchanged = table.read_days(spark, distinct_days(news)).join(news, list(key), "left_anti")
+    table.replace_days(news.unionByName(unchanged))
+
+
+def read_latest(spark: SparkSession, output: str, fields: Fields, key: Sequence[str]) -> DataFrame:
+    """The last value that ``publish_updates`` stored for each key."""
+    news, settled = _logged(spark, output, fields, key), _settled(output, fields)
+    if not exists(spark, settled.path):
+        return news
+    return news.unionByName(settled.read(spark).drop("day").join(news, list(key), "left_anti"))
+
+
 def publish_rows(rows: DataFrame, output: str) -> DataStreamWriter:
     """Append rows that never change."""
     return rows.writeStream.format("parquet").options(

@@ -1,16 +1,18 @@
 """What the streaming jobs publish between restarts. Their final results are in test_queries."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from roadflow import cli
-from roadflow.operators.deliveries import in_arrival_order
-from roadflow.queries.inputs import FEED_SQL
+from roadflow.queries.inputs import REAL_SPEED_SQL
 from roadflow.queries.live import STREAM_ACCIDENT_RISK_SQL, stream_regime_tracking
+from roadflow.runtime import task_count
 from roadflow.sources.tables import read_table
 from roadflow.streaming import feed, incidents, regimes, sinks
-from roadflow.streaming.landing import catch_up, deliver, read_landing, stream_session
+from roadflow.streaming.landing import catch_up, deliver, read_landing, replay, stream_session
 from tests.builders import at, incident, reading, table
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
@@ -28,7 +30,8 @@ def run(spark, tmp_path, output, configure):
     def land_and_run(job, **sources):
         for source, rows in sources.items():
             deliver(table(spark, source, rows), str(tmp_path), source)
-        catch_up(job(*[read_landing(spark, str(tmp_path), source) for source in sources], output))
+        streams = [read_landing(spark, str(tmp_path), source) for source in sources]
+        return catch_up(job(*streams, output))
 
     return land_and_run
 
@@ -49,21 +52,55 @@ def crash_after_writing(monkeypatch):
     return lambda: monkeypatch.setattr(sinks, "for_each_batch", sabotaged)
 
 
-def test_a_stream_session_differs_only_in_its_partitions(spark, configure):
+def test_a_stream_session_differs_only_in_its_partitions_and_state_store(spark, configure):
     configure("spark.sql.session.timeZone", "Asia/Kathmandu")
     session = stream_session(spark, partitions=3)
     assert session.conf.get("spark.sql.session.timeZone") == "Asia/Kathmandu"
     assert session.conf.get("spark.sql.shuffle.partitions") == "3"
     assert spark.conf.get("spark.sql.shuffle.partitions") != "3"
+    assert "RocksDB" in session.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
-def test_a_backlog_read_file_by_file_gives_the_same_result(spark, awkward_dir, tmp_path, output):
-    for rows in in_arrival_order(read_table(spark, awkward_dir, "sensor_feed"), "received_at", 6):
-        deliver(rows, str(tmp_path), "sensor_feed")
-    options = ["--once", "--files", "1", "--partitions", "2"]
+def test_unordered_files_read_one_by_one_give_the_same_result(
+    spark, awkward_dir, tmp_path, output, many_partitions, monkeypatch
+):
+    monkeypatch.setattr(sinks, "LOG_BATCHES", 3)
+    unordered = read_table(spark, awkward_dir, "sensor_feed").repartition(4)
+    unordered.write.parquet(str(tmp_path / "sensor_feed"))
+    options = ["--once", "--files", "1", "--partitions", "4"]
     cli.main(["stream", "accident-risk", "--input", str(tmp_path), "--output", output, *options])
     risk = feed.read_accident_risk(spark, output)
     assert_matches_sql(risk, STREAM_ACCIDENT_RISK_SQL, awkward_dir)
+    assert len(list(Path(output, "rows").iterdir())) == 3 and Path(output, "settled").exists()
+
+
+def test_rows_that_come_too_late_are_reported(spark, run):
+    assert run(feed.track_interval_stats, sensor_feed=[reading(1, "12:00")]).late_rows == 0
+    assert run(feed.track_interval_stats, sensor_feed=[reading(2), reading(3)]).late_rows == 2
+
+
+def test_the_state_of_a_replay_does_not_grow_with_the_archive(spark, tmp_path):
+    def peak_state(days: int) -> int:
+        times = [f"2024-06-{day + 10} {hour:02}:00" for day in range(days) for hour in range(24)]
+        archive = {
+            "sensor_feed": table(spark, "sensor_feed", map(reading, range(len(times)), times))
+        }
+        output, hours_per_file = str(tmp_path / str(days)), 24 // task_count(spark)
+        report = replay(archive, feed.track_interval_stats, output, 1, hours_per_file)
+        assert report.late_rows == 0 and feed.read_interval_stats(
+            spark, output
+        ).count() == len(times)
+        return report.peak_state_rows
+
+    assert peak_state(days=6) == peak_state(days=2) > 0
+
+
+def test_a_replay_settles_the_last_alerts_by_itself(spark, output):
+    reports = table(spark, "incidents", [incident(1, "08:00"), incident(2, "23:59", delay_min=0)])
+    replay({"incidents": reports}, incidents.alert_primary_incidents, output)
+    assert sorted(
+        row.incident_id for row in incidents.read_alerts(spark, output).collect()
+    ) == [1, 2]
 
 
 def test_ingest_takes_rows_once_however_late_and_through_a_crash(
@@ -154,16 +191,25 @@ def test_centres_follow_the_traffic_and_survive_a_crash(spark, run, output, cras
     run(regimes.track_regimes, sensor_feed=one_half_life_later)
 
     labelled = regimes.read_tracked_regimes(spark, output)
-    expected = [(0, 0, 20.0), (1, 1, 50.0), (2, 2, 80.0), (9, 1, (0.5 * 50 + 56) / 1.5)]
+    expected = [(0, 0, 22.0), (1, 1, 43.0), (2, 2, 63.0), (9, 1, (0.5 * 50 + 43) / 1.5)]
     assert_same_rows(rows_of(labelled.select("reading_id", "cluster_num", "centre_vel")), expected)
 
 
-def test_every_live_vehicle_is_labelled_once_with_its_nearest_centre(spark, awkward_dir):
+def test_every_vehicle_gets_its_nearest_centre_under_any_cut(spark, awkward_dir, output):
     labelled = stream_regime_tracking(spark, awkward_dir)
-    live = f"WITH {FEED_SQL} SELECT reading_id, received_at FROM live"
-    assert_matches_sql(labelled.select("reading_id", "received_at"), live, awkward_dir)
-    for _, rows in labelled.toArrow().to_pandas().groupby("batch_id"):
+    readings = "SELECT DISTINCT reading_id, received_at FROM sensor_feed WHERE "
+    usable = f"coalesce({REAL_SPEED_SQL} AND isfinite(300 / velocity), false)"
+    assert_matches_sql(labelled.select("reading_id", "received_at"), readings + usable, awkward_dir)
+    vehicles = labelled.toArrow().to_pandas()
+    for _, rows in vehicles.groupby(vehicles.received_at.dt.floor("h")):
         centres = rows.groupby("cluster_num")[["centre_vel", "centre_time"]].first()
         gaps = [np.hypot(rows.velocity - v, rows.travel_time - t) for v, t in centres.to_numpy()]
         assert centres.centre_vel.is_monotonic_increasing
         assert (centres.index[np.argmin(gaps, axis=0)] == rows.cluster_num).all()
+    assert vehicles.centre_vel.nunique() > 3 * vehicles.received_at.dt.date.nunique()
+
+    archive = {"sensor_feed": read_table(spark, awkward_dir, "sensor_feed")}
+    replay(archive, regimes.track_regimes, output, 1, rows_per_file=len(vehicles) // 10)
+    assert_same_rows(rows_of(regimes.read_tracked_regimes(spark, output)), rows_of(labelled))
+    rejected = spark.read.parquet(f"{output}/quarantine").select("reading_id", "received_at")
+    assert_matches_sql(rejected, f"{readings} NOT {usable}", awkward_dir)
