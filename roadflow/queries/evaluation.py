@@ -8,7 +8,7 @@ from roadflow.operators.features import interval_volume
 from roadflow.operators.policies import CONTROL, HISTORY
 from roadflow.operators.result_records import result_records
 from roadflow.operators.summaries import BY_SCENARIO
-from roadflow.plans import evaluate, modelling, reruns
+from roadflow.plans import delivery, evaluate, modelling, reruns
 from roadflow.queries import inputs
 from roadflow.queries.inputs import (
     ACCIDENTS_SQL,
@@ -19,7 +19,6 @@ from roadflow.queries.inputs import (
     STATISTICS_SQL,
 )
 from roadflow.runtime import scratch_folder
-from roadflow.schemas import RESULTS
 from roadflow.sources.forecast_csv import gather_by_folder, write_forecasts
 from roadflow.sources.result_sets import read_results
 from roadflow.sources.tables import read_table
@@ -58,6 +57,27 @@ WHERE datetime IS NOT NULL
 QUALIFY run_no = max(run_no) OVER (PARTITION BY sensor_id, scenario, day)"""
 
 
+def publish_forecast_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the stored forecast in vehicle order; return each line's place and volume profile."""
+    output = scratch_folder(spark, "delivery")
+    delivery.publish_delivery(inputs.forecast(spark, data_dir), output)
+    return delivery.read_delivery(spark, output).select(
+        *BY_SCENARIO, "day", "position", "id", "datetime", "mean_volume", "time_vector"
+    )
+
+
+PUBLISH_FORECAST_DELIVERY_SQL = f"""
+WITH {FORECAST_SQL}
+SELECT sensor_id, scenario, day,
+       row_number() OVER (PARTITION BY sensor_id, scenario, day ORDER BY id, datetime) AS position,
+       id, datetime,
+       avg(volume) OVER (PARTITION BY sensor_id, scenario, interval_index) AS mean_volume,
+       [round(cos(angle), 9), round(sin(angle), 9)] AS time_vector
+FROM (SELECT *, CAST(datetime AS DATE) AS day, 2 * pi() * interval_index / 96 AS angle,
+             count(*) OVER (PARTITION BY sensor_id, scenario, datetime) AS volume
+      FROM forecast)"""
+
+
 def scenario_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each road's policies against the control, ranked by travel time."""
     return comparison.scenario_kpis(inputs.forecast(spark, data_dir))
@@ -97,8 +117,7 @@ FROM forecast GROUP BY ALL"""
 def scenario_volume_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast interval volume by time of day under each policy."""
     volumes = interval_volume(inputs.forecast(spark, data_dir), BY_SCENARIO)
-    distribution = summaries.volume_distribution(volumes, BY_SCENARIO)
-    return distribution.select(*BY_SCENARIO, *RESULTS["volume_distribution"])
+    return summaries.volume_results(volumes).drop("time_vector")
 
 
 SCENARIO_VOLUME_DISTRIBUTION_SQL = f"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadflow.operators import incidents, norms
+from roadflow.operators import calibration, incidents, norms
 from roadflow.queries import inputs
 from roadflow.queries.inputs import (
     ACCIDENTS_SQL,
@@ -136,6 +136,13 @@ SELECT sensor_id, datetime, vehicle_type, volume, mean_velocity, open / 12 AS la
 FROM tagged v JOIN day_periods p ON {_IN_PERIOD_SQL}"""
 
 
+def calibrate_speed_norms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each road's own class speeds and period multipliers, learned from its traffic."""
+    passages = read_table(spark, data_dir, "passages")
+    periods = read_table(spark, data_dir, "day_periods")
+    return calibration.calibrate_speed_norms(passages, _closures(spark, data_dir), periods)
+
+
 def incident_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Travel times during each incident against the road's usual ones at that time of day."""
     return incidents.incident_delay(inputs.intervals(spark, data_dir), _closures(spark, data_dir))
