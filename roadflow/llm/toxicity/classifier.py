@@ -27,7 +27,7 @@ THRESHOLD = 0.7
 # Each combination of votes is one row for the label model, so this bounds what it has to hold.
 MAX_VOTERS = 24
 _PENALTY = 0.05
-_ITERATIONS = 600
+_ITERATIONS = 1500
 
 
 @dataclass(frozen=True)
@@ -54,10 +54,12 @@ def _products(evidence: Evidence, weights: np.ndarray) -> np.ndarray:
 
 
 def _fit_logistic(evidence: Evidence, targets: np.ndarray, n_features: int) -> tuple:
-    """Weights and intercept by accelerated descent, each step scaled by a bound on its curvature."""
+    """Weights and intercept by accelerated descent, scaled by a bound on each one's curvature."""
 
     def by_parameter(per_text: np.ndarray) -> np.ndarray:
-        sums = np.bincount(evidence.features, evidence.values * per_text[evidence.texts], n_features)
+        sums = np.bincount(
+            evidence.features, evidence.values * per_text[evidence.texts], n_features
+        )
         return np.append(sums, per_text.sum())
 
     curvature = by_parameter(1 + _products(evidence, np.ones(n_features))) / 4 + _PENALTY
@@ -124,7 +126,8 @@ def train_toxicity_model(
     suspects = suspect_terms(labelled, max_terms)
     panel = Panel.of(lexicons, patterns, decisive_terms(labelled, suspects), suspects)
 
-    with ScratchTable(_gather_evidence(texts.join(known, "doc_id", "left"), panel), "votes") as rows:
+    examined = _gather_evidence(texts.join(known, "doc_id", "left"), panel)
+    with ScratchTable(examined, "votes") as rows:
         tally = rows.groupBy("votes", "toxic").count().toArrow()
         tally = tally.sort_by([("votes", "ascending"), ("toxic", "ascending")])
         counts = tally["count"].to_numpy()

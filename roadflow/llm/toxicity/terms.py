@@ -68,7 +68,7 @@ class Words:
 
 
 def suspect_terms(labelled: DataFrame, max_terms: int) -> list[str]:
-    """The terms that are mostly used in toxic texts, surest first, for rows of ``text``, ``toxic``."""
+    """The terms mostly used in toxic texts, surest first, for rows of ``text`` and ``toxic``."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,7 +80,9 @@ def suspect_terms(labelled: DataFrame, max_terms: int) -> list[str]:
         .agg((F.sum("toxic_uses") / (F.sum("uses") + _PRIOR_USES)).alias("share"))
         .where(F.col("share") > _LEAST_TOXIC_SHARE)
     )
-    return [row.term for row in shares.orderBy(F.desc("share"), "term").take(max_terms)]
+    # Of terms that do equally well, the narrowest is least likely to hit innocent words elsewhere.
+    narrowest = F.col("term").endswith("*"), F.desc(F.length("term")), "term"
+    return [row.term for row in shares.orderBy(F.desc("share"), *narrowest).take(max_terms)]
 
 
 def decisive_terms(labelled: DataFrame, suspects: Sequence[str]) -> list[str]:

@@ -33,7 +33,7 @@ PATTERNS = {
     "shouting": r"[A-Z]{4}!!",
 }
 # Voters on the words of all lexicons together. Only the last votes for clean.
-_OVERALL_VOTERS = ("repeated_abuse", "persistent_abuse", "dense_abuse", "no_abuse")
+_OVERALL_VOTERS = ("repeated_abuse", "dense_abuse", "no_abuse")
 _DENSE_SHARE = 0.005
 _MINED_LEXICONS = 4
 _OVERALL_FEATURES = 3
@@ -100,9 +100,9 @@ class Panel:
         abusive = np.unique(word[self.listed.any(axis=1)[term]])
         hits = np.bincount(words.text_of[abusive], minlength=len(texts))
         share = hits / np.maximum(words.per_text, 1)
-        overall = [hits >= 2, hits >= 4, share >= _DENSE_SHARE, hits == 0]
+        overall = [hits >= 2, share >= _DENSE_SHARE, hits == 0]
 
-        amounts = [np.log1p(hits), np.log1p(share / _DENSE_SHARE), hits > 0]
+        amounts = [np.log1p(hits), np.log1p(share / _DENSE_SHARE), hits >= 2]
         dense = np.column_stack([*amounts, *by_pattern])
         rows, columns = np.nonzero(dense)
         # Scaled so that a text with hundreds of suspect terms weighs no more than one with a few.
