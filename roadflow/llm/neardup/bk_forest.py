@@ -29,7 +29,7 @@ class BKForest(NamedTuple):
 
     @classmethod
     def build(cls, mask: np.uint64, fingerprints: np.ndarray) -> "BKForest":
-        """Insert distinct fingerprints level by level: the first to need an edge becomes its node."""
+        """Insert distinct fingerprints level by level: the first to need an edge gets it."""
         waiting, wanted = fingerprints, fingerprints & mask
         nodes, edges, n_nodes = [], [], 0
         while len(waiting):

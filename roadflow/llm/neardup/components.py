@@ -22,7 +22,7 @@ LINKS_PER_BUNDLE = 500_000
 
 
 def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Join the sets of ``a[i]`` and ``b[i]``. ``roots`` holds the least member of each one's set."""
+    """Join the sets of ``a[i]`` and ``b[i]``. ``roots`` holds each one's least fellow member."""
     while (apart := roots[a] != roots[b]).any():
         a, b = roots[a[apart]], roots[b[apart]]
         np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
@@ -61,11 +61,11 @@ def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame, bundle_size: int = LINKS_PER_BUNDLE) -> DataFrame:
-    """``node`` and ``label``, a member of its component, for links between integers ``a`` and ``b``.
+    """``node`` and ``label``, a member of its component, for links of integers ``a``, ``b``.
 
     Nodes that are linked only to themselves are left out.
     """
-    passes, no_labels = [], links.limit(0).select(F.col("a").alias("node"), F.col("b").alias("label"))
+    passes = []
     while True:
         ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         links = checkpoint(ordered.where(F.col("a") != F.col("b")).distinct())
@@ -74,7 +74,7 @@ def connected_components(links: DataFrame, bundle_size: int = LINKS_PER_BUNDLE)
         passes.append(checkpoint(_best_labels(links, len(passes), bundle_size)))
         links = relabel(relabel(links, "a", passes[-1]), "b", passes[-1])
 
-    labels = passes.pop() if passes else no_labels
+    labels = passes.pop() if passes else links.toDF("node", "label")
     for earlier in reversed(passes):
         labels = relabel(earlier, "label", labels)
     return labels

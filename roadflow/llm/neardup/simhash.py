@@ -33,6 +33,8 @@ _HASH_SEED = 42
 _BYTES_PER_NODE = 12
 _PROBES_AT_ONCE = 256
 _SHINGLES_AT_ONCE = 2**15
+_FOREST_KEY = ["mask", "shard", "part"]
+# Masks are widened until unrelated fingerprints make trees of at most 2 to this power nodes.
 _TREE_BITS = 6
 
 
@@ -43,7 +45,9 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     """
     words = text.lower().split()
     runs = zip(*(words[shift:] for shift in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, runs), repeat(_HASH_SEED)), ">u8")
+    hashes = np.fromiter(
+        map(xxhash.xxh64_intdigest, map(b" ".join, runs), repeat(_HASH_SEED)), ">u8"
+    )
     votes = np.zeros(64, np.int64)
     for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
         bits = np.unpackbits(hashes[start : start + _SHINGLES_AT_ONCE].view(np.uint8))
@@ -75,7 +79,8 @@ def _plant_forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         forests = list(map(BKForest.build, _unsigned(batch["mask"]), members))
         nodes = pa.array([forest.fingerprints.view(np.int64) for forest in forests])
         edges = pa.array([forest.edges.astype(np.int32) for forest in forests])
-        yield batch.drop_columns("nodes").append_column("nodes", nodes).append_column("edges", edges)
+        keys = {name: batch[name] for name in _FOREST_KEY}
+        yield pa.record_batch({**keys, "nodes": nodes, "edges": edges})
 
 
 def _search_forests(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,9 +88,13 @@ def _search_forests(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
     for batch in batches:
         cells = zip(_unsigned(batch["mask"]), batch["probes"], batch["nodes"], batch["edges"])
         for mask, probes, nodes, edges in cells:
-            forest = BKForest(mask, _unsigned(nodes.values), edges.values.to_numpy().astype(np.int64))
+            forest = BKForest(
+                mask, _unsigned(nodes.values), edges.values.to_numpy().astype(np.int64)
+            )
             probes = _unsigned(probes.values)
-            members, member_of = np.unique(np.append(probes, forest.fingerprints), return_inverse=True)
+            members, member_of = np.unique(
+                np.append(probes, forest.fingerprints), return_inverse=True
+            )
             roots = np.arange(len(members))
             for first in range(0, len(probes), _PROBES_AT_ONCE):
                 for probe, node in forest.search(probes[first : first + _PROBES_AT_ONCE], radius):
@@ -131,7 +140,7 @@ def fingerprint_links(
     visited = F.explode(F.sequence(F.lit(0), "part")).alias("part")
     probes = forests.select("mask", "shard", visited, F.col("nodes").alias("probes"))
     fits = n_distinct * len(masks) * _BYTES_PER_NODE <= max_broadcast_bytes
-    visits = probes.join(forests.hint("broadcast" if fits else "merge"), ["mask", "shard", "part"])
+    visits = probes.join(forests.hint("broadcast" if fits else "merge"), _FOREST_KEY)
     return visits.mapInArrow(partial(_search_forests, max_distance), "a long, b long")
 
 
@@ -155,7 +164,9 @@ def near_duplicate_groups(
     hashes = F.xxhash64("text").alias("text_hash"), fingerprint(utf8_bytes()).alias("fingerprint")
     hashed = ScratchTable(docs.select("doc_id", *hashes), "fingerprints").rows
     components = connected_components(fingerprint_links(hashed, max_distance))
-    labelled = checkpoint(relabel(hashed.withColumn("label", F.col("fingerprint")), "label", components))
+    labelled = checkpoint(
+        relabel(hashed.withColumn("label", F.col("fingerprint")), "label", components)
+    )
     least_ids = labelled.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     return lookup(labelled, least_ids, ["label"])
 
@@ -163,7 +174,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row of each group of ``near_duplicate_groups``, unchanged: that with the least id.
+    """The one row with the least id in each group of ``near_duplicate_groups``, unchanged.
 
     Rows without an id come last, and a hash of the text decides between equal ids.
     """

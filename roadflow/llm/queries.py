@@ -47,7 +47,9 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
-    pieces = tokenize_pieces(_documents(spark, data_dir), Codec.load(tokenizer_path(BYTE_TOKENIZER)))
+    pieces = tokenize_pieces(
+        _documents(spark, data_dir), Codec.load(tokenizer_path(BYTE_TOKENIZER))
+    )
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
@@ -64,7 +66,9 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and the least id in its group of near duplicates."""
     groups = near_duplicate_groups(_documents(spark, data_dir))
-    return groups.select("doc_id", hex_digits(F.col("fingerprint")).alias("fingerprint"), "component_id")
+    return groups.select(
+        "doc_id", hex_digits(F.col("fingerprint")).alias("fingerprint"), "component_id"
+    )
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from roadflow.llm.batches import flatten, joined_ranges, offsets_of, rows_of, run_starts, split_at
 from roadflow.llm.storage import ScratchTable
@@ -71,12 +72,16 @@ class Block(NamedTuple):
 
     def as_row(self, size: int) -> pa.RecordBatch:
         """The block as a table row; ``size`` is how many of its positions are still undecided."""
-        return pa.record_batch([[size], [_pack(self.pieces)], [_pack(self.content)], [[]]], _BLOCK_ROW)
+        return pa.record_batch(
+            [[size], [_pack(self.pieces)], [_pack(self.content)], [[]]], _BLOCK_ROW
+        )
 
 
 def spans_row(spans: pa.Array) -> pa.RecordBatch:
     """A table row that has no block, but reports stretches that are to be removed."""
-    return pa.record_batch([[0], [None], [None], pa.ListArray.from_arrays([0, len(spans)], spans)], _BLOCK_ROW)
+    return pa.record_batch(
+        [[0], [None], [None], pa.ListArray.from_arrays([0, len(spans)], spans)], _BLOCK_ROW
+    )
 
 
 def _pack(arrays: Sequence[np.ndarray]) -> bytes:
@@ -112,7 +117,9 @@ def cut_blocks(stretches: pa.RecordBatch, length: int, sizes: Sizes) -> Iterator
 
     block_starts = np.flatnonzero(run_starts(offsets_of(stops - firsts)[:-1] // sizes.block_bytes))
     for own in map(slice, block_starts, [*block_starts[1:], len(row)]):
-        text = np.concatenate([data[a:b] for a, b in zip(firsts[own].tolist(), stops[own].tolist())])
+        text = np.concatenate(
+            [data[a:b] for a, b in zip(firsts[own].tolist(), stops[own].tolist())]
+        )
         bounds = offsets_of(stops[own] - firsts[own])
         yield Block(Pieces(doc_ids[own], hashes[own], starts[own] + skipped[own], bounds), [text])
 
@@ -146,7 +153,7 @@ class BlockTable(ScratchTable):
         ask: Callable[[Block], tuple[np.ndarray, np.ndarray]],
         answer: Callable[[np.ndarray], np.ndarray],
         settle: Callable[[Block, np.ndarray, np.ndarray], pa.RecordBatch],
-        schema,
+        schema: StructType | str,
     ) -> DataFrame:
         """Shuffle the blocks' records by key range, and an answer to each record back.
 
@@ -183,4 +190,5 @@ class BlockTable(ScratchTable):
             return pa.Table.from_batches([settle(block, ranges, answers)])
 
         replies = self.blocks.mapInArrow(send, parcel).groupBy("range").applyInArrow(reply, parcel)
-        return self.blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(receive, schema)
+        answered = self.blocks.groupBy("block").cogroup(replies.groupBy("block"))
+        return answered.applyInArrow(receive, schema)

@@ -36,7 +36,7 @@ def prefix_widths(length: int) -> list[int]:
 
 
 def _ranked(block: Block, ranks: np.ndarray, positions: np.ndarray, classes: np.ndarray) -> Block:
-    """A ranked block holds its distinct ranks in order, and for each position which it has, from 1."""
+    """A ranked block holds its distinct ranks in order, and which each position has, from 1."""
     numbers = np.full(block.pieces.offsets[-1], _DROPPED, np.uint32)
     numbers[positions] = classes + 1
     return Block(block.pieces, [ranks, numbers])
@@ -76,7 +76,8 @@ class _Step:
         live[: -self.offset] &= live[self.offset :]
         live[stops[:, None] - np.arange(1, self.width)] = False
         positions = np.flatnonzero(live)
-        return positions, numbers[positions].astype(np.int64) << 32 | numbers[positions + self.offset]
+        first, second = numbers[positions], numbers[positions + self.offset]
+        return positions, first.astype(np.int64) << 32 | second
 
     def keys(self, block: Block, pairs: np.ndarray) -> np.ndarray:
         """Pairs as byte strings that can be compared between blocks."""
@@ -102,7 +103,9 @@ def _with_splitters(step: _Step, table: BlockTable, range_keys: int) -> _Step:
 
 
 def _doc_ids(block: Block, positions: np.ndarray) -> np.ndarray:
-    return np.repeat(block.pieces.doc_ids, np.diff(np.searchsorted(positions, block.pieces.offsets)))
+    return np.repeat(
+        block.pieces.doc_ids, np.diff(np.searchsorted(positions, block.pieces.offsets))
+    )
 
 
 def _sort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -129,7 +132,9 @@ def _rerank(table: BlockTable, step: _Step) -> BlockTable:
     def place_and_whether_shared(records: np.ndarray) -> np.ndarray:
         order, firsts = _sort(records.view(step.splitters.dtype))
         in_several_blocks = np.diff(firsts, append=len(order)) > 1
-        return _spread(2 * np.arange(len(firsts), dtype=np.uint32) + in_several_blocks, order, firsts)
+        return _spread(
+            2 * np.arange(len(firsts), dtype=np.uint32) + in_several_blocks, order, firsts
+        )
 
     def settle(block: Block, ranges: np.ndarray, answers: np.ndarray) -> pa.RecordBatch:
         positions, pairs = step.pairs(block)
@@ -205,5 +210,7 @@ def repeated_windows(
     *widths, _ = prefix_widths(length)
     table, rank_bytes = sort_prefixes(table, widths, sizes)
     with table:
-        step = _with_splitters(_Step(length - widths[-1], length, rank_bytes), table, sizes.range_keys)
+        step = _with_splitters(
+            _Step(length - widths[-1], length, rank_bytes), table, sizes.range_keys
+        )
         return _later_copies(table, step, id_range)

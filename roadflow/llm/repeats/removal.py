@@ -50,7 +50,9 @@ def repeated_spans(docs: DataFrame, length: int = MATCH_BYTES, sizes: Sizes = Si
     # Many segments were shared only with their own copies, so a second pass sets them aside too.
     with shared:
         spans = [shared.save_spans()]
-        ranked = narrow(shared, length, sizes, partial(rank_leading_bytes, prefix_widths(length)[0]))
+        ranked = narrow(
+            shared, length, sizes, partial(rank_leading_bytes, prefix_widths(length)[0])
+        )
     spans += [ranked.save_spans(), repeated_windows(ranked, length, id_range, sizes)]
     return reduce(DataFrame.unionByName, spans)
 
@@ -98,7 +100,9 @@ def _with_repeats(docs: DataFrame, name: str, length: int, sizes: Sizes) -> Data
         [("removed", pa.list_(span_type)), ("kept_bytes", "binary"), ("kept_text", "string")]
     )
 
-    @F.arrow_udf("removed array<struct<start: long, stop: long>>, kept_bytes binary, kept_text string")
+    @F.arrow_udf(
+        "removed array<struct<start: long, stop: long>>, kept_bytes binary, kept_text string"
+    )
     def cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array(list(map(_cut_out, texts.to_pylist(), spans.to_pylist())), result_type)
 

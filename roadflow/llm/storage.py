@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.runtime import scratch_folder
+from roadflow.sources.files import locate
 from roadflow.sources.tables import table_path
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -15,20 +16,14 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def _locate(spark: SparkSession, path: str) -> tuple:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    file_system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return file_system, file_system.makeQualified(location)
-
-
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """``path`` as a URI with the scheme and authority that Spark takes it to have."""
-    return _locate(spark, path)[1].toUri().toASCIIString()
+    return locate(spark, path)[1].toUri().toASCIIString()
 
 
 def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a file that must not exist yet, on any file system that Spark can reach."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, False)
     try:
         stream.write(content)
@@ -56,7 +51,7 @@ class ScratchTable:
 
     def discard(self) -> None:
         """Delete the folder that this table made for itself."""
-        file_system, location = _locate(self.rows.sparkSession, self._path)
+        file_system, location = locate(self.rows.sparkSession, self._path)
         file_system.delete(location, True)
 
     def __enter__(self) -> DataFrame:

@@ -60,7 +60,9 @@ class _Planner:
             if tightest < len(self._open_runs):
                 gap, first_bin, n_bins = self._open_runs.pop(tightest)
             else:
-                gap, first_bin, n_bins = self._new_run(max(1, waiting // (self._capacity // length)))
+                gap, first_bin, n_bins = self._new_run(
+                    max(1, waiting // (self._capacity // length))
+                )
             per_bin = min(gap // length, waiting)
             used = min(n_bins, waiting // per_bin)
             self._keep_open(self._fill(_Run(gap, first_bin, used), length, per_bin))
@@ -72,7 +74,9 @@ class _Planner:
 
     def _fill(self, run: _Run, length: int, per_bin: int) -> _Run:
         placed, offset = self._histogram[length] - self._waiting[length], self._capacity - run.gap
-        self.placements.append(Placement(length, placed, run.first_bin, run.n_bins, per_bin, offset))
+        self.placements.append(
+            Placement(length, placed, run.first_bin, run.n_bins, per_bin, offset)
+        )
         self._waiting[length] -= run.n_bins * per_bin
         return run._replace(gap=run.gap - length * per_bin)
 

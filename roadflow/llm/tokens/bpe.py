@@ -50,7 +50,9 @@ class Codec:
         """The ids of each text. Each distinct word of the batch is worked out once."""
         words, text_offsets = spaced_words(texts, self.vocabulary.special_ids)
         distinct = words.dictionary_encode()
-        return concatenate_taken(self._word_ids(distinct.dictionary), distinct.indices, text_offsets)
+        return concatenate_taken(
+            self._word_ids(distinct.dictionary), distinct.indices, text_offsets
+        )
 
     def _word_ids(self, words: pa.Array) -> pa.Array:
         ids = pa.repeat(b"", len(words))

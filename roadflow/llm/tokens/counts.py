@@ -65,7 +65,7 @@ def _compose(
 
 
 def prefix_scan(items: np.ndarray, compose: Callable) -> np.ndarray:
-    """Each item composed with all before it, in 2 log n data-parallel steps (Ladner and Fischer)."""
+    """Each item composed with all before it, in 2 log n parallel steps (Ladner and Fischer)."""
     scanned = items.copy()
     if len(items) > 1:
         scanned[1::2] = prefix_scan(compose(items[:-1:2], items[1::2]), compose)
@@ -91,7 +91,9 @@ def _normalize(texts: pa.Array) -> pa.Array:
     general = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()]).normalize_str
     beyond_latin = pc.match_substring_regex(texts, r"[^\x00-\x{2FF}]").to_pylist()
     pairs = zip(texts.to_pylist(), beyond_latin)
-    return pa.array([general(text) if beyond else text.lower() for text, beyond in pairs], pa.string())
+    return pa.array(
+        [general(text) if beyond else text.lower() for text, beyond in pairs], pa.string()
+    )
 
 
 def _load_vocabulary(tokenizer_file: str) -> Vocabulary:

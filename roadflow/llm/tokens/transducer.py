@@ -190,7 +190,9 @@ class CountTransducer:
             return START, total
         readings.append((_ROOT, self._followers_of(token), total))
         emitted = min(finished for _, _, finished in readings)
-        residual = tuple((node, allowed, finished - emitted) for node, allowed, finished in readings)
+        residual = tuple(
+            (node, allowed, finished - emitted) for node, allowed, finished in readings
+        )
         return self._state(residual), emitted
 
     def _followers_of(self, token: int) -> int:

@@ -52,7 +52,9 @@ class Vocabulary:
     def from_definition(cls, definition: dict) -> "Vocabulary":
         """Raises ValueError for anything but plain, deterministic BPE over bytes."""
         model, added = definition["model"], definition["added_tokens"]
-        options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
+        options = [
+            model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")
+        ]
         for token in added:
             options += [token[name] for name in ("single_word", "lstrip", "rstrip", "normalized")]
         if model["type"] != "BPE" or any(options):
@@ -85,7 +87,9 @@ class Vocabulary:
         keys = self._pair_keys(left, right)
         return self._pairs.get_indexer(keys.ravel()).astype(np.uint32).reshape(keys.shape)
 
-    def merge_words(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def merge_words(
+        self, symbols: np.ndarray, offsets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ids of words that are not empty, with offsets that part them by word.
 
         Each word's lowest-ranked pair is merged, the leftmost of equals, until no pair has a rank.
@@ -110,7 +114,8 @@ class Vocabulary:
             merged[places[done, None] + np.arange(width)] = words[done]
             handed_down = None
             if not done.all():
-                handed_down = places[~done], *self._merge_at(words[~done], ranks[~done], best[~done])
+                narrower = self._merge_at(words[~done], ranks[~done], best[~done])
+                handed_down = places[~done], *narrower
         used = merged >= 0
         return merged[used].astype("<u4"), offsets_of(used)[offsets]
 

@@ -96,9 +96,13 @@ def _train_dictionary(records: DataFrame, n_records: int, date: str, how: Compre
         .withColumn("payload", F.substring("payload", 1, how.sample_bytes))
         .take(how.sample_records)
     )
-    samples = [format_record(Record(*row), date)[: how.sample_bytes] for row in sample or records.take(1)]
+    samples = [
+        format_record(Record(*row), date)[: how.sample_bytes] for row in sample or records.take(1)
+    ]
     samples *= -(-_FEWEST_SAMPLES // len(samples))
-    trained = zstandard.train_dictionary(how.dictionary_bytes, samples, k=1024, d=8, level=how.level)
+    trained = zstandard.train_dictionary(
+        how.dictionary_bytes, samples, k=1024, d=8, level=how.level
+    )
     return trained.as_bytes()
 
 

@@ -92,11 +92,12 @@ def parse_records(stream: BinaryIO) -> Iterator[Record]:
         size = int(_read_fields(block)["content-length"])
         digest = base64.b32decode(fields["warc-payload-digest"].removeprefix("sha1:")).hex()
         payload = block.read() if fields["warc-type"] == "response" else None
-        if payload is not None and (len(payload), hashlib.sha1(payload).hexdigest()) != (size, digest):
+        if payload is not None and hashlib.sha1(payload).hexdigest() != digest:
             raise ValueError(f"The payload of {fields['warc-record-id']} is damaged.")
-        ids = [int(fields[name]) if name in fields else None for name in ("page-id", "refers-to-page-id")]
-        urls = fields["warc-target-uri"], fields.get("warc-refers-to-target-uri")
-        yield Record(ids[0], urls[0], fields["warc-type"], ids[1], urls[1], size, digest, payload)
+        ids = {name: int(value) for name, value in fields.items() if name.endswith("page-id")}
+        page = ids.get("page-id"), fields["warc-target-uri"]
+        response = ids.get("refers-to-page-id"), fields.get("warc-refers-to-target-uri")
+        yield Record(*page, fields["warc-type"], *response, size, digest, payload)
 
 
 def dictionary_frame(dictionary: bytes) -> bytes:

@@ -50,7 +50,9 @@ def components(nodes, links) -> set[frozenset]:
 
 def hamming_components(fingerprints, radius: int) -> set[frozenset]:
     pairs = combinations(set(fingerprints), 2)
-    return components(fingerprints, [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= radius])
+    return components(
+        fingerprints, [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= radius]
+    )
 
 
 def repeats(docs: list[tuple], length: int = 50) -> list[tuple]:
