@@ -17,6 +17,14 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def spare_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that no column of ``rows`` has."""
+    taken = {existing.lower() for existing in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def constant(value: Any, data_type: str) -> Column:
     """Nested lists and dicts as one literal of ``data_type``, such as an array of structs.
 

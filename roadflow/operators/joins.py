@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.functions.columns import spare_name
 from roadflow.runtime import checkpoint, task_count
 
 MAX_BROADCAST_BYTES = 128 * 1024**2
@@ -21,7 +22,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     both sides come straight from a shuffle, and a table that was just aggregated on the same keys
     does not. Null-safe equality gives it a shuffle of its own. Null keys match each other.
     """
-    aliases = {key: f"_lookup_{key}" for key in keys}
+    aliases = {key: spare_name(rows, f"_lookup_{key}") for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
