@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.llm.columns import let, spare_name, text_or_empty
+from roadflow.functions.columns import spare_name
+from roadflow.llm.columns import let, text_or_empty
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"

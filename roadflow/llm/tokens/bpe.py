@@ -16,12 +16,13 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadflow.functions.columns import spare_name
 from roadflow.llm.batches import concatenate_taken, flatten, limit_batch_bytes, split_at
-from roadflow.llm.columns import spare_name, valid_text
+from roadflow.llm.columns import valid_text
 from roadflow.llm.storage import ScratchTable, qualified_uri, write_new_file
 from roadflow.llm.tokens.lexicon import Lexicon
 from roadflow.llm.tokens.vocabulary import Vocabulary, read_definition
-from roadflow.llm.tokens.words import spaced_words
+from roadflow.llm.tokens.words import bounded_parts, spaced_words
 from roadflow.runtime import scratch_folder
 
 ID_BYTES = 4
@@ -47,7 +48,13 @@ class Codec:
         return cls(Vocabulary.from_definition(definition))
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text. Each distinct word of the batch is worked out once."""
+        """The ids of each text."""
+        batches, parts_by_text = bounded_parts(texts)
+        ids, offsets = flatten(pa.concat_arrays([self._encode_batch(own) for own in batches]))
+        return split_at(ids, offsets[parts_by_text])
+
+    def _encode_batch(self, texts: pa.Array) -> pa.Array:
+        """Each distinct word of the batch is worked out once."""
         words, text_offsets = spaced_words(texts, self.vocabulary.special_ids)
         distinct = words.dictionary_encode()
         return concatenate_taken(
@@ -84,8 +91,9 @@ def word_counts(docs: DataFrame, codec: Codec) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, _ = spaced_words(batch.column(0), specials)
-            yield pa.record_batch(words.value_counts().flatten(), ["word", "uses"])
+            for texts in bounded_parts(batch["text"])[0]:
+                words, _ = spaced_words(texts, specials)
+                yield pa.record_batch(words.value_counts().flatten(), ["word", "uses"])
 
     counted = docs.select(valid_text().alias("text")).mapInArrow(count, "word binary, uses long")
     return counted.groupBy("word").agg(F.sum("uses").alias("uses"))
@@ -125,7 +133,7 @@ def encode_documents(docs: DataFrame, codec: Codec) -> DataFrame:
     """Add ``ids``, the tokens of the whole text; a null or empty text has none.
 
     No special token is added, but its string inside a text becomes its id. Each row is encoded by
-    itself, so ids may be null or repeated. A task's memory follows its longest text.
+    itself, so ids may be null or repeated. A very long text is worked on in parts.
     """
     limit_batch_bytes(docs.sparkSession)
 

@@ -20,7 +20,7 @@ from roadflow.llm.batches import joined_ranges, limit_batch_bytes, offsets_of
 from roadflow.llm.columns import valid_text
 from roadflow.llm.tokens.transducer import START, CountTransducer, TokenAutomaton
 from roadflow.llm.tokens.vocabulary import WORD_END, Vocabulary, read_definition
-from roadflow.llm.tokens.words import CONTRACTIONS, bare_words
+from roadflow.llm.tokens.words import CONTRACTIONS, bare_words, bounded_parts
 
 # What a tokenizer file must say for ``_normalize`` and ``bare_words`` to be right for it.
 _NORMALIZERS = [
@@ -115,8 +115,8 @@ def count_tokens(
 
     No special token is added, but its string inside a text counts as one. A null or empty text
     has 0. Each row is counted by itself, so ids may be null or repeated and nothing is shuffled.
-    A task's memory follows its longest text, plus 2 kB per compiled state; past ``max_states`` it
-    starts compiling afresh. Neither that nor ``chunk_size`` changes a count.
+    A very long text is worked on in parts. A compiled state takes 2 kB, and past ``max_states`` a
+    task starts compiling afresh. Neither that nor ``chunk_size`` changes a count.
     """
     limit_batch_bytes(docs.sparkSession)
     vocabulary = _load_vocabulary(tokenizer_file)
@@ -124,16 +124,22 @@ def count_tokens(
     longest_first = sorted(vocabulary.special_ids, key=len, reverse=True)
     specials = b"|".join(map(re.escape, longest_first)).decode()
 
+    def count_batch(transducer: CountTransducer, texts: pa.Array) -> np.ndarray:
+        n_specials = 0
+        if specials:
+            n_specials = pc.count_substring_regex(texts, specials).to_numpy()
+            texts = pc.replace_substring_regex(texts, specials, " ")
+        return n_specials + _count_texts(transducer, _normalize(texts), chunk_size)
+
     @F.arrow_udf("long")
-    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def count(arrivals: Iterator[pa.Array]) -> Iterator[pa.Array]:
         transducer = CountTransducer(automaton)
-        for texts in batches:
-            if transducer.n_states > max_states:
-                transducer = CountTransducer(automaton)
-            n_specials = 0
-            if specials:
-                n_specials = pc.count_substring_regex(texts, specials).to_numpy()
-                texts = pc.replace_substring_regex(texts, specials, " ")
-            yield pa.array(n_specials + _count_texts(transducer, _normalize(texts), chunk_size))
+        for batches, parts_by_text in map(bounded_parts, arrivals):
+            counts = []
+            for parts in batches:
+                if transducer.n_states > max_states:
+                    transducer = CountTransducer(automaton)
+                counts.append(count_batch(transducer, parts))
+            yield pa.array(np.diff(offsets_of(np.concatenate(counts))[parts_by_text]))
 
     return docs.withColumn("n_tokens", count(valid_text()))

@@ -57,6 +57,7 @@ class Vocabulary:
         ]
         for token in added:
             options += [token[name] for name in ("single_word", "lstrip", "rstrip", "normalized")]
+            options.append(" " in token["content"])
         if model["type"] != "BPE" or any(options):
             raise ValueError("Only plain byte-level BPE tokenizers are supported.")
 

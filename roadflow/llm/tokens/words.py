@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Regex, pre_tokenizers
 
-from roadflow.llm.batches import flatten, run_starts, split_at
+from roadflow.llm.batches import BATCH_BYTES, flatten, run_starts, split_at
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 _KIND_PATTERNS = {LETTER: r"\p{L}+", NUMBER: r"\p{N}+", SPACE: r"\s+"}
@@ -19,6 +19,27 @@ _KIND_PATTERNS = {LETTER: r"\p{L}+", NUMBER: r"\p{N}+", SPACE: r"\s+"}
 # The English contractions that both split patterns set apart.
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 
+# A space after an ASCII letter, digit or punctuation mark ends a word under both split patterns.
+_SURE_BOUNDARY = re.compile(rb"(?<=[!-~]) ")
+
+
+def bounded_parts(texts: pa.Array, limit: int = BATCH_BYTES) -> tuple[list[pa.Array], np.ndarray]:
+    """The texts as batches of about ``limit`` bytes, and which of their parts make each text.
+
+    A text that spans batches is cut where that changes none of its words. So memory follows the
+    longest stretch without such a place, and not the longest text.
+    """
+    data, offsets = flatten(texts)
+    cuts = [0]
+    while cuts[-1] + 1.25 * limit < len(data):
+        text_end = offsets[np.searchsorted(offsets, cuts[-1] + limit)]
+        boundary = _SURE_BOUNDARY.search(data, cuts[-1] + limit, text_end)
+        cuts.append(boundary.start() if boundary else int(text_end))
+    bounds = np.union1d(offsets, cuts)
+    parts, firsts = split_at(data, bounds).view(pa.string()), np.searchsorted(bounds, cuts).tolist()
+    batches = [parts[first:stop] for first, stop in zip(firsts, [*firsts[1:], len(parts)])]
+    return batches, np.searchsorted(bounds, offsets)
+
 
 def _kind_table(code_points: np.ndarray) -> np.ndarray:
     """The kinds of some code points, indexed by code point.

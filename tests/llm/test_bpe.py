@@ -12,6 +12,7 @@ from roadflow.llm.queries import WORD_TOKENIZER
 from roadflow.llm.tokens import bpe
 from roadflow.llm.tokens.lexicon import Lexicon
 from roadflow.llm.tokens.vocabulary import tokenizer_path
+from roadflow.llm.tokens.words import bounded_parts
 from tests.builders import frame
 from tests.compare import rows_of
 from tests.llm.samples import assert_carried, documents, odd_rows, prose
@@ -37,6 +38,22 @@ def test_any_batch_is_encoded_as_the_library_does(codec, library, texts):
     assert codec.decode(encoded).to_pylist() == texts
 
 
+@settings(max_examples=150, deadline=None, database=None, derandomize=True)
+@given(texts=st.lists(tricky_texts, max_size=8), limit=st.integers(1, 20))
+def test_cutting_texts_into_parts_changes_no_token(library, texts, limit):
+    batches, offsets = bounded_parts(pa.array(texts, pa.string()), limit)
+    ids = [library.encode(part).ids for batch in batches for part in batch.to_pylist()]
+    joined = [sum(ids[start:stop], []) for start, stop in zip(offsets, offsets[1:])]
+    assert joined == [library.encode(text).ids for text in texts]
+
+
+def test_a_text_of_several_batches_is_encoded_whole(codec, library):
+    paragraph = f" {prose(1, 2_000)}end"
+    encoded = codec.encode(pa.array(["", paragraph * 1_000, "", "end"])).to_pylist()
+    expected = [[], library.encode(paragraph).ids * 1_000, [], library.encode("end").ids]
+    assert list(map(as_ids, encoded)) == expected
+
+
 def test_the_lexicon_shares_endings_and_knows_only_its_words(tmp_path):
     entries = {b"walking": (1, 9), b"talking": (2, 9), b"walk": (1,), b"talk": (2,), b"\xff": (7,)}
     (tmp_path / "lexicon").write_bytes(Lexicon.compile(entries).to_bytes())
