@@ -55,7 +55,7 @@ FROM split WHERE threshold IS NOT NULL GROUP BY ALL"""
 
 
 def approx_rank_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A one-pass estimate of that threshold for every road and for the network."""
+    """An estimate of that threshold for every road and for the network."""
     return ranking.approx_rank_thresholds(inputs.history(spark, data_dir), "travel_time")
 
 
