@@ -29,7 +29,9 @@ from roadflow.llm.repeats.blocks import (
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 # Shared text is also cut at one anchor in so many, so that near copies have segments in common.
 _ANCHORS_PER_SEGMENT = 11
-_SEGMENT_SCHEMA = "anchor long, data binary, doc_id long, text_hash long, start long"
+# An anchor that heads so many segments of one block is a hot key, and is salted by block.
+_CROWDED = 4
+_SEGMENT_SCHEMA = "anchor long, salt long, data binary, doc_id long, text_hash long, start long"
 
 
 class _Runs(NamedTuple):
@@ -81,7 +83,7 @@ def _in_several_blocks(records: np.ndarray) -> np.ndarray:
 def _shared_segments(
     length: int, n_ranges: int, block: Block, _: np.ndarray, answers: np.ndarray
 ) -> pa.RecordBatch:
-    """The block's stretches of windows whose anchors occur elsewhere, each under its least anchor."""
+    """The stretches of windows whose anchors occur elsewhere, each under its least anchor."""
     runs = _anchor_runs(block, length, n_ranges)
     _, anchor = np.unique(runs.anchors, return_inverse=True)
     shared = answers.view(bool) | in_several_documents(
@@ -93,9 +95,12 @@ def _shared_segments(
     starts, stops = starts[opens], stops[np.roll(opens, -1)] + length - 1
     data = block.content[0][joined_ranges(starts, stops - starts)]
     origins = pa.RecordBatch.from_struct_array(block.pieces.spans(starts, stops))
+    least = np.minimum.reduceat(anchors, np.flatnonzero(opens))
+    _, group, sizes = np.unique(least, return_inverse=True, return_counts=True)
     return pa.record_batch(
         {
-            "anchor": np.minimum.reduceat(anchors, np.flatnonzero(opens)),
+            "anchor": least,
+            "salt": np.where(sizes[group] < _CROWDED, 0, block.pieces.doc_ids[0]),
             "data": split_at(data, offsets_of(stops - starts)),
             **{name: origins[name] for name in (*TEXT_KEY, "start")},
         }
@@ -125,7 +130,7 @@ def narrow(
 
     Similar segments are sorted next to each other. A segment that an earlier document has in full
     is reported, and the earlier one stands in for it from then on. Nothing depends on all copies
-    meeting, so Spark is free to split a crowded anchor. Blocks are stored as ``prepare`` gives them.
+    meeting, so a crowded anchor can be split. Blocks are stored as ``prepare`` gives them.
     """
     expected_anchors = 2 * text.size() // (length - _anchor_width(length) + 2)
     n_ranges = expected_anchors // sizes.range_keys + 1
@@ -135,5 +140,5 @@ def narrow(
         partial(_shared_segments, length, n_ranges),
         _SEGMENT_SCHEMA,
     )
-    alike = segments.hint("rebalance", "anchor").sortWithinPartitions("anchor")
+    alike = segments.repartition("anchor", "salt").sortWithinPartitions("anchor")
     return BlockTable(alike.mapInArrow(partial(_collapse, length, sizes, prepare), BLOCK_SCHEMA))
