@@ -27,6 +27,8 @@ from roadflow.llm.repeats.blocks import (
 
 # 2 ** 64 over the golden ratio, the usual multiplier for hashing.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+# So many windows are hashed at a time, which keeps their arrays in the processor's cache.
+_CACHED_WINDOWS = 12_000
 # Shared text is also cut at one anchor in so many, so that near copies have segments in common.
 _ANCHORS_PER_SEGMENT = 11
 # An anchor that heads so many segments of one block is a hot key, and is salted by block.
@@ -48,9 +50,8 @@ def _anchor_width(length: int) -> int:
     return 1 << (2 * length // 3).bit_length() - 1
 
 
-def _anchor_runs(block: Block, length: int, n_ranges: int) -> _Runs:
-    """An anchor is reduced to a range number above 32 bits."""
-    (data,), offsets = block.content, block.pieces.offsets
+def _least_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """Each window's anchor. Both the hash and its minimum are built up by doubling."""
     hashes, covered = np.ndarray(len(data) - 7, "<u8", data, strides=1) * _MIXER, 8
     while covered < _anchor_width(length):
         hashes = ((hashes ^ hashes >> 29)[:-covered] + hashes[covered:]) * _MIXER
@@ -58,6 +59,16 @@ def _anchor_runs(block: Block, length: int, n_ranges: int) -> _Runs:
     while covered < length:
         step = min(covered - _anchor_width(length) + 1, length - covered)
         hashes, covered = np.minimum(hashes[:-step], hashes[step:]), covered + step
+    return hashes
+
+
+def _anchor_runs(block: Block, length: int, n_ranges: int) -> _Runs:
+    """An anchor is reduced to a range number above 32 bits."""
+    (data,), offsets = block.content, block.pieces.offsets
+    hashes = np.empty(len(data) - length + 1, np.uint64)
+    for start in range(0, len(hashes), _CACHED_WINDOWS):
+        stop = start + _CACHED_WINDOWS
+        hashes[start:stop] = _least_hashes(data[start : stop + length - 1], length)
 
     is_first = run_starts(hashes)
     is_first[offsets[:-1]] = True
