@@ -90,26 +90,33 @@ def _trails_off(line: Column) -> Column:
     return line.endswith("...") | line.endswith("…")
 
 
-def _windows(words: Column) -> Column:
-    """Each run of ``REPEAT_WINDOW`` words as one string."""
-    length = F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0))
-    names = [f"word_{place}" for place in range(REPEAT_WINDOW)]
-    shifted = [F.slice(words, place, length).alias(name) for place, name in enumerate(names, 1)]
-    runs = F.arrays_zip(*shifted)
-    return F.transform(runs, lambda run: F.concat_ws(" ", *map(run.getField, names)))
+def _window_hashes(runs: Column, width: int = 1) -> Column:
+    """A hash of the ``REPEAT_WINDOW`` words from each place on, from runs of ``width`` words."""
+    if width == REPEAT_WINDOW:
+        return runs
+    shift = min(width, REPEAT_WINDOW - width)
 
+    def widened(bound: Column) -> Column:
+        length = F.greatest(F.size(bound) - shift, F.lit(0))
+        halves = F.slice(bound, 1, length), F.slice(bound, 1 + shift, length)
+        return F.zip_with(*halves, lambda left, right: F.xxhash64(left, right))
 
-def _repeated_places(windows: Column) -> Column:
-    """The sorted places of the windows that occur more than once."""
+    return _window_hashes(let(runs, widened), width + shift)
+
+
+def _twinned(keys: Column, place_of: Callable[[Column], Column]) -> Column:
+    """The sorted places of the keys that occur more than once."""
 
     def with_twin(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
-            return entry["window"].isin(*[F.get(ordered, at + step)["window"] for step in (-1, 1)])
+            return entry["key"].isin(*[F.get(ordered, at + step)["key"] for step in (-1, 1)])
 
         return F.sort_array(F.filter(ordered, has_twin)["place"])
 
-    placed = F.transform(windows, lambda run, at: F.struct(run.alias("window"), at.alias("place")))
-    return let(F.sort_array(placed), with_twin)
+    def placed(key: Column, at: Column) -> Column:
+        return F.struct(key.alias("key"), place_of(at).alias("place"))
+
+    return let(F.sort_array(F.transform(keys, placed)), with_twin)
 
 
 def _covered_words(places: Column) -> Column:
@@ -120,10 +127,20 @@ def _covered_words(places: Column) -> Column:
     return F.aggregate(unshared, F.lit(0), lambda total, words: total + words)
 
 
-def _repeat_words(windows: Column) -> Column:
-    # Most texts repeat no window, which a hash set shows more cheaply than the sort does.
-    all_distinct = F.size(F.array_distinct(windows)) == F.size(windows)
-    return F.when(all_distinct, 0).otherwise(let(_repeated_places(windows), _covered_words))
+def _repeat_words(words: Column) -> Column:
+    """The words in repeated windows. Hashes find the suspects, and their words then decide."""
+
+    def suspects(hashes: Column) -> Column:
+        any_twins = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(any_twins, _twinned(hashes, lambda at: at)).otherwise(F.array())
+
+    def confirmed(places: Column) -> Column:
+        def spelled(place: Column) -> Column:
+            return F.concat_ws(" ", *[words[place + step] for step in range(REPEAT_WINDOW)])
+
+        return _twinned(F.transform(places, spelled), lambda at: places[at])
+
+    return let(let(let(_window_hashes(words), suspects), confirmed), _covered_words)
 
 
 def text_counts(text: Column, stop_words: Iterable[str] = STOP_WORDS) -> Column:
@@ -136,7 +153,7 @@ def text_counts(text: Column, stop_words: Iterable[str] = STOP_WORDS) -> Column:
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
             "n_stop_words": _count(words, lambda word: word.isin(spellings)),
-            "n_repeat_words": let(_windows(words), _repeat_words),
+            "n_repeat_words": _repeat_words(words),
             "n_echo_words": _count(words, lambda word, at: word == F.get(words, at - 1)),
             "n_exclaimed_words": _count(words, lambda word: word.endswith("!")),
             "n_lines": F.size(lines),
