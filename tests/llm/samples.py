@@ -20,8 +20,8 @@ ODD_TEXTS = [
     "Two WORDS",
     "it's they'RE we'll ''s 'd ' s 'llama",
     "a  b   c\n\n d \n",
-    "no break　wide line\x85next\x1cfile  x",
-    "ΟΔΟΣ İstanbul ǅ ẞ é 한한",
+    "no\u00a0break\u3000wide\u2028line\x85next\x1cfile \u00a0x",
+    "ΟΔΟΣ İstanbul ǅ ẞ e\u0301 한\u1112\u1161\u11ab",
     "日本語のテキスト 😀👍🏽 ½ ٣٤ 12345",
     "nul\x00byte",
     "<|endoftext|>",

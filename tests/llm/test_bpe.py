@@ -17,7 +17,7 @@ from tests.builders import frame
 from tests.compare import rows_of
 from tests.llm.samples import assert_carried, documents, odd_rows, prose
 
-_TRICKY = [" ", "  ", "\n", " ", "'", "s", "ll", "re", "aa", "1", "!", "the", "<|endoftext|>"]
+_TRICKY = [" ", "  ", "\n", "\u00a0", "'", "s", "ll", "re", "aa", "1", "!", "the", "<|endoftext|>"]
 tricky_texts = st.lists(st.sampled_from(_TRICKY) | st.text(max_size=3), max_size=30).map("".join)
 
 
@@ -95,7 +95,7 @@ def test_an_empty_corpus_and_broken_bytes_are_encoded(spark, codec):
     assert bpe.round_trip_documents(nothing, compiled).collect() == []
     # Bytes that are not UTF-8, made up for the test.
     broken = spark.sql("SELECT CAST(X'61FF62' AS string) AS text")
-    assert bpe.round_trip_documents(broken, compiled).select("decoded").first()[0] == "a�b"
+    assert bpe.round_trip_documents(broken, compiled).select("decoded").first()[0] == "a\ufffdb"
 
 
 def test_another_kind_of_tokenizer_is_refused():

@@ -56,6 +56,5 @@ def test_slots_are_gapless_whatever_the_rows_and_their_order(spark, many_partiti
 def test_a_key_with_a_third_of_the_rows_is_numbered_in_many_tasks(spark, many_partitions):
     rows = spark.range(21_000).selectExpr("id", "if(id % 3 = 0, -1, id) AS source")
     hot = assign_shards(rows, 4, key="source").withColumn("task", F.spark_partition_id())
-    assert max(
-        n for _, n in rows_of(hot.where("source = -1 AND slot >= 0").groupBy("task").count())
-    ) < 4_500
+    tasks = hot.where("source = -1 AND slot >= 0").groupBy("task").count()
+    assert max(n_rows for _, n_rows in rows_of(tasks)) < 4_500
