@@ -49,9 +49,8 @@ def calibrate_speed_norms(
     )
 
     multiplier = F.col("speed_multiplier")
-    class_speed = F.sum("free_speeds").over(same_type) / F.sum(
-        vehicles * multiplier
-    ).over(same_type)
+    weight = F.sum(vehicles * multiplier).over(same_type)
+    class_speed = F.sum("free_speeds").over(same_type) / weight
     return lookup(cells, multipliers, _PERIOD).select(
         *_PERIOD,
         "vehicle_type",

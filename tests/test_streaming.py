@@ -87,9 +87,8 @@ def test_the_state_of_a_replay_does_not_grow_with_the_archive(spark, tmp_path):
         }
         output, hours_per_file = str(tmp_path / str(days)), 24 // task_count(spark)
         report = replay(archive, feed.track_interval_stats, output, 1, hours_per_file)
-        assert report.late_rows == 0 and feed.read_interval_stats(
-            spark, output
-        ).count() == len(times)
+        assert report.late_rows == 0
+        assert feed.read_interval_stats(spark, output).count() == len(times)
         return report.peak_state_rows
 
     assert peak_state(days=6) == peak_state(days=2) > 0
@@ -98,9 +97,8 @@ def test_the_state_of_a_replay_does_not_grow_with_the_archive(spark, tmp_path):
 def test_a_replay_settles_the_last_alerts_by_itself(spark, output):
     reports = table(spark, "incidents", [incident(1, "08:00"), incident(2, "23:59", delay_min=0)])
     replay({"incidents": reports}, incidents.alert_primary_incidents, output)
-    assert sorted(
-        row.incident_id for row in incidents.read_alerts(spark, output).collect()
-    ) == [1, 2]
+    alerts = incidents.read_alerts(spark, output).select("incident_id")
+    assert sorted(rows_of(alerts)) == [(1,), (2,)]
 
 
 def test_ingest_takes_rows_once_however_late_and_through_a_crash(

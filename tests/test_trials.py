@@ -67,9 +67,8 @@ def test_the_ready_made_backtest_forecasts_each_roads_last_days(spark, small_dir
     found = found.set_index("sensor_id").sort_index()
     assert found.history_vehicles.to_dict() == actual["size"].to_dict()
     assert np.allclose(found.history_mean_time, actual["mean"])
-    forecast_mean = (
-        found.control_mean_time * found.control_vehicles
-    ).sum() / found.control_vehicles.sum()
+    minutes = found.control_mean_time * found.control_vehicles
+    forecast_mean = minutes.sum() / found.control_vehicles.sum()
     assert forecast_mean == pytest.approx(unseen.travel_time.mean(), rel=0.5)
 
 
@@ -81,9 +80,8 @@ def test_the_ready_made_shortlist_holds_the_three_fastest_policies(spark, tiny_d
     for rule in pd.read_parquet(f"{tiny_dir}/policy_rules.parquet").itertuples():
         touched = slots.between(rule.slot_lo, rule.slot_hi) & rows.cluster_num.isin(rule.clusters)
         factor = np.where(touched, rule.multiplier, 1)
-        means[rule.policy_name] = np.where(
-            rows.cluster_num, minutes * factor, minutes**factor
-        ).mean()
+        changed = np.where(rows.cluster_num, minutes * factor, minutes**factor)
+        means[rule.policy_name] = changed.mean()
 
     kpis = studies.forecast_best_policies(spark, tiny_dir).toArrow().to_pandas()
     assert set(kpis.scenario) == {CONTROL, *sorted(means, key=means.get)[:3]}
