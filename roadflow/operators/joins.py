@@ -27,25 +27,34 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
-    """An inner ``lookup`` for a table whose column ``count`` tells how many rows have each key.
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], count: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left ``lookup`` for a table whose column ``count`` is the rows of each key.
 
     Hot keys are then known beforehand. Their table rows are repeated, and their rows pick one of
     the copies by input partition, which is the same when a task is retried. Only a bounded list of
     the hottest keys is broadcast; the rows of all others meet the first copy.
     """
+    n_copies, salt = (spare_name(rows, name) for name in ("_copies", "_salt"))
     wanted = F.ceil(F.col(count) / ROWS_PER_SALT)
     copies = F.least(wanted, F.lit(task_count(rows.sparkSession))).cast("int")
     hottest = (
         table.where(F.col(count) > ROWS_PER_SALT)
         .orderBy(F.desc(count), *keys)
         .limit(MAX_SALTED_KEYS)
-        .select(*keys, copies.alias("_copies"))
+        .select(*keys, copies.alias(n_copies))
     )
-    salt = F.coalesce(F.spark_partition_id() % F.col("_copies"), F.lit(0))
-    salted = lookup(rows, F.broadcast(hottest), keys, "left").withColumn("_salt", salt)
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-    return lookup(salted, repeated, [*keys, "_salt"]).drop("_copies", "_salt")
+    picked = F.coalesce(F.spark_partition_id() % F.col(n_copies), F.lit(0))
+    salted = lookup(rows, F.broadcast(hottest), keys, "left").withColumn(salt, picked)
+    repeated = table.withColumn(salt, F.explode(F.sequence(F.lit(0), copies - 1)))
+    return lookup(salted, repeated, [*keys, salt], how).drop(n_copies, salt)
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether ``table`` measures no more than ``MAX_BROADCAST_BYTES``. Reads it once."""
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return size <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -56,5 +65,4 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     finding out that it had no need to.
     """
     computed = checkpoint(table)
-    size = computed.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(computed) if size <= MAX_BROADCAST_BYTES else computed
+    return F.broadcast(computed) if is_small(computed) else computed

@@ -71,6 +71,16 @@ def test_the_volume_join_salts_a_hot_interval(one_hot_interval, monkeypatch):
     assert dict(rows_of(joined.groupBy("volume").count())) == {20_000: 20_000, 40: 40_000}
 
 
+def test_a_salted_left_lookup_keeps_unmatched_rows_and_their_columns(one_hot_interval, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 1_000)
+    rows = one_hot_interval.withColumn("_salt", F.lit("own"))
+    busiest = interval_volume(rows).where("volume > 40")
+    joined = runtime.checkpoint(joins.salted_lookup(rows, busiest, INTERVAL, "volume", "left"))
+    assert max(rows_per_task(joined)) < 10_000
+    counts = rows_of(joined.groupBy("_salt", "volume").count())
+    assert set(counts) == {("own", 20_000, 20_000), ("own", None, 40_000)}
+
+
 @pytest.mark.parametrize("key", ["id", "xxhash64(id)", "id + id % 2 * 1000000000000"])
 def test_key_blocks_are_balanced_however_keys_are_spread(spark, key):
     blocks = with_key_block(spark.range(40_000).selectExpr(f"{key} AS key"), "key", "block")
