@@ -22,7 +22,7 @@ from roadflow.llm.columns import utf8_bytes
 from roadflow.llm.neardup.bk_forest import BKForest
 from roadflow.llm.neardup.components import connected_components, relabel, unite
 from roadflow.llm.storage import ScratchTable
-from roadflow.operators.joins import lookup
+from roadflow.operators.joins import salted_lookup
 from roadflow.runtime import checkpoint
 
 SHINGLE_WORDS = 3
@@ -106,7 +106,7 @@ def _search_forests(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 
 def fingerprint_links(
-    fingerprints: DataFrame,
+    distinct: DataFrame,
     max_distance: int = MAX_DISTANCE,
     forest_size: int = FOREST_SIZE,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
@@ -116,22 +116,22 @@ def fingerprint_links(
     A crowded shard is split into parts of about ``forest_size``, each with its own forest, which
     its own and the later parts probe. The forests are broadcast if they take no more than
     ``max_broadcast_bytes`` together; beyond that a shuffle sends each to just its probes.
+    ``distinct`` should be stored and have each value once: repeats only cost time.
     """
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must be between 0 and 63.")
-    limit_batch_bytes(fingerprints.sparkSession)
-    distinct = checkpoint(fingerprints.select("fingerprint").distinct())
+    limit_batch_bytes(distinct.sparkSession)
     n_distinct = distinct.count()
     masks = _block_masks(n_distinct, max_distance)
 
     agreed_bits = F.col("fingerprint").bitwiseAND(F.col("mask"))
     shard = F.pmod(F.xxhash64(agreed_bits), F.lit(2 * n_distinct // forest_size + 1))
     each_mask = F.explode(F.array(*[F.lit(mask).cast("long") for mask in masks]))
-    dealt = distinct.withColumn("mask", each_mask).withColumn("shard", shard)
-    sizes = dealt.groupBy("mask", "shard").agg(F.ceil(F.count("*") / forest_size).alias("parts"))
+    dealt = distinct.select("fingerprint", each_mask.alias("mask")).withColumn("shard", shard)
+    sizes, parts = dealt.groupBy("mask", "shard").count(), F.ceil(F.col("count") / forest_size)
     forests = checkpoint(
-        lookup(dealt, sizes, ["mask", "shard"])
-        .groupBy("mask", "shard", F.pmod(F.xxhash64("fingerprint", "mask"), "parts").alias("part"))
+        salted_lookup(dealt, sizes, ["mask", "shard"], "count")
+        .groupBy("mask", "shard", F.pmod(F.xxhash64("fingerprint", "mask"), parts).alias("part"))
         .agg(F.collect_list("fingerprint").alias("nodes"))
         .mapInArrow(
             _plant_forests, "mask long, shard long, part long, nodes array<long>, edges array<int>"
@@ -145,6 +145,29 @@ def fingerprint_links(
     return visits.mapInArrow(partial(_search_forests, max_distance), "a long, b long")
 
 
+def group_fingerprints(hashed: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """Add ``label`` and ``component_id`` to stored rows of ``doc_id`` and ``fingerprint``.
+
+    Equal fingerprints are counted and searched as one. A fingerprint with very many documents, and
+    a component with very many fingerprints, are then salted on the way back.
+    """
+    distinct = checkpoint(
+        hashed.groupBy("fingerprint").agg(
+            F.count("*").alias("copies"), F.min("doc_id").alias("least_id")
+        )
+    )
+    components = connected_components(fingerprint_links(distinct, max_distance))
+    labelled = checkpoint(
+        relabel(distinct.withColumn("label", F.col("fingerprint")), "label", components)
+    )
+    groups = labelled.groupBy("label").agg(
+        F.count("*").alias("members"), F.min("least_id").alias("component_id")
+    )
+    resolved = checkpoint(salted_lookup(labelled, groups, ["label"], "members"))
+    grouped = salted_lookup(hashed, resolved, ["fingerprint"], "copies")
+    return grouped.select(*hashed.columns, "label", "component_id")
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
@@ -164,12 +187,7 @@ def near_duplicate_groups(
 
     hashes = F.xxhash64("text").alias("text_hash"), fingerprint(utf8_bytes()).alias("fingerprint")
     hashed = ScratchTable(docs.select("doc_id", *hashes), "fingerprints").rows
-    components = connected_components(fingerprint_links(hashed, max_distance))
-    labelled = checkpoint(
-        relabel(hashed.withColumn("label", F.col("fingerprint")), "label", components)
-    )
-    least_ids = labelled.groupBy("label").agg(F.min("doc_id").alias("component_id"))
-    return lookup(labelled, least_ids, ["label"])
+    return group_fingerprints(hashed, max_distance)
 
 
 def drop_near_duplicates(

@@ -4,6 +4,7 @@ from tokenizers import Tokenizer
 from roadflow.llm.queries import BYTE_TOKENIZER
 from roadflow.llm.tokens.bpe import Codec
 from roadflow.llm.tokens.vocabulary import tokenizer_path
+from roadflow.operators import joins
 
 
 @pytest.fixture(scope="session")
@@ -15,3 +16,12 @@ def codec() -> Codec:
 def library() -> Tokenizer:
     """The ``tokenizers`` library on the same file as ``codec``."""
     return Tokenizer.from_file(tokenizer_path(BYTE_TOKENIZER))
+
+
+@pytest.fixture
+def shuffled_joins(configure, monkeypatch) -> None:
+    """Joins as in a large corpus: over many tasks, and with a few hundred rows as a hot key."""
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.shuffle.partitions", 24)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 200)

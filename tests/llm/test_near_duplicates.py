@@ -4,10 +4,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from roadflow.llm.neardup import simhash
 from roadflow.llm.neardup.bk_forest import BKForest
 from roadflow.llm.neardup.components import connected_components
+from roadflow.runtime import checkpoint
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import brute_force
@@ -83,6 +85,15 @@ def test_groups_match_brute_force(spark):
     assert len({group.fingerprint for group in groups if group.component_id == 100}) > 1
 
 
+def test_a_third_of_all_rows_as_copies_crowd_no_task(spark, shuffled_joins):
+    fingerprint = "CASE WHEN id % 3 = 1 THEN 0 WHEN id = 0 THEN 7 ELSE xxhash64(id) END"
+    hashed = spark.range(9_000, numPartitions=12).selectExpr("id", fingerprint)
+    groups = checkpoint(simhash.group_fingerprints(hashed.toDF("doc_id", "fingerprint")))
+    assert max(rows for _, rows in rows_of(groups.groupBy(F.spark_partition_id()).count())) < 1_500
+    joined = groups.where("component_id != doc_id").groupBy("component_id").count()
+    assert rows_of(joined) == [(0, 3_000)] and groups.count() == 9_000
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     first, second, third = (prose(seed, 400) for seed in range(3))
     kept = [(1, first), (1, second), (None, third), (5, None)]
