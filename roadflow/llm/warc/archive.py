@@ -31,7 +31,8 @@ from roadflow.llm.warc.records import (
     parse_records,
     read_dictionary_frame,
 )
-from roadflow.operators.joins import broadcast_if_small, lookup
+from roadflow.operators.joins import is_small, lookup, salted_lookup
+from roadflow.runtime import checkpoint
 
 MIN_REVISIT_BYTES = 1000
 
@@ -43,6 +44,8 @@ _INDEX_SCHEMA = pa.schema(
 )
 # The trainer refuses a handful of samples, so those of a tiny archive are repeated.
 _FEWEST_SAMPLES = 64
+# Pages are heavy, so for salting every so many bytes of a shared payload count as one row.
+_BYTES_PER_ROW = 1024
 
 
 @dataclass(frozen=True)
@@ -64,6 +67,9 @@ def plan_records(pages: DataFrame, min_revisit_bytes: int = MIN_REVISIT_BYTES) -
     Of the pages with one payload of at least ``min_revisit_bytes``, that with the largest id is
     the response and the others revisit it. A null id is the smallest, and rows that tie for the
     largest are all responses. Null html is empty. Other columns are left out.
+
+    No page is shuffled while the list of shared payloads measures small enough to broadcast.
+    Beyond that, the copies of a very common payload are salted over many tasks.
     """
     payloads = pages.select(
         F.col("page_id").cast("long"),
@@ -72,12 +78,23 @@ def plan_records(pages: DataFrame, min_revisit_bytes: int = MIN_REVISIT_BYTES) -
         F.sha1(utf8_bytes("html")).alias("payload_digest"),
         utf8_bytes("html").alias("payload"),
     )
-    shared = (
-        payloads.where(F.col("payload_bytes") >= min_revisit_bytes)
-        .groupBy("payload_digest")
-        .agg(F.max(F.struct("page_id", "url")).alias("response"), F.count("*").alias("copies"))
+    is_large, key = F.col("payload_bytes") >= min_revisit_bytes, ["payload_digest"]
+    shared = checkpoint(
+        payloads.where(is_large)
+        .groupBy(*key)
+        .agg(
+            F.max(F.struct("page_id", "url")).alias("response"),
+            F.count("*").alias("copies"),
+            F.ceil(F.sum("payload_bytes") / _BYTES_PER_ROW).alias("weight"),
+        )
         .where(F.col("copies") > 1)
     )
+    if is_small(shared):
+        matched = lookup(payloads, F.broadcast(shared), key, "left")
+    else:
+        # Small payloads skip the join, in which a common one would be a hot key without a salt.
+        large = salted_lookup(payloads.where(is_large), shared, key, "weight", "left")
+        matched = large.unionByName(payloads.where(~is_large), allowMissingColumns=True)
     response_id = F.col("response.page_id")
     revisits = response_id.isNotNull() & ~response_id.eqNullSafe(F.col("page_id"))
     outcome = {
@@ -86,7 +103,6 @@ def plan_records(pages: DataFrame, min_revisit_bytes: int = MIN_REVISIT_BYTES) -
         "refers_to_url": F.when(revisits, F.col("response.url")),
         "payload": F.when(~revisits, F.col("payload")),
     }
-    matched = lookup(payloads, broadcast_if_small(shared), ["payload_digest"], "left")
     return matched.withColumns(outcome).select(*Record._fields)
 
 

@@ -10,7 +10,9 @@ from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import functions as F
 
 from roadflow.llm.queries import ARCHIVED_PAGES_SQL, archived_pages
-from roadflow.llm.warc.archive import read_archive, write_archive
+from roadflow.llm.warc.archive import plan_records, read_archive, write_archive
+from roadflow.operators import joins
+from roadflow.runtime import checkpoint
 from tests.builders import frame
 from tests.compare import assert_same_rows, connect, rows_of
 from tests.llm.samples import prose
@@ -58,6 +60,20 @@ def test_payloads_come_back_whole_and_revisits_name_their_response(spark, tmp_pa
         write_archive(pages(spark, ODD_PAGES[:1]), str(folder))
 
 
+def test_common_payloads_crowd_no_task_when_nothing_can_be_broadcast(
+    spark, shuffled_joins, monkeypatch
+):
+    expected = rows_of(plan_records(pages(spark, ODD_PAGES)).drop("payload"))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    assert_same_rows(rows_of(plan_records(pages(spark, ODD_PAGES)).drop("payload")), expected)
+
+    html = "CASE id % 3 WHEN 0 THEN repeat('x', 1024) WHEN 1 THEN lpad(id, 1024, 'y') END AS html"
+    crawl = spark.range(9_000, numPartitions=12).selectExpr("id AS page_id", "'' AS url", html)
+    records = checkpoint(plan_records(crawl))
+    assert max(rows for _, rows in rows_of(records.groupBy(F.spark_partition_id()).count())) < 1_500
+    assert dict(rows_of(records.groupBy("refers_to").count())) == {None: 6_001, 8_997: 2_999}
+
+
 def test_each_record_is_one_frame_that_the_leading_dictionary_shrinks(spark, tmp_path):
     rows = [(n, f"http://example.com/{n}", prose(0, 200) + prose(n % 299, 20)) for n in range(300)]
     index = write_archive(pages(spark, rows), str(tmp_path)).collect()
