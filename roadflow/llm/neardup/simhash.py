@@ -6,7 +6,8 @@ those bits, and each shard is searched through its own BK-trees. Every link is f
 fingerprint never meets the trees of another shard.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import combinations, repeat
 
@@ -33,27 +34,38 @@ MAX_BROADCAST_BYTES = 32 * 1024**2
 _HASH_SEED = 42
 _BYTES_PER_NODE = 12
 _PROBES_AT_ONCE = 256
-_SHINGLES_AT_ONCE = 2**15
+# So many bytes hold few enough words for their votes to be counted in 16 bits.
+_BYTES_AT_ONCE = 2**16
+_WORD_GAP = re.compile(rb"\s")
 _FOREST_KEY = ["mask", "shard", "part"]
 # Masks are widened until unrelated fingerprints make trees of at most 2 to this power nodes.
 _TREE_BITS = 6
 
 
+def _shingles(text: bytes, width: int) -> Iterator[Iterable[bytes]]:
+    """All shingles of a text, a stretch at a time, so that a long one is never split at once."""
+    words, start, any_whole = [], 0, False
+    while start < len(text):
+        gap = _WORD_GAP.search(text, start + _BYTES_AT_ONCE)
+        stop = gap.end() if gap else len(text)
+        words = words[max(len(words) - width + 1, 0) :] + text[start:stop].lower().split()
+        yield map(b" ".join, zip(*(words[shift:] for shift in range(width))))
+        start, any_whole = stop, any_whole or len(words) >= width
+    if words and not any_whole:
+        yield [b" ".join(words)]
+
+
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     """The bits that are set in over half the XXH64 hashes of a text's word shingles, signed.
 
     Only A-Z are lower-cased. A text with fewer words is one shingle, and one without gives 0.
     """
-    words = text.lower().split()
-    runs = zip(*(words[shift:] for shift in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(
-        map(xxhash.xxh64_intdigest, map(b" ".join, runs), repeat(_HASH_SEED)), ">u8"
-    )
-    votes = np.zeros(64, np.int64)
-    for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
-        bits = np.unpackbits(hashes[start : start + _SHINGLES_AT_ONCE].view(np.uint8))
-        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), "big", signed=True)
+    votes, n_shingles = np.zeros(64, np.int64), 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED)), ">u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        n_shingles += len(hashes)
+    return int.from_bytes(np.packbits(2 * votes > n_shingles).tobytes(), "big", signed=True)
 
 
 def _block_masks(n_fingerprints: int, max_distance: int) -> list[int]:

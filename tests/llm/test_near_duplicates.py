@@ -25,6 +25,13 @@ def clustered_fingerprints(count: int) -> list[int]:
     return sorted(set(values))
 
 
+@pytest.mark.parametrize("stretch_bytes", [1, 7, 100])
+def test_a_fingerprint_does_not_depend_on_where_its_text_is_cut(monkeypatch, stretch_bytes):
+    monkeypatch.setattr(simhash, "_BYTES_AT_ONCE", stretch_bytes)
+    for text in ["a" + " " * 300 + "b", "a b c" + "\n" * 300, *(text for _, text in odd_rows(500))]:
+        assert simhash.simhash((text or "").encode()) % 2**64 == brute_force.simhash(text)
+
+
 @pytest.mark.parametrize("mask, radius", [(0, 3), (0xF00F, 5), (0, 0), (0, 63)])
 def test_a_forest_finds_all_that_is_within_the_radius(mask, radius):
     values = np.array(clustered_fingerprints(300), np.uint64)
