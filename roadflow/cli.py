@@ -5,12 +5,14 @@ import datetime as dt
 import logging
 from argparse import Namespace
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.operators.features import usable_rows
 from roadflow.operators.forecasting import ForecastSettings
 from roadflow.plans import evaluate, explore, ingest, modelling, prepare, rolling, scoring, study
+from roadflow.road import STANDARD, Stretch
 from roadflow.session import build_session
 from roadflow.sources.database import configured_database
 from roadflow.sources.files import write_report
@@ -28,6 +30,8 @@ _STREAMS = {
     "incident-impact": (incidents.match_incident_impact, ["sensor_feed", "incidents"]),
     "daily-files": (regimes.track_daily_files, [landing.DAILY_FILES]),
 }
+# Those whose results depend on the road.
+_ROAD_STREAMS = {"interval-stats", "regimes", "alerts", "incident-impact"}
 
 _DEFAULTS = ForecastSettings()
 
@@ -44,49 +48,59 @@ _OPTIONS = {
     "--once": {"action": "store_true", "help": "process what has landed, then stop"},
     "--partitions": {"type": int, "default": 16, "help": "state partitions; fixed at first start"},
     "--files": {"type": int, "default": 64, "help": "most files of a source in one micro-batch"},
+    "--miles": {"type": float, "default": STANDARD.miles, "help": "length of the stretch"},
+    "--lanes": {"type": int, "default": STANDARD.lanes, "help": "lanes of the stretch"},
+    "--speeding": {"type": float, "default": STANDARD.speeding_mph, "help": "least speeding mph"},
     "name": {"choices": _STREAMS, "help": "which streaming job to run"},
 }
 _FORECAST_OPTIONS = ["--seed", "--start", "--days"]
+_ROAD_OPTIONS = ["--miles", "--speeding"]
 
 
 def _settings(args: Namespace) -> ForecastSettings:
     return ForecastSettings(start=args.start, days=args.days, seed=args.seed)
 
 
+def _stretch(args: Namespace) -> Stretch:
+    return Stretch(miles=args.miles, lanes=args.lanes, speeding_mph=args.speeding)
+
+
 def _raw_store(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     return [read_table(spark, args.input, name) for name in ("passages", "interval_catalog")]
 
 
 def _study(spark: SparkSession, args: Namespace) -> None:
     """Run or resume a whole study, from the raw tables to the comparison of policies."""
-    study.run_traffic_study(spark, args.input, args.output, _settings(args)).show()
+    study.run_traffic_study(spark, args.input, args.output, _settings(args), _stretch(args)).show()
 
 
 def _explore(spark: SparkSession, args: Namespace) -> None:
     """Write the exploration report on the raw tables."""
-    explore.explore_history(*_raw_store(spark, args), args.output).show()
+    explore.explore_history(*_raw_store(spark, args), args.output, _stretch(args)).show()
 
 
 def _prepare(spark: SparkSession, args: Namespace) -> None:
     """Export all raw tables as daily CSV files and quarantine the passages left out."""
-    prepare.prepare_daily_files(*_raw_store(spark, args), args.output)
+    prepare.prepare_daily_files(*_raw_store(spark, args), args.output, stretch=_stretch(args))
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Export the raw tables' days that are not yet complete as daily CSV files."""
-    days = prepare.export_missing_days(*_raw_store(spark, args), args.output, args.through)
+    days = prepare.export_missing_days(
+        *_raw_store(spark, args), args.output, args.through, stretch=_stretch(args)
+    )
     print(f"Exported {len(days)} days.")
 
 
 def _extract(spark: SparkSession, args: Namespace) -> None:
     """Export one sensor's database, whose JDBC URL is the input, as daily CSV files."""
     source = configured_database(spark, url=args.input)
-    prepare.prepare_sensor_database(spark, source, args.sensor, args.output)
+    prepare.prepare_sensor_database(spark, source, args.sensor, args.output, stretch=_stretch(args))
 
 
 def _model(spark: SparkSession, args: Namespace) -> None:
     """Learn from a folder of daily CSV files, forecast, and write all result sets."""
-    modelling.model_and_forecast(spark, args.input, args.output, _settings(args))
+    modelling.model_and_forecast(spark, args.input, args.output, _settings(args), _stretch(args))
 
 
 def _reforecast(spark: SparkSession, args: Namespace) -> None:
@@ -99,13 +113,15 @@ def _reforecast(spark: SparkSession, args: Namespace) -> None:
 
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Score the raw passages with saved models."""
-    scored = scoring.score_passages(read_table(spark, args.input, "passages"), args.models)
+    passages = read_table(spark, args.input, "passages")
+    scored = scoring.score_passages(passages, args.models, _stretch(args))
     write_report(scored, f"{args.output}/scored_passages")
 
 
 def _evaluate(spark: SparkSession, args: Namespace) -> None:
     """Compare history and policies in a folder of result files."""
-    evaluate.evaluate_studies(read_result_lines(spark, args.input), args.output).show()
+    lines = read_result_lines(spark, args.input)
+    evaluate.evaluate_studies(lines, args.output, _stretch(args)).show()
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
@@ -115,36 +131,40 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Add a load of passages to the stored interval statistics."""
-    ingest.merge_load(read_table(spark, args.input, "passages"), args.load_no, args.output)
+    passages = read_table(spark, args.input, "passages")
+    ingest.merge_load(passages, args.load_no, args.output, _stretch(args))
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a streaming job on the landing folders under the input."""
     job, sources = _STREAMS[args.name]
+    if args.name in _ROAD_STREAMS:
+        job = partial(job, stretch=_stretch(args))
     session = landing.stream_session(spark, args.partitions)
     report = landing.run_live(session, job, sources, args.input, args.output, args.files, args.once)
     print(f"Caught up; {report.late_rows} rows came too late to be counted.")
 
 
 _COMMANDS = {
-    "study": (_study, _FORECAST_OPTIONS),
-    "explore": (_explore, []),
-    "prepare": (_prepare, []),
-    "export": (_export, ["--through"]),
-    "extract": (_extract, ["--sensor"]),
-    "model": (_model, _FORECAST_OPTIONS),
+    "study": (_study, _FORECAST_OPTIONS + _ROAD_OPTIONS),
+    "explore": (_explore, _ROAD_OPTIONS),
+    "prepare": (_prepare, ["--miles"]),
+    "export": (_export, ["--through", "--miles"]),
+    "extract": (_extract, ["--sensor", "--miles"]),
+    "model": (_model, _FORECAST_OPTIONS + ["--speeding"]),
     "reforecast": (_reforecast, ["--since", "--ahead", "--seed"]),
-    "score": (_score, ["--models"]),
-    "evaluate": (_evaluate, []),
+    "score": (_score, ["--models", "--miles"]),
+    "evaluate": (_evaluate, ["--miles"]),
     "merge": (_merge, []),
-    "refresh": (_refresh, ["--load-no"]),
-    "stream": (_stream, ["name", "--once", "--partitions", "--files"]),
+    "refresh": (_refresh, ["--load-no", "--speeding"]),
+    "stream": (_stream, ["name", "--once", "--partitions", "--files", "--lanes", *_ROAD_OPTIONS]),
 }
 
 
 def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     """The checked arguments; ``run`` is the function of the chosen subcommand."""
     parser = argparse.ArgumentParser(prog="roadflow", description="Road-sensor jobs on Spark.")
+    parser.set_defaults(miles=STANDARD.miles, lanes=STANDARD.lanes, speeding=STANDARD.speeding_mph)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (run, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -153,7 +173,10 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
         command.set_defaults(run=run)
-    return parser.parse_args(argv)
+    args = parser.parse_args(argv)
+    if not all(0 < value < float("inf") for value in (args.miles, args.lanes, args.speeding)):
+        parser.error("--miles, --lanes and --speeding must be positive")
+    return args
 
 
 def main(argv: Sequence[str] | None = None) -> None:

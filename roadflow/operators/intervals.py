@@ -93,10 +93,10 @@ def fill_empty_intervals(readings: DataFrame) -> DataFrame:
     )
 
 
-def interval_moments(passages: DataFrame) -> DataFrame:
+def interval_moments(passages: DataFrame, stretch: Stretch = STANDARD) -> DataFrame:
     """Interval statistics in a form that can be merged: with the sum of squared deviations."""
     spread = (F.var_pop("velocity") * F.count("*")).alias("squared_deviations")
-    return aggregate_tables(passages, *traffic_counts(), spread).drop("table_name")
+    return aggregate_tables(passages, *traffic_counts(stretch), spread).drop("table_name")
 
 
 def pooled_moments(first: Column, second: Column) -> list[Column]:

@@ -12,20 +12,23 @@ from roadflow.functions.clock import slot_angle
 from roadflow.functions.measures import is_accident, is_speeder, speed_and_time_statistics
 from roadflow.operators.intervals import with_slot
 from roadflow.operators.joins import broadcast_if_small, lookup
+from roadflow.road import STANDARD, Stretch
 from roadflow.schemas import RESULTS
 
 BY_SENSOR = ("sensor_id",)
 BY_SCENARIO = ("sensor_id", "scenario")
 
 
-def _regime_statistics() -> list[Column]:
-    speeders = F.count_if(is_speeder()).alias("speeders_count")
+def _regime_statistics(stretch: Stretch) -> list[Column]:
+    speeders = F.count_if(is_speeder(stretch=stretch)).alias("speeders_count")
     return [F.count("*").alias("count"), speeders, *speed_and_time_statistics()]
 
 
-def cluster_summary(df: DataFrame, by: Sequence[str] = BY_SENSOR) -> DataFrame:
+def cluster_summary(
+    df: DataFrame, by: Sequence[str] = BY_SENSOR, stretch: Stretch = STANDARD
+) -> DataFrame:
     """Size, speeders and speed and time statistics of each regime."""
-    return df.groupBy(*by, "cluster_num").agg(*_regime_statistics())
+    return df.groupBy(*by, "cluster_num").agg(*_regime_statistics(stretch))
 
 
 def time_of_day_summary(df: DataFrame, encoding: str, by: Sequence[str] = BY_SENSOR) -> DataFrame:
@@ -103,12 +106,12 @@ def volume_results(intervals: DataFrame) -> DataFrame:
     )
 
 
-def scenario_totals(forecast: DataFrame) -> DataFrame:
+def scenario_totals(forecast: DataFrame, stretch: Stretch = STANDARD) -> DataFrame:
     """Each sensor's scenario by regime, by slot and regime, and by interval, in a single pass."""
     levels = [["cluster_num"], ["interval_index", "cluster_num"], ["datetime"]]
     keys = [*BY_SCENARIO, "interval_index", "cluster_num", "datetime"]
     grouped = with_slot(forecast).groupingSets([[*BY_SCENARIO, *level] for level in levels], *keys)
-    return grouped.agg(*_regime_statistics())
+    return grouped.agg(*_regime_statistics(stretch))
 
 
 def scenario_datasets(totals: DataFrame) -> dict[str, DataFrame]:

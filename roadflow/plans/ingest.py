@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from roadflow.functions import clock
 from roadflow.operators import intervals, readings
+from roadflow.road import STANDARD, Stretch
 from roadflow.runtime import checkpoint, concurrently
 from roadflow.schemas import VEHICLE
 from roadflow.sources.files import read_document, write_document, write_report
@@ -86,7 +87,7 @@ def read_merged_readings(spark: SparkSession, store: str) -> DataFrame:
     return DayTable(f"{store}/versions", _VERSIONED).read(spark).where("valid").drop("valid")
 
 
-def merge_load(passages: DataFrame, load_no: int, store: str) -> None:
+def merge_load(passages: DataFrame, load_no: int, store: str, stretch: Stretch = STANDARD) -> None:
     """Add one load of passages to the stored interval statistics, rewriting only its days.
 
     A finished load is recorded and skipped from then on. Each interval also lists the loads it
@@ -98,9 +99,8 @@ def merge_load(passages: DataFrame, load_no: int, store: str) -> None:
         return
     table = DayTable(f"{store}/statistics", _STATISTICS)
     this_load = F.array(F.lit(load_no).cast("long"))
-    fresh = checkpoint(
-        intervals.with_day(intervals.interval_moments(passages)).withColumn("loads", this_load)
-    )
+    moments = intervals.interval_moments(passages, stretch)
+    fresh = checkpoint(intervals.with_day(moments).withColumn("loads", this_load))
     days = distinct_days(fresh)
 
     key = [*intervals.INTERVAL, "day"]

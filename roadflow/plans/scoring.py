@@ -6,6 +6,7 @@ from roadflow.functions.measures import travel_time
 from roadflow.models.regimes import fit_regimes
 from roadflow.models.risk import fit_accident_model, score_accident_risk
 from roadflow.operators.intervals import usable_passages
+from roadflow.road import STANDARD, Stretch
 from roadflow.runtime import concurrently
 from roadflow.sources.model_store import load_regime_model, load_risk_model, save_models
 
@@ -17,11 +18,11 @@ def fit_scoring_models(history: DataFrame, models: str) -> None:
     save_models(spark, models, *fitted)
 
 
-def score_passages(passages: DataFrame, models: str) -> DataFrame:
+def score_passages(passages: DataFrame, models: str, stretch: Stretch = STANDARD) -> DataFrame:
     """The regime and accident risk of every usable passage, from the models saved in ``models``."""
     regimes = load_regime_model(passages.sparkSession, models)
     risk = load_risk_model(passages.sparkSession, models)
-    vehicles = usable_passages(passages).withColumn("travel_time", travel_time())
+    vehicles = usable_passages(passages).withColumn("travel_time", travel_time(stretch=stretch))
     return score_accident_risk(regimes.label(vehicles), risk).select(
         "passage_id", "datetime", "velocity", "travel_time", "cluster_num", "accident_probability"
     )

@@ -9,6 +9,7 @@ from roadflow.functions.measures import is_measure, traffic_counts
 from roadflow.models.risk import PRESET_RISK_MODEL, RiskModel, score_accident_risk
 from roadflow.operators import readings
 from roadflow.operators.intervals import INTERVAL, SLOT, with_slot
+from roadflow.road import STANDARD, Stretch
 from roadflow.runtime import concurrently
 from roadflow.schemas import TABLES, VEHICLE
 from roadflow.sources.tables import DayTable
@@ -102,18 +103,20 @@ def live_readings(feed: DataFrame) -> DataFrame:
     )
 
 
-def _quarter_hour_counts(feed: DataFrame) -> DataFrame:
+def _quarter_hour_counts(feed: DataFrame, stretch: Stretch = STANDARD) -> DataFrame:
     return (
         live_readings(feed)
         .groupBy("sensor_id", F.window("passed_instant", _QUARTER_HOUR))
-        .agg(*traffic_counts())
+        .agg(*traffic_counts(stretch))
         .withColumn("datetime", clock.as_wall_clock("window.start"))
     )
 
 
-def track_interval_stats(feed: DataFrame, output: str) -> DataStreamWriter:
+def track_interval_stats(
+    feed: DataFrame, output: str, stretch: Stretch = STANDARD
+) -> DataStreamWriter:
     """Keep each sensor's vehicles, speeders, accidents and mean speed per quarter hour."""
-    stats = _quarter_hour_counts(feed).select(*_STATS)
+    stats = _quarter_hour_counts(feed, stretch).select(*_STATS)
     return sinks.publish_updates(stats, output, INTERVAL, clock.day_of("datetime"))
 
 

@@ -14,6 +14,7 @@ from roadflow.operators import incidents
 from roadflow.operators.intervals import SENSOR_DAY
 from roadflow.operators.projection import with_column_once
 from roadflow.operators.readings import ON_TIME_MINUTES, arrived_on_time
+from roadflow.road import STANDARD, Stretch
 from roadflow.runtime import runs_in_tasks
 from roadflow.streaming import sinks
 from roadflow.streaming.feed import WATERMARK_DELAY, live_readings
@@ -45,11 +46,13 @@ _MATCH = {
 }
 
 
-def _is_live_closure() -> Column:
-    return incidents.is_closure() & arrived_on_time("started_at", "reported_at")
+def _is_live_closure(stretch: Stretch) -> Column:
+    return incidents.is_closure(stretch) & arrived_on_time("started_at", "reported_at")
 
 
-def alert_primary_incidents(reports: DataFrame, output: str) -> DataStreamWriter:
+def alert_primary_incidents(
+    reports: DataFrame, output: str, stretch: Stretch = STANDARD
+) -> DataStreamWriter:
     """Publish each primary incident once, as soon as no earlier one can still be reported.
 
     Time is told by ``reported_at`` of all rows, whether they are closures or not. A gateway can
@@ -61,7 +64,7 @@ def alert_primary_incidents(reports: DataFrame, output: str) -> DataStreamWriter
         .withWatermark("reported_instant", f"{DISORDER_MINUTES} minutes")
     )
     # A plain filter would be pushed below the watermark, and heartbeats would never reach it.
-    closures = with_column_once(clocked, "counts", _is_live_closure()).where("counts")
+    closures = with_column_once(clocked, "counts", _is_live_closure(stretch)).where("counts")
     report_type = ", ".join(f"{name} bigint" for name in _REPORT)
     primaries = (
         incidents.with_span(closures)
@@ -128,7 +131,11 @@ def read_alerts(spark: SparkSession, output: str) -> DataFrame:
 
 
 def match_incident_impact(
-    feed: DataFrame, reports: DataFrame, output: str, salts: int = JOIN_SALTS
+    feed: DataFrame,
+    reports: DataFrame,
+    output: str,
+    salts: int = JOIN_SALTS,
+    stretch: Stretch = STANDARD,
 ) -> DataStreamWriter:
     """Publish each pair of a live vehicle and an incident that covers it, whichever came first."""
     vehicles = live_readings(feed).withColumns(
@@ -138,7 +145,7 @@ def match_incident_impact(
         }
     )
     closures = (
-        reports.where(_is_live_closure())
+        reports.where(_is_live_closure(stretch))
         .select(*incidents.INCIDENT)
         .withColumn("started_instant", clock.as_instant("started_at"))
         .withWatermark("started_instant", WATERMARK_DELAY)
@@ -156,7 +163,7 @@ def match_incident_impact(
     matches = vehicles.join(
         covered, [*[F.col(key) == F.col(f"covered_{key}") for key in keys], same_day]
     )
-    impact = matches.withColumn("lane_factor", incidents.lane_factor())
+    impact = matches.withColumn("lane_factor", incidents.lane_factor(stretch))
     return sinks.publish_rows(impact.select(*_MATCH), output)
 
 

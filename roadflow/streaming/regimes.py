@@ -17,6 +17,7 @@ from roadflow.models import kmeans
 from roadflow.operators import csv_records
 from roadflow.operators.features import usable_rows, with_fixed_regime
 from roadflow.operators.intervals import with_slot
+from roadflow.road import STANDARD, Stretch
 from roadflow.runtime import cached, concurrently
 from roadflow.schemas import TABLES
 from roadflow.sources.files import read_document, write_document
@@ -138,7 +139,10 @@ def _label_by_hour(
 
 
 def track_regimes(
-    feed: DataFrame, output: str, half_life_hours: float = HALF_LIFE_HOURS
+    feed: DataFrame,
+    output: str,
+    half_life_hours: float = HALF_LIFE_HOURS,
+    stretch: Stretch = STANDARD,
 ) -> DataStreamWriter:
     """Label live vehicles by streaming k-means, in which old traffic fades with a half-life.
 
@@ -172,7 +176,7 @@ def track_regimes(
     derived = {
         "hour": F.floor(clock.to_micros("received_at") / _HOUR_US),
         "datetime": clock.interval_start("passed_at"),
-        "travel_time": travel_time(),
+        "travel_time": travel_time(stretch=stretch),
     }
     return sinks.for_each_batch(distinct.withColumns(derived), output, label)
 

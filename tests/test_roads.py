@@ -3,14 +3,20 @@
 import numpy as np
 import pytest
 
+from roadflow import cli
 from roadflow.operators import exploration, incidents, norms
 from roadflow.operators.intervals import interval_stats, usable_passages
 from roadflow.operators.network import assess_roads
+from roadflow.plans.modelling import forecast_folder
+from roadflow.plans.prepare import read_prepared
 from roadflow.queries.inputs import VEHICLES_SQL
 from roadflow.queries.norms import EXPECTED_CONDITIONS_SQL, calibrate_speed_norms
 from roadflow.road import Stretch
+from roadflow.sources.forecast_csv import read_forecasts
 from roadflow.sources.tables import read_table
-from tests.builders import frame, incident, passage, table
+from roadflow.streaming.feed import read_interval_stats
+from roadflow.streaming.incidents import read_incident_impact
+from tests.builders import frame, incident, passage, reading, table
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 LANE = Stretch(2.0, 4, 30, 40.0, 1, (35.0,), (10.0, 30.0), {"car": 32.0})
@@ -39,6 +45,43 @@ def test_operators_take_another_road(traffic):
     assert expected.expected_velocity == pytest.approx(32 * 3 / 4 / 2)
 
 
+def test_a_study_measures_history_and_forecast_by_its_own_road(spark, tiny_dir, tmp_path):
+    output = str(tmp_path)
+    command = ["study", "--input", tiny_dir, "--output", output, "--days", "1"]
+    cli.main([*command, "--miles", "8", "--speeding", "60"])
+    kpis = spark.read.parquet(f"{output}/comparison").where("scenario = 'no_solution'")
+    history = read_prepared(spark, output)
+    assert history.where("abs(travel_time * velocity / 60 - 8) > 1e-9").isEmpty()
+
+    control = read_forecasts(spark, forecast_folder(output)).where("scenario = 'no_solution'")
+    by_hand = """
+        SELECT sensor_id, 1e6 * count_if(accident = 1) / (8 * count(*)),
+               100 * count_if(velocity >= 60) / count(*)
+        FROM {vehicles} GROUP BY sensor_id"""
+    for side, vehicles in (("history_", history), ("", control)):
+        reported = kpis.where(f"{side}vehicles > 0").select(
+            "sensor_id", f"{side}accident_rate", f"{side}percent_speeders"
+        )
+        assert_same_rows(rows_of(reported), rows_of(spark.sql(by_hand, vehicles=vehicles)))
+    speeds = [rows.selectExpr("median(velocity)").first()[0] for rows in (history, control)]
+    assert speeds[1] == pytest.approx(speeds[0], rel=0.25)
+    with pytest.raises(ValueError, match="other arguments"):
+        cli.main(command)
+
+
+def test_live_jobs_take_another_road(spark, tmp_path):
+    cars = [reading(n, "08:15", velocity=speed) for n, speed in enumerate([30.0, 45.0])]
+    table(spark, "sensor_feed", cars).write.parquet(str(tmp_path / "sensor_feed"))
+    closure = table(spark, "incidents", [incident(1, "08:00", lanes_open=3)])
+    closure.write.parquet(str(tmp_path / "incidents"))
+    options = ["--input", str(tmp_path), "--once", "--partitions", "1"]
+    for job, road in (("interval-stats", "--speeding=40"), ("incident-impact", "--lanes=4")):
+        cli.main(["stream", job, "--output", str(tmp_path / job), road, *options])
+    assert read_interval_stats(spark, str(tmp_path / "interval-stats")).first().speeders == 1
+    impact = read_incident_impact(spark, str(tmp_path / "incident-impact"))
+    assert rows_of(impact.select("lane_factor")) == [(0.75,)] * 2
+
+
 def test_a_register_changes_only_its_roads_and_only_what_it_states(spark, traffic):
     schema = "sensor_id bigint, miles double, lanes int, speeding_mph int"
     assessed = assess_roads(*traffic, frame(spark, schema, [(1, 2.0, 4, 40), (7, 9.0, None, 1)]))

@@ -147,7 +147,9 @@ def test_commands_write_their_output(spark, tiny_dir, tmp_path, command, written
     assert data_files(tmp_path / written)
 
 
-@pytest.mark.parametrize("options", [["--seed", "lucky"], ["--start", "2024-02-30"], ["--output"]])
+@pytest.mark.parametrize(
+    "options", [["--seed", "lucky"], ["--start", "2024-02-30"], ["--output"], ["--miles", "0"]]
+)
 def test_bad_arguments_are_refused(options):
     with pytest.raises(SystemExit):
         cli.parse_arguments(["study", "--input", "in", "--output", "out", *options])
