@@ -13,7 +13,7 @@ from tests.builders import write_tables
 def spark(tmp_path_factory) -> SparkSession:
     """A session whose time zone has daylight saving, which no result may depend on."""
     settings = {
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.checkpoint.dir": str(tmp_path_factory.getbasetemp() / "shared"),
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "America/New_York",
     }
