@@ -18,8 +18,9 @@ from roadflow.functions.columns import spare_name
 from roadflow.llm.batches import limit_batch_bytes
 from roadflow.llm.columns import valid_text
 from roadflow.llm.storage import ScratchTable
+from roadflow.llm.toxicity.copies import with_labels_and_copies
 from roadflow.llm.toxicity.label_model import UNLABELLED, LabelModel, fit_label_model, sigmoid
-from roadflow.llm.toxicity.terms import decisive_terms, suspect_terms
+from roadflow.llm.toxicity.terms import decisive_terms, steady_sum, surest_terms, suspect_terms
 from roadflow.llm.toxicity.voters import LEXICONS, PATTERNS, Evidence, Panel
 from roadflow.operators.joins import broadcast_if_small
 
@@ -82,6 +83,7 @@ def _gather_evidence(texts: DataFrame, panel: Panel) -> DataFrame:
             yield pa.record_batch(
                 {
                     "draw": batch["draw"],
+                    "copies": batch["copies"],
                     "toxic": batch["toxic"].fill_null(UNLABELLED),
                     "votes": evidence.votes @ (1 << np.arange(len(panel.voters))),
                     "features": pa.ListArray.from_arrays(offsets, evidence.features),
@@ -89,9 +91,12 @@ def _gather_evidence(texts: DataFrame, panel: Panel) -> DataFrame:
                 }
             )
 
-    drawn = texts.withColumn("draw", F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**53)) / 2**53)
-    return drawn.mapInArrow(
-        examine, "draw double, toxic int, votes long, features array<long>, values array<double>"
+    # Low draws are sampled, so a group of copies gets about as many places as a single text.
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**53)) / 2**53 * F.col("copies")
+    return texts.withColumn("draw", draw).mapInArrow(
+        examine,
+        "draw double, copies long, toxic int, votes long, "
+        "features array<long>, values array<double>",
     )
 
 
@@ -109,9 +114,11 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from ``docs`` and, optionally, ``labels`` with ``doc_id`` and ``toxic`` (0 or 1).
 
-    Terms are counted in all labelled rows, and the ``max_terms`` most toxic become features. The
-    label model sees the votes on all rows. Only the final classifier is fitted on a sample, of at
-    most ``max_training_rows`` rows picked by hash. Null labels and ids are unlabelled, and of
+    Terms are counted in all labelled rows. The surest term of every toxic text becomes a voter and
+    a feature, however many that makes; the ``max_terms`` most toxic terms are features as well.
+    The label model sees the votes on all rows. In both counts, a group of exact or near copies
+    weighs as much as one text. Only the final classifier is fitted on a sample, of at most
+    ``max_training_rows`` rows picked by hash. Null labels and ids are unlabelled, and of
     conflicting labels the toxic one counts. Without any rows, every text scores 0.5.
     """
     limit_batch_bytes(docs.sparkSession)
@@ -123,13 +130,15 @@ def train_toxicity_model(
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
     known = broadcast_if_small(known.agg(F.max("toxic").cast("int").alias("toxic")))
 
-    labelled = texts.join(known, "doc_id")
-    suspects = suspect_terms(labelled, max_terms)
-    panel = Panel.of(lexicons, patterns, decisive_terms(labelled, suspects), suspects)
+    texts = with_labels_and_copies(texts, known)
+    labelled = texts.where(F.col("toxic").isNotNull())
+    with ScratchTable(suspect_terms(labelled), "suspects") as suspects:
+        mined, extra = decisive_terms(labelled, suspects), surest_terms(suspects, max_terms)
+    panel = Panel.of(lexicons, patterns, mined, extra)
 
-    examined = _gather_evidence(texts.join(known, "doc_id", "left"), panel)
-    with ScratchTable(examined, "votes") as rows:
-        tally = rows.groupBy("votes", "toxic").count().toArrow()
+    with ScratchTable(_gather_evidence(texts, panel), "votes") as rows:
+        count = steady_sum(1 / F.col("copies")).alias("count")
+        tally = rows.groupBy("votes", "toxic").agg(count).toArrow()
         tally = tally.sort_by([("votes", "ascending"), ("toxic", "ascending")])
         counts = tally["count"].to_numpy()
         drawn = rows.where(F.col("draw") < max_training_rows / max(int(counts.sum()), 1))

@@ -4,16 +4,17 @@ A word is a run of letters, in lower case. Its terms are the word itself and its
 ``idio*``, which cover a family of inflections in any language.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.llm.batches import flatten, run_starts, split_at
 from roadflow.llm.tokens.words import LETTER, byte_kinds
+from roadflow.operators.joins import lookup
 
 _STEM_LENGTHS = (3, 4, 5, 7)
 
@@ -22,6 +23,8 @@ _MOST_USES = 4
 # A term's share of toxic uses starts from so many clean ones, so that rare terms prove less.
 _PRIOR_USES = 8
 _LEAST_TOXIC_SHARE = 0.5
+# A term that only copies vouch for must be toxic in nearly all its uses.
+_PECULIAR_SHARE = 0.9
 
 
 class Words:
@@ -55,50 +58,84 @@ class Words:
         by_word = by_spelling[self._spelling[words]]
         return words[np.nonzero(by_word >= 0)[0]], by_word[by_word >= 0]
 
-    def tally(self, toxic: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Each ``term`` with its ``uses`` and its ``toxic_uses``, given a label for each text."""
+    def uses(self) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+        """By kind of term: the terms, and each pair of a term's and a text's number, and uses."""
         for own in self._terms():
             encoded = own.dictionary_encode(null_encoding="encode")
             term_of = encoded.indices.to_numpy().astype(np.int64)[self._spelling]
             pairs, uses = np.unique(term_of << 32 | self.text_of, return_counts=True)
-            term, text, uses = pairs >> 32, pairs & 2**32 - 1, np.minimum(uses, _MOST_USES)
-            totals = [np.bincount(term, weights) for weights in (uses, uses * toxic[text])]
-            columns = [encoded.dictionary, *(total.astype(np.int64) for total in totals)]
-            yield pa.record_batch(columns, ["term", "uses", "toxic_uses"]).drop_null()
+            yield encoded.dictionary, pairs >> 32, pairs & 2**32 - 1, np.minimum(uses, _MOST_USES)
 
+    def tally(self, **weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Each ``term`` with a total of its uses for each named way to weigh the texts."""
+        for terms, term, text, uses in self.uses():
+            totals = {
+                name: pa.array(np.bincount(term, uses * own[text]), pa.float64())
+                for name, own in weights.items()
+            }
+            yield pa.record_batch({"term": terms, **totals}).drop_null()
 
-def suspect_terms(labelled: DataFrame, max_terms: int) -> list[str]:
-    """The terms mostly used in toxic texts, surest first, for rows of ``text`` and ``toxic``."""
+
+def steady_sum(weights: Column | str) -> Column:
+    """A sum of fractions, rounded so that the order of adding them does not break ties."""
+    return F.round(F.sum(weights), 6)
+
+
+def suspect_terms(labelled: DataFrame) -> DataFrame:
+    """Every ``term`` mostly used in toxic texts, and that ``share`` of its uses.
+
+    The rows have ``text``, ``toxic`` and ``copies``, and each group of copies counts as one text.
+    One text cannot give a term a high share. So that a much-copied toxic text can be caught even
+    if it has no marker in common with others, the terms peculiar to it are listed as well.
+    """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from Words(batch["text"]).tally(batch["toxic"].to_numpy())
+            toxic, weight = batch["toxic"].to_numpy(), 1 / batch["copies"].to_numpy()
+            words = Words(batch["text"])
+            yield from words.tally(uses=weight, toxic_uses=weight * toxic, copied_uses=toxic)
 
-    shares = (
-        labelled.mapInArrow(tally, "term string, uses long, toxic_uses long")
+    uses, toxic_uses = steady_sum("uses"), steady_sum("toxic_uses")
+    peculiar = (F.sum("copied_uses") > _PRIOR_USES) & (toxic_uses > _PECULIAR_SHARE * uses)
+    return (
+        labelled.select("text", "toxic", "copies")
+        .mapInArrow(tally, "term string, uses double, toxic_uses double, copied_uses double")
         .groupBy("term")
-        .agg((F.sum("toxic_uses") / (F.sum("uses") + _PRIOR_USES)).alias("share"))
-        .where(F.col("share") > _LEAST_TOXIC_SHARE)
+        .agg((toxic_uses / (uses + _PRIOR_USES)).alias("share"), peculiar.alias("peculiar"))
+        .where((F.col("share") > _LEAST_TOXIC_SHARE) | F.col("peculiar"))
+        .drop("peculiar")
     )
+
+
+def _rank() -> Column:
+    """Sorts suspects surest first."""
     # Of terms that do equally well, the narrowest is least likely to hit innocent words elsewhere.
-    narrowest = F.col("term").endswith("*"), F.desc(F.length("term")), "term"
-    return [row.term for row in shares.orderBy(F.desc("share"), *narrowest).take(max_terms)]
+    return F.struct(-F.col("share"), F.col("term").endswith("*"), -F.length("term"), "term")
+
+
+def surest_terms(suspects: DataFrame, max_terms: int) -> list[str]:
+    """Up to ``max_terms`` suspects with a high share, surest first."""
+    sure = suspects.where(F.col("share") > _LEAST_TOXIC_SHARE)
+    return [row.term for row in sure.orderBy(_rank()).take(max_terms)]
 
 
-def decisive_terms(labelled: DataFrame, suspects: Sequence[str]) -> list[str]:
-    """The suspects that are the surest one in some toxic text.
+def decisive_terms(labelled: DataFrame, suspects: DataFrame) -> list[str]:
+    """All suspects that are the surest one in some toxic text, surest first.
 
-    This clears the bystanders: every rare word of a much-copied toxic text looks toxic too.
+    This clears the bystanders: rare words that look toxic only for the company they keep.
     """
-    ranked = pa.array(suspects, pa.string())
 
-    def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = Words(batch["text"])
-            word, term = words.find(ranked)
-            surest = np.full(len(batch), len(ranked))
-            np.minimum.at(surest, words.text_of[word], term)
-            yield pa.record_batch({"rank": np.unique(surest[surest < len(ranked)])})
-
-    nominated = labelled.where(F.col("toxic") == 1).mapInArrow(nominate, "rank long")
-    return [suspects[rank] for rank in sorted(nominated.agg(F.collect_set("rank")).first()[0])]
+            for terms, term, text, _ in Words(batch["text"]).uses():
+                used = {"text_hash": batch["text_hash"].take(text), "term": terms.take(term)}
+                yield pa.record_batch(used).drop_null()
+
+    used = (
+        labelled.where(F.col("toxic") == 1)
+        .select("text", F.xxhash64("text").alias("text_hash"))
+        .mapInArrow(list_terms, "text_hash long, term string")
+    )
+    surest = F.min_by(F.struct("term", "share"), _rank()).alias("surest")
+    nominated = lookup(used, suspects, ["term"]).groupBy("text_hash").agg(surest)
+    return [row.term for row in nominated.select("surest.*").distinct().orderBy(_rank()).collect()]

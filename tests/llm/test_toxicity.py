@@ -1,9 +1,10 @@
 """Weak supervision: the label model on known voters, and the classifier on planted abuse.
 
-The abusive texts, and the language of 'grawl' words, are made up for the tests.
+The abusive texts, and the languages of 'grawl' and 'snork' words, are made up for the tests.
 """
 
 import random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +69,51 @@ def test_labels_teach_a_language_that_no_lexicon_has(spark):
     assert all(0.7 < score <= 1 if doc_id == 99 else 0 <= score < 0.1 for doc_id, score in scores)
 
 
+def misjudged(spark, rants: list[str], **options) -> list[int]:
+    """The ids scored wrongly after training on the corpus and on rants that are labelled toxic."""
+    rows = [*corpus(400), *enumerate(rants, 400)]
+    toxic = [doc_id % 5 < 2 or doc_id >= 400 for doc_id, _ in rows]
+    known = [(doc_id, int(toxic[doc_id])) for doc_id, _ in rows if not 150 <= doc_id < 400]
+    labels = frame(spark, "doc_id bigint, toxic int", known)
+    model = train_toxicity_model(documents(spark, rows), labels, **options)
+    flagged = model.score(pa.array([text for _, text in rows])) >= 0.7
+    return np.flatnonzero(flagged != toxic).tolist()
+
+
+def rare_words(count: int) -> str:
+    """Harmless words of random letters, made up for the tests."""
+    pick = random.Random(7)
+    return " ".join("".join(pick.choices(ascii_lowercase, k=9)) for _ in range(count))
+
+
+@pytest.mark.parametrize(
+    "ending",
+    [" idiot scum" * 8, " idiot scum" * 8 + " {}", " snork" * 16],
+    ids=["exact_copies", "near_copies", "abuse_found_nowhere_else"],
+)
+def test_thousands_of_copies_of_a_long_rant_hide_no_language(spark, ending):
+    rant = rare_words(700) + ending
+    assert misjudged(spark, [rant.format(copy) for copy in range(2_000)]) == []
+
+
+def test_max_terms_costs_no_language_its_voters(spark):
+    assert misjudged(spark, [], max_terms=0) == []
+
+
+def test_near_copies_teach_no_more_than_one_text(spark):
+    rant = rare_words(700) + " idiot scum" * 8
+
+    def train(copies: int):
+        rows = [*corpus(100), *((100 + copy, f"{rant} {copy}") for copy in range(copies))]
+        known = [(doc_id, int(doc_id % 5 < 2 or doc_id >= 100)) for doc_id, _ in rows]
+        labels = frame(spark, "doc_id bigint, toxic int", known)
+        return train_toxicity_model(documents(spark, rows), labels)
+
+    once, often = train(1), train(300)
+    assert often.panel.terms == once.panel.terms
+    assert often.label_model.toxic_share == pytest.approx(once.label_model.toxic_share)
+
+
 def test_the_voters_alone_are_enough_for_english(spark):
     rows = corpus(200)
     model = train_toxicity_model(documents(spark, [*rows, *odd_rows()]))
