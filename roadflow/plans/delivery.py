@@ -28,7 +28,7 @@ def publish_delivery(vehicles: DataFrame, output: str) -> None:
     profiles = {_PROFILES: volume_results(interval_volume(vehicles, BY_SCENARIO))}
     concurrently(
         spark,
-        lambda: write_forecasts(ranges, forecast_folder(output), line_order=order),
+        lambda: write_forecasts(ranges, forecast_folder(output), line_order=order, compress=False),
         lambda: write_results(spark, profiles, forecast_results(output)),
     )
 

@@ -50,7 +50,7 @@ def test_a_study_resumes_at_the_stage_that_failed(spark, awkward_dir, tmp_path,
         SELECT sensor_id, scenario, count(*) AS vehicles, 200000 * avg(accident) AS accident_rate,
                100 * avg(CAST(velocity >= 70 AS INTEGER)) AS percent_speeders,
                avg(travel_time) AS average_time
-        FROM read_csv('{modelling.forecast_folder(output)}/*/*/*.csv') GROUP BY ALL"""
+        FROM read_csv('{modelling.forecast_folder(output)}/*/*/*.csv.gz') GROUP BY ALL"""
     forecast = comparison.drop(*comparison.columns[2:6]).where("vehicles > 0")
     assert_matches_sql(forecast, forecast_sql, awkward_dir)
 
