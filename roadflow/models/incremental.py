@@ -2,7 +2,7 @@
 
 Vehicles are pooled on a grid whose cells are under 1% wide in speed and in travel time. A cell
 lies in one regime and one speed segment, and all else that the fits need is a sum. So a day's
-vehicles are read once, when they arrive, and a fit never reads them again.
+vehicles are read when they arrive, and a fit never reads them again.
 """
 
 import datetime as dt
@@ -28,10 +28,11 @@ from roadflow.operators.ordering import sum_before
 from roadflow.operators.profiles import join_profiles
 from roadflow.operators.ranking import FASTEST_SHARE, reaches_share, segment
 from roadflow.operators.summaries import volume_moments, volume_power_sums
-from roadflow.runtime import checkpoint, concurrently
+from roadflow.runtime import checkpoint, concurrently, task_count
 
 _STEPS_PER_LOG_UNIT = 128
 _CELL = ["velocity_cell", "travel_time_cell"]
+_TIME_ORDER = ["datetime", "sensor_id"]
 _VEHICLE_TERMS = ("one", speed.SECONDARY_FEATURE, speed.TARGET)
 _CELL_TERMS = (
     "one", *[name for name in speed.PRIMARY_FEATURES if name != "cluster_num"], speed.TARGET
@@ -65,9 +66,11 @@ def _sums(*names: str) -> list[Column]:
 
 
 def summarize_days(history: DataFrame, key: Sequence[str]) -> dict[str, DataFrame]:
-    """The ``SUMMARIES`` of whole days of usable history, from one pass.
+    """The ``SUMMARIES`` of whole days of usable history, from one shuffle of the vehicles.
 
-    The sums for the supervised models leave out the tenth that ``key`` holds out.
+    The sums for the supervised models leave out the tenth that ``key`` holds out. Most pools hold
+    one vehicle and are far wider than it, so vehicles are laid out by time before they are pooled.
+    ``roads``, the only large summary, keeps that layout, and may have several rows for a key.
     """
     minutes, training = F.col("travel_time"), ~is_held_out(key)
     known = F.col("accident").isin(0, 1)
@@ -81,10 +84,11 @@ def summarize_days(history: DataFrame, key: Sequence[str]) -> dict[str, DataFram
         "accidents": F.when(known, F.col("accident")),
     }
     cell = [kmeans.grid_cell(name, _STEPS_PER_LOG_UNIT) for name in kmeans.POINT]
+    vehicles = history.select(*INTERVAL, *kmeans.POINT, "accident", training.alias("training"))
     pools = checkpoint(
-        with_roots(history)
+        with_roots(vehicles.repartitionByRange(task_count(history.sparkSession), *_TIME_ORDER))
         .withColumns(amounts)
-        .groupBy(*INTERVAL, *cell, training.alias("training"), known.alias("known"))
+        .groupBy(*INTERVAL, *cell, "training", known.alias("known"))
         .agg(*_sums(*amounts), *speed.summed_products(_VEHICLE_TERMS))
         .withColumn("volume", F.sum("vehicles").over(Window.partitionBy(*INTERVAL)))
     )
@@ -100,7 +104,7 @@ def summarize_days(history: DataFrame, key: Sequence[str]) -> dict[str, DataFram
     return {
         "cells": summary("cells", pools.withColumns(fitted), *cell_sums),
         "outcomes": summary("outcomes", pools.where("training AND known")),
-        "roads": summary("roads", pools),
+        "roads": pools.select(*SUMMARIES["roads"]),
         "volumes": summary("volumes", intervals, *volume_power_sums()),
     }
 
@@ -111,8 +115,15 @@ def by_step(values: Sequence, data_type: str = "double") -> Column:
 
 
 def _totals(summaries: Mapping[str, DataFrame], name: str, days: Sequence[dt.date]) -> DataFrame:
-    """A summary added up through each of ``days``, whose number is its ``step``."""
+    """A summary added up through each of ``days``, whose number is its ``step``.
+
+    A sensor's slot, which the grid and the days bound, comes in one task. Totals, which are many
+    times the rows of the summary, can thus be grouped within it without being shuffled.
+    """
     keys, sums = _KEYS[name], _SUMS[name]
+    rows = summaries[name].where(F.col("day") <= days[-1])
+    if "sensor_id" in keys:
+        rows = rows.repartition(task_count(rows.sparkSession), *SLOT)
     span = [days[0] + dt.timedelta(days=after) for after in range((days[-1] - days[0]).days + 1)]
     steps = constant([sum(day < date for day in days) for date in span], "array<int>")
     first_step = steps[F.greatest(F.date_diff("day", F.lit(days[0])), F.lit(0))]
@@ -120,9 +131,7 @@ def _totals(summaries: Mapping[str, DataFrame], name: str, days: Sequence[dt.dat
     so_far = Window.partitionBy(*keys).orderBy("step")
     until_next = F.sequence("step", F.lead("step", 1, len(days)).over(so_far) - 1)
     return (
-        summaries[name]
-        .where(F.col("day") <= days[-1])
-        .groupBy(*keys, first_step.alias("step"))
+        rows.groupBy(*keys, first_step.alias("step"))
         .agg(*_sums(*sums))
         .withColumns({"step": until_next, **{own: F.sum(own).over(so_far) for own in sums}})
         .withColumn("step", F.explode("step"))
@@ -219,8 +228,8 @@ def fit_models_as_of(
 
 
 def _moments(sums: str, name: str) -> list[Column]:
-    count, total = F.sum("vehicles"), F.sum(sums)
-    variance = F.try_divide(F.sum(f"{sums}_squared") - total * total / count, count - 1)
+    count, total = F.col("vehicles"), F.col(sums)
+    variance = F.try_divide(F.col(f"{sums}_squared") - total * total / count, count - 1)
     spread = F.sqrt(F.greatest(variance, F.lit(0.0)))
     return [(total / count).alias(f"mean_{name}"), spread.alias(f"stddev_{name}")]
 
@@ -235,12 +244,16 @@ def profiles_as_of(
         .groupBy("step", *SLOT, "cluster_num")
         .agg(*_sums(*_SUMS["roads"]))
     )
-    congested = regimes.where(F.col("cluster_num") == road.CONGESTED)
-    frequency = F.sum("vehicles").alias("frequency")
+    congested = (
+        regimes.where(F.col("cluster_num") == road.CONGESTED)
+        .groupBy("step", "sensor_id")
+        .agg(*_sums(*_SUMS["roads"]))
+    )
+    frequency = F.col("vehicles").alias("frequency")
     return join_profiles(
         _totals(summaries, "volumes", days).select("step", *SLOT, *volume_moments()).fillna(0),
-        regimes.groupBy("step", *SLOT, "cluster_num").agg(frequency, *_moments("times", "time")),
-        congested.groupBy("step", "sensor_id").agg(*_moments("log_times", "log_time")),
+        regimes.select("step", *SLOT, "cluster_num", frequency, *_moments("times", "time")),
+        congested.select("step", "sensor_id", *_moments("log_times", "log_time")),
         by=["step"],
     )
 

@@ -26,7 +26,7 @@ from roadflow.models.training import TrafficModels
 from roadflow.operators.forecasting import ForecastSettings, forecast_vehicles
 from roadflow.operators.intervals import INTERVAL, with_day
 from roadflow.plans import modelling
-from roadflow.runtime import checkpoint, concurrently
+from roadflow.runtime import checkpoint, concurrently, task_count
 from roadflow.schemas import FORECAST
 from roadflow.sources.files import exists, read_document, write_document
 from roadflow.sources.forecast_csv import read_forecasts, write_forecasts
@@ -82,7 +82,7 @@ def _update_summaries(arrived: DataFrame, output: str) -> dict[str, DataFrame]:
     """Store the summaries of the arrived days, and return those of all days."""
     spark, fresh = arrived.sparkSession, incremental.summarize_days(arrived, _KEY)
     tables = {
-        name: DayTable(f"{output}/summaries/{name}", fields)
+        name: DayTable(f"{output}/summaries/{name}", fields, laid_out=name == "roads")
         for name, fields in incremental.SUMMARIES.items()
     }
     concurrently(spark, *[partial(tables[name].replace_days, rows) for name, rows in fresh.items()])
@@ -104,7 +104,8 @@ def _publish(
     as_of = incremental.by_step(map(str, days), "date")
     last_day = F.date_add(as_of, incremental.by_step([*reach, settings.days], "int"))
     calendar = (
-        profiles.withColumn("day", F.explode(F.sequence(F.date_add(as_of, 1), last_day)))
+        profiles.repartition(task_count(spark), "sensor_id")
+        .withColumn("day", F.explode(F.sequence(F.date_add(as_of, 1), last_day)))
         .withColumn("datetime", slot_start("day", "interval_index"))
         .withColumn("as_of", as_of)
     )

@@ -59,8 +59,14 @@ class StoredTable:
         return rows.select(*self.fields).write
 
 
+@dataclass(frozen=True)
 class DayTable(StoredTable):
-    """A stored table with one folder per ``day``."""
+    """A stored table with one folder per ``day``.
+
+    Rows that come ``laid_out``, with few days in each task, are written without a shuffle.
+    """
+
+    laid_out: bool = False
 
     def read_days(self, spark: SparkSession, days: list[dt.date]) -> DataFrame:
         """The rows of these days. No other day's folder is even listed."""
@@ -80,4 +86,5 @@ class DayTable(StoredTable):
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gathers a quiet day in one file and splits a busy one over many tasks.
-        return rows.select(*self.fields).hint("rebalance", "day").write.partitionBy("day")
+        rows = rows.select(*self.fields)
+        return (rows if self.laid_out else rows.hint("rebalance", "day")).write.partitionBy("day")

@@ -5,13 +5,14 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from roadflow.models import risk, speed
+from roadflow.models import incremental, risk, speed
 from roadflow.models.training import NO_THRESHOLD, train_models
 from roadflow.operators.features import is_held_out
 from roadflow.operators.forecasting import ForecastSettings
 from roadflow.operators.profiles import slot_profiles
 from roadflow.plans import rolling
 from roadflow.queries import inputs, studies
+from roadflow.runtime import checkpoint
 from tests.builders import data_files, observation, table
 from tests.compare import assert_same_rows, rows_of
 
@@ -93,3 +94,25 @@ def test_thin_late_and_failed_days_are_each_accounted_for(spark, tmp_path, monke
     assert standing() == {3: 2, 4: 3, 5: 3, 7: 6, 8: 6}
     after = rolling.read_models(spark, output, june(6))
     assert after.risk.logit.train_rows > before.risk.logit.train_rows
+
+
+def test_vehicles_and_road_summaries_are_each_shuffled_once(spark, monkeypatch):
+    def shuffles(df) -> int:
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange")
+
+    def noting_shuffles(df):
+        noted.append(shuffles(df))
+        return checkpoint(df)
+
+    noted = []
+    monkeypatch.setattr(incremental, "checkpoint", noting_shuffles)
+    rows = [observation(n, f"{june(2 + n % 2)} 08:00", 15.0 + n // 2) for n in range(120)]
+    fresh = incremental.summarize_days(table(spark, "observations", rows), ["obs_id"])
+    assert noted == [1] and shuffles(fresh["roads"]) == 0
+
+    summaries = {name: checkpoint(summary) for name, summary in fresh.items()}
+    models, _ = incremental.fit_models_as_of(summaries, [june(2), june(3)])
+    noted.clear()
+    profiles = incremental.profiles_as_of(summaries, models)
+    assert noted == [1]
+    assert sorted(rows_of(profiles.select("step", "mean_volume"))) == [(0, 60.0), (1, 60.0)]
