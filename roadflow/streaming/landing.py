@@ -43,6 +43,10 @@ _STATE_STORE = {
 }
 _REPLAYED_ROWS_PER_PARTITION = 25_000
 
+# Each stateful task reports a metric for every partition's stores, so a micro-batch's reports grow
+# with the square of the partitions. A replay takes more than this only if it has a core for each.
+_REPLAY_PARTITIONS = 48
+
 logger = logging.getLogger(__name__)
 
 
@@ -195,7 +199,8 @@ def replay(
     """
     spark, landing = next(iter(archives.values())).sparkSession, f"{output}/landing"
     wanted = sum(rows.count() for rows in archives.values()) // _REPLAYED_ROWS_PER_PARTITION
-    session, report = stream_session(spark, min(max(wanted, 2), task_count(spark))), RunReport()
+    most = min(task_count(spark), max(_REPLAY_PARTITIONS, spark.sparkContext.defaultParallelism))
+    session, report = stream_session(spark, min(max(wanted, 2), most)), RunReport()
     files = {source: task_count(spark) if source in ARRIVAL else None for source in archives}
     for parts in zip(*[_cut(rows, source, deliveries) for source, rows in archives.items()]):
         for source, rows in zip(archives, parts):

@@ -11,7 +11,7 @@ from roadflow.queries.inputs import REAL_SPEED_SQL
 from roadflow.queries.live import STREAM_ACCIDENT_RISK_SQL, stream_regime_tracking
 from roadflow.runtime import task_count
 from roadflow.sources.tables import read_table
-from roadflow.streaming import feed, incidents, regimes, sinks
+from roadflow.streaming import feed, incidents, landing, regimes, sinks
 from roadflow.streaming.landing import catch_up, deliver, read_landing, replay, stream_session
 from tests.builders import at, incident, reading, table
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
@@ -94,6 +94,22 @@ def test_the_state_of_a_replay_does_not_grow_with_the_archive(spark, tmp_path):
     assert peak_state(days=6) == peak_state(days=2) > 0
 
 
+def test_the_state_partitions_of_a_replay_stop_growing(spark, tmp_path, configure, monkeypatch):
+    configure("spark.sql.shuffle.partitions", 150)
+    monkeypatch.setattr(landing, "_REPLAYED_ROWS_PER_PARTITION", 1)
+    partitions = []
+
+    def job(stream, output):
+        partitions.append(int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return sinks.publish_rows(stream, output)
+
+    for rows in (70, 140):
+        archive = {"sensor_feed": table(spark, "sensor_feed", map(reading, range(rows)))}
+        replay(archive, job, str(tmp_path / str(rows)), deliveries=1)
+        assert spark.read.parquet(str(tmp_path / str(rows) / "rows")).count() == rows
+    assert partitions[0] == partitions[1] < 70
+
+
 def test_a_replay_settles_the_last_alerts_by_itself(spark, output):
     reports = table(spark, "incidents", [incident(1, "08:00"), incident(2, "23:59", delay_min=0)])
     replay({"incidents": reports}, incidents.alert_primary_incidents, output)
