@@ -10,6 +10,7 @@ import pytest
 
 from roadflow.models.risk import PRESET_RISK_MODEL
 from roadflow.models.speed import preset_speed_model
+from roadflow.operators import forecasting
 from roadflow.operators.features import with_fixed_regime
 from roadflow.operators.forecasting import VEHICLE, ForecastSettings, forecast_scenarios
 from roadflow.operators.policies import CONTROL, STANDARD_POLICIES, Policy
@@ -203,3 +204,12 @@ def test_vehicle_weighting_overestimates_in_the_backtest(spark):
         (1, "interval", 1, 2, 2.0, 0.0, 0.0),
         (1, "vehicle", 1, 2, 2.5, 0.5, 0.5),
     ]
+
+
+def test_a_large_forecast_takes_more_tasks_rather_than_larger_ones(profiles, monkeypatch):
+    usual = draw(profiles)
+    monkeypatch.setattr(forecasting, "_ROWS_PER_TASK", 2_000)
+    vehicles = forecast_scenarios(profiles, SPEED_MODEL, PRESET_RISK_MODEL, ForecastSettings())
+    tasks = to_pandas(vehicles.selectExpr("spark_partition_id() AS task"))
+    assert tasks.task.value_counts().max() < 5_000
+    pd.testing.assert_frame_equal(draw(profiles), usual)
